@@ -35,20 +35,23 @@ def materialize_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame
 
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Insert ``df`` into the table at ``path``, leaving existing rows alone."""
-    writer = df.write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace exactly the partitions of ``path`` that ``df`` has rows for.
 
     Other partitions keep their files.  A partition that should become empty receives no
-    rows and is therefore left alone; callers drop such partitions explicitly.
+    rows and is therefore left alone; callers empty such partitions explicitly.  The
+    ``rebalance`` hint groups rows by partition so each partition is written by few tasks,
+    while adaptive execution still splits a partition that is too large.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -95,12 +98,12 @@ def write_partitioned(df: DataFrame, path: str, ts_col: str, grain: str = "day",
                       date_col: str = "pickup_date") -> DataFrame:
     """Store ``df`` partitioned by the date (or month start) of ``ts_col``.
 
-    Rows are first hash-partitioned by the date so each date's rows are written by one
-    task: one file per partition instead of one per task and partition.
+    Rows are rebalanced by the date so each date's rows are written by few tasks: few files
+    per partition instead of one per task and partition, with oversized dates still split.
     """
     key = trip_date(F.col(ts_col)) if grain == "day" else F.trunc(F.to_date(F.col(ts_col)), "month")
     keyed = df.withColumn(date_col, key)
-    keyed.repartition(date_col).write.mode("overwrite").partitionBy(date_col).parquet(path)
+    keyed.hint("rebalance", date_col).write.mode("overwrite").partitionBy(date_col).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
