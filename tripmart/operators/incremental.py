@@ -34,26 +34,46 @@ def merge_insert_new(target: DataFrame, batch: DataFrame, key: list[str]) -> Dat
     return batch.join(keys, _null_safe_match(batch, keys, key), "left_anti")
 
 
-def _prefer(frames: list[tuple[DataFrame, int]], key: list[str], columns: list[str]) -> DataFrame:
+def _aligned(frame: DataFrame, fields: list) -> DataFrame:
+    present = set(frame.columns)
+    return frame.select(*[
+        F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name) for f in fields
+    ])
+
+
+def _prefer(frames: list[tuple[DataFrame, int]], key: list[str]) -> DataFrame:
     """One row per key (NULL equal to NULL) from the frame with the lowest rank.
 
-    A partial-then-final aggregate picks the survivor, so a hot key is combined on the map
-    side instead of being sorted whole in one task.  Ties within a rank go to the smallest
-    row, which keeps reruns deterministic.
+    Columns are the union of all frames' columns (first frame's order, then new ones), NULL
+    where a frame lacks one.  A partial-then-final aggregate picks the survivor, so a hot
+    key is combined on the map side instead of being sorted whole in one task.  Ties within
+    a rank go to the smallest row, which keeps reruns deterministic.
     """
+    fields, seen = [], set()
+    for f, _ in frames:
+        for fld in f.schema.fields:
+            if fld.name not in seen:
+                seen.add(fld.name)
+                fields.append(fld)
+    columns = [f.name for f in fields]
     rest = [c for c in columns if c not in key]
     ranked = reduce(
         DataFrame.unionByName,
-        [f.select(*columns).withColumn("_rank", F.lit(r)) for f, r in frames],
+        [_aligned(f, fields).withColumn("_rank", F.lit(r)) for f, r in frames],
     )
     best = ranked.groupBy(*key).agg(F.min(F.struct("_rank", *rest)).alias("_best"))
     return best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in rest]).select(*columns)
 
 
+def collapse_keys(df: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key (NULL equal to NULL); among rows sharing a key the smallest survives."""
+    return _prefer([(df, 0)], key)
+
+
 def merge_upsert(target: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
     """One row per key of target or batch: a batch row where the batch has the key,
     otherwise a target row.  Repeated keys within either side collapse to one row."""
-    return _prefer([(batch, 0), (target, 1)], key, target.columns)
+    return _prefer([(target, 1), (batch, 0)], key)
 
 
 def high_water_mark(target: DataFrame, ts_col: str):
@@ -112,9 +132,10 @@ def _partition_values(batch: DataFrame, col: str) -> list:
     return [r[0] for r in batch.select(col).distinct().collect()]
 
 
-def _touched(spark: SparkSession, path: str, batch: DataFrame, partition_col: str) -> tuple[DataFrame, list]:
+def _touched(spark: SparkSession, path: str, batch: DataFrame, partition_col: str,
+             merge_schema: bool = False) -> tuple[DataFrame, list]:
     values = _partition_values(batch, partition_col)
-    stored = spark.read.parquet(path)
+    stored = spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
     non_null = [v for v in values if v is not None]
     cond = F.col(partition_col).isin(non_null) if non_null else F.lit(False)
     if any(v is None for v in values):
@@ -141,12 +162,16 @@ def insert_new_rows(spark: SparkSession, path: str, batch: DataFrame, key: list[
 
 
 def upsert_rows(spark: SparkSession, path: str, batch: DataFrame, key: list[str], partition_col: str) -> None:
-    """Upsert the batch into the stored table, rewriting only the touched partitions."""
+    """Upsert the batch into the stored table, rewriting only the touched partitions.
+
+    ``partition_col`` must be a function of the key.  New batch columns widen the table:
+    rows stored before read NULL there (the table is read with ``mergeSchema``).
+    """
     if not table_exists(spark, path):
-        overwrite_partitions(merge_upsert(batch, batch, key), path, [partition_col])
+        overwrite_partitions(collapse_keys(batch, key + [partition_col]), path, [partition_col])
         return
-    stored, _ = _touched(spark, path, batch, partition_col)
-    merged = merge_upsert(stored.select(*batch.columns), batch, key + [partition_col])
+    stored, _ = _touched(spark, path, batch, partition_col, merge_schema=True)
+    merged = merge_upsert(stored, batch, key + [partition_col])
     overwrite_partitions(merged, path, [partition_col])
 
 
