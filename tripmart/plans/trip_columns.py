@@ -91,15 +91,6 @@ GREEN_BINARY_IDS_SQL = (
     + "))) AS unique_row_id FROM green_tripdata"
 )
 
-CODES_AS_INT_SQL = """
-SELECT filename,
-       TRY_CAST(round_even(TRY_CAST(CAST(RatecodeID AS VARCHAR) AS DECIMAL(38,18)), 0) AS INTEGER) AS rate_code_id,
-       TRY_CAST(round_even(TRY_CAST(CAST(trip_type AS VARCHAR) AS DECIMAL(38,18)), 0) AS INTEGER) AS trip_type,
-       TRY_CAST(round_even(TRY_CAST(CAST(payment_type AS VARCHAR) AS DECIMAL(38,18)), 0) AS INTEGER) AS payment_type
-FROM green_tripdata
-"""
-
-
 def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     configure(spark)
     return read_table(spark, root, name)

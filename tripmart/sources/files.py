@@ -118,3 +118,16 @@ def read_monthly_files(spark: SparkSession, root: str, services: list[str], mont
     if not frames:
         raise FileNotFoundError(f"no monthly file of {services} for {months} under {root}")
     return frames
+
+
+def monthly_file_counts(frames: dict[str, DataFrame]) -> DataFrame:
+    """Rows per loaded monthly file: ``service``, ``file_month`` and ``rows``."""
+    parts = [
+        df.groupBy(file_month().alias("file_month")).agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(service).alias("service"), "file_month", "rows")
+        for service, df in frames.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
