@@ -137,9 +137,28 @@ def struct(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
+def columns(ddl: str) -> list[tuple[str, str]]:
+    """``(name, type)`` pairs of a flat DDL column list, parsed without a Spark session."""
+    parts, depth, current = [], 0, ""
+    for ch in ddl:
+        if ch == "," and depth == 0:
+            parts.append(current)
+            current = ""
+            continue
+        depth += ch == "("
+        depth -= ch == ")"
+        current += ch
+    parts.append(current)
+    out = []
+    for part in parts:
+        name, data_type = part.strip().split(" ", 1)
+        out.append((name.strip("`"), data_type.strip()))
+    return out
+
+
 def names(ddl: str) -> list[str]:
     """Column names of a DDL column list, in order."""
-    return [f.name for f in struct(ddl).fields]
+    return [name for name, _ in columns(ddl)]
 
 
 def with_comments(schema: StructType, comments: dict[str, str]) -> StructType:
