@@ -35,6 +35,5 @@ def strict_cast(col: Column, data_type: str, name: str | None = None) -> Column:
 
 
 def money(col: Column, strict: bool = True) -> Column:
-    """An amount as decimal(18,3), rounded to three places."""
-    rounded = F.round(col, 3)
-    return strict_cast(rounded, "decimal(18,3)") if strict else safe_cast(rounded, "decimal(18,3)")
+    """An amount as decimal(18,3), rounded half up to three places (the cast rounds)."""
+    return strict_cast(col, "decimal(18,3)") if strict else safe_cast(col, "decimal(18,3)")

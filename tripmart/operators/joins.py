@@ -1,7 +1,9 @@
 """Lookups joined onto trips.
 
-Every lookup here (zones, payment codes) is a small fixed list.  ``small_side`` broadcasts it
-only after checking its row count against a bound, so a lookup that unexpectedly grows falls
+Every lookup here (zones, payment codes) is a small fixed list.  The joins carry no
+broadcast hint: Spark's planner broadcasts a side only when its size, estimated from the
+stored files, is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution
+re-checks the actual size at run time.  A lookup that unexpectedly grows therefore falls
 back to a shuffle join instead of flooding every executor.
 """
 
@@ -14,15 +16,20 @@ from tripmart.functions.dates import trip_duration_minutes
 from tripmart.functions.keys import trip_id
 from tripmart.schemas import names, FACT_TRIPS, INT_TRIPS
 
-# Largest lookup, in rows, that is broadcast to every executor.
+# Largest lookup, in rows, that ``small_side`` marks for broadcast.
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def small_side(lookup: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``lookup`` for broadcast when it has at most ``limit`` rows.
+def small_side(lookup: DataFrame, limit: int | None = None) -> DataFrame:
+    """The lookup side of a join.
 
-    The count runs on the lookup alone (a few hundred rows here), never on the fact side.
+    By default the broadcast decision is left to Spark's size check (see above).  With
+    ``limit``, the lookup's rows are counted (one small job over the lookup alone) and it
+    is marked for broadcast only when there are at most ``limit`` of them, for plans whose
+    lookup comes from a computation whose size Spark cannot estimate.
     """
+    if limit is None:
+        return lookup
     n = lookup.limit(limit + 1).count()
     return F.broadcast(lookup) if n <= limit else lookup
 

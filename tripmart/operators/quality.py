@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tripmart.operators.filters import _as_datetime
 from tripmart.operators.joins import small_side
+from tripmart.schemas import columns
 
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
@@ -79,9 +80,17 @@ def check_contract(spark: SparkSession, df: DataFrame, contract: StructType | st
     One row per problem: 'missing' (declared, absent), 'extra' (present, undeclared) or
     'type' (both, types differ).  The comparison reads only the schemas, never the data.
     """
+    return spark.createDataFrame(
+        contract_problems(df, contract), "column_name string, problem string, expected_type string, actual_type string"
+    )
+
+
+def contract_problems(df: DataFrame, contract: StructType | str) -> list[tuple]:
+    """The rows of ``check_contract`` as plain tuples, computed from the schemas alone."""
     if isinstance(contract, str):
-        contract = StructType.fromDDL(contract)
-    expected = {f.name: f.dataType.simpleString() for f in contract.fields}
+        expected = {name: t.replace(" ", "") for name, t in columns(contract)}
+    else:
+        expected = {f.name: f.dataType.simpleString() for f in contract.fields}
     actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     rows = []
     for name, t in expected.items():
@@ -92,9 +101,7 @@ def check_contract(spark: SparkSession, df: DataFrame, contract: StructType | st
     for name, t in actual.items():
         if name not in expected:
             rows.append((name, "extra", None, t))
-    return spark.createDataFrame(
-        rows, "column_name string, problem string, expected_type string, actual_type string"
-    )
+    return rows
 
 
 class ContractViolation(Exception):
@@ -103,12 +110,11 @@ class ContractViolation(Exception):
 
 def enforce_contract(spark: SparkSession, df: DataFrame, contract: StructType | str) -> DataFrame:
     """Return ``df`` reordered to the contract, or raise when any column is off contract."""
-    problems = check_contract(spark, df, contract).collect()
+    problems = contract_problems(df, contract)
     if problems:
-        raise ContractViolation(", ".join(f"{r.column_name}: {r.problem}" for r in problems))
-    if isinstance(contract, str):
-        contract = StructType.fromDDL(contract)
-    return df.select(*[f.name for f in contract.fields])
+        raise ContractViolation(", ".join(f"{name}: {problem}" for name, problem, _, _ in problems))
+    names = [n for n, _ in columns(contract)] if isinstance(contract, str) else [f.name for f in contract.fields]
+    return df.select(*names)
 
 
 def check_primary_key(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from tripmart.plans.star_schema import (
     trip_facts,
 )
 from tripmart.session import configure
-from tripmart.sources.tables import read_table
+from tripmart.plans.inputs import raw_table
 
 # Payment codes a yellow row may carry.
 ACCEPTED_PAYMENT_CODES = [0, 1, 2, 3, 4, 5, 6]
@@ -92,9 +92,7 @@ SELECT "check", CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FRO
 """
 
 
-def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    configure(spark)
-    return read_table(spark, root, name)
+_raw = raw_table
 
 
 def missing_vendor_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ from tripmart.operators.sets import union_services
 from tripmart.operators.staging import conform_trips
 from tripmart.session import configure, run_dir
 from tripmart.sources.files import months_between, select_monthly_files
-from tripmart.sources.tables import read_table
+from tripmart.plans.inputs import raw_table
 
 SERVICES = ["yellow", "green", "fhv"]
 REPORT_WINDOW = (dt.datetime(2019, 1, 1), dt.datetime(2021, 1, 1))
@@ -206,9 +206,7 @@ def build_daily_report(spark: SparkSession, feeds: dict[str, DataFrame], payment
 # Jobs over a folder of raw tables.
 
 
-def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    configure(spark)
-    return read_table(spark, root, name)
+_raw = raw_table
 
 
 def _feeds(spark: SparkSession, root: str, services=SERVICES) -> dict[str, DataFrame]:

@@ -15,7 +15,7 @@ from tripmart.operators.aggregates import count_vendor_trips, distinct_vendors
 from tripmart.plans.trip_filters import JUNE_2019, VENDOR_ONE_RANGE
 from tripmart.session import configure, run_dir
 from tripmart.sinks.tables import materialize_table, partition_stats, write_clustered, write_partitioned
-from tripmart.sources.tables import read_table
+from tripmart.plans.inputs import raw_table
 
 YELLOW_BY_DAY_SQL = "SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM yellow_tripdata"
 
@@ -27,8 +27,7 @@ FROM yellow_tripdata GROUP BY 2
 
 
 def _yellow(spark: SparkSession, root: str) -> DataFrame:
-    configure(spark)
-    return read_table(spark, root, "yellow_tripdata")
+    return raw_table(spark, root, "yellow_tripdata")
 
 
 def yellow_by_day(spark: SparkSession, root: str) -> DataFrame:

@@ -42,7 +42,7 @@ from tripmart.sinks.tables import (
     write_period_parquet,
 )
 from tripmart.sources.files import file_month, month_range, select_monthly_files
-from tripmart.sources.tables import read_table
+from tripmart.plans.inputs import raw_table
 
 YELLOW_COLUMNS = schemas.names(schemas.YELLOW_RAW)
 GREEN_COLUMNS = schemas.names(schemas.GREEN_RAW)
@@ -246,9 +246,7 @@ def build_fact_incremental(spark: SparkSession, path: str, green: DataFrame, yel
 # Jobs over a folder of raw tables.
 
 
-def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    configure(spark)
-    return read_table(spark, root, name)
+_raw = raw_table
 
 
 def _table_name(prefix: str) -> str:

@@ -23,7 +23,7 @@ from tripmart.operators.sets import union_trips
 from tripmart.operators.staging import dim_locations, stage_fhv, stage_green, stage_yellow
 from tripmart.session import configure, run_dir
 from tripmart.sinks.tables import materialize_table, materialize_view
-from tripmart.sources.tables import read_table
+from tripmart.plans.inputs import raw_table
 
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the raw tables as views under their own names).
@@ -242,9 +242,7 @@ def build_star_schema(spark: SparkSession, green: DataFrame, yellow: DataFrame,
 # Jobs over a folder of raw tables.
 
 
-def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    configure(spark)
-    return read_table(spark, root, name)
+_raw = raw_table
 
 
 def staged_green_trips(spark: SparkSession, root: str) -> DataFrame:

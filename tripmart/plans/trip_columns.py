@@ -16,7 +16,7 @@ from tripmart.functions.keys import (
     row_id_text,
 )
 from tripmart.session import configure
-from tripmart.sources.tables import read_table
+from tripmart.plans.inputs import raw_table
 
 # Reference SQL (DuckDB, raw tables as views under their own names).
 
@@ -91,9 +91,7 @@ GREEN_BINARY_IDS_SQL = (
     + "))) AS unique_row_id FROM green_tripdata"
 )
 
-def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    configure(spark)
-    return read_table(spark, root, name)
+_raw = raw_table
 
 
 def payment_defaults(spark: SparkSession, root: str) -> DataFrame:

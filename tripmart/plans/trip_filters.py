@@ -11,7 +11,8 @@ from tripmart.operators.aggregates import count_vendor_trips, distinct_vendors
 from tripmart.operators.filters import filter_date_range, filter_equals, filter_time_window
 from tripmart.operators.ordering import preview
 from tripmart.session import configure
-from tripmart.sources.tables import read_table, scan_table
+from tripmart.plans.inputs import raw_table
+from tripmart.sources.tables import scan_table
 
 # Parameters of the yellow queries.
 MARCH_2019 = (dt.datetime(2019, 3, 1), dt.datetime(2019, 4, 1))
@@ -43,8 +44,7 @@ ALL_YELLOW_SQL = "SELECT * FROM yellow_tripdata"
 
 
 def _yellow(spark: SparkSession, root: str) -> DataFrame:
-    configure(spark)
-    return read_table(spark, root, "yellow_tripdata")
+    return raw_table(spark, root, "yellow_tripdata")
 
 
 def march_2019_trips(spark: SparkSession, root: str) -> DataFrame:
