@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.text import as_key_text, key_texts
+from tripmart.functions.sql import literal
+from tripmart.functions.text import as_key_text, key_texts_sql
 
 # Fields of the trip surrogate key, in hashing order.
 TRIP_KEY_FIELDS = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]
@@ -21,9 +22,13 @@ def surrogate_key(*cols: Column, sep: str = "|") -> Column:
     return F.md5(F.concat_ws(sep, *parts))
 
 
+def _hash_sql(df: DataFrame, cols: list[str], sep: str) -> str:
+    return f"md5(concat_ws({literal(sep)}, {', '.join(key_texts_sql(df, cols))}))"
+
+
 def trip_id(df: DataFrame) -> Column:
     """The trip surrogate key of staged trips: vendor, pickup time, pickup zone and service."""
-    return F.md5(F.concat_ws("|", *key_texts(df, TRIP_KEY_FIELDS)))
+    return F.expr(_hash_sql(df, TRIP_KEY_FIELDS, "|"))
 
 
 def row_id_text(df: DataFrame, cols: list[str], sep: str = "") -> Column:
@@ -32,12 +37,12 @@ def row_id_text(df: DataFrame, cols: list[str], sep: str = "") -> Column:
     Without a separator, neighbouring fields can run together, so ``1, 23`` and ``12, 3``
     hash alike; pass a separator to avoid that for new tables.
     """
-    return F.md5(F.concat_ws(sep, *key_texts(df, cols)))
+    return F.expr(_hash_sql(df, cols, sep))
 
 
 def row_id_binary(df: DataFrame, cols: list[str], sep: str = "") -> Column:
     """The 16 raw bytes of the MD5 that ``row_id_text`` prints as hex."""
-    return F.unhex(row_id_text(df, cols, sep))
+    return F.expr(f"unhex({_hash_sql(df, cols, sep)})")
 
 
 # Fields of the hex row id of yellow and green loads, in hashing order.

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.codes import vendor_name
-from tripmart.functions.dates import month_start, trip_date
+from tripmart.functions.dates import trip_date
+from tripmart.functions.sql import month_start_sql
 from tripmart.operators.filters import filter_date_range, filter_equals, filter_time_window
 
 # Revenue components summed per zone, month and service, with their output names.
@@ -23,6 +24,10 @@ REVENUE_SUMS = [
 ]
 
 
+# Mean of the non-NULL values as a double: exact sum, then one division.
+MEAN_AS_DOUBLE = "CAST(CAST(sum({c}) AS double) / count({c}) AS double)"
+
+
 def mean_as_double(col: Column) -> Column:
     """Mean of the non-NULL values as a double: exact sum, then one division."""
     return (F.sum(col).cast("double") / F.count(col)).cast("double")
@@ -34,19 +39,19 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
     Zones without a name fall under 'Unknown Zone'; zones that share a name are one group.
     Sums of NULL-only groups stay NULL; the two means are over non-NULL values.
     """
-    keyed = fact.select(
-        F.coalesce(F.col("pickup_zone"), F.lit("Unknown Zone")).alias("pickup_zone"),
-        month_start(F.col("pickup_datetime")).alias("revenue_month"),
+    keyed = fact.selectExpr(
+        "coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone",
+        f"{month_start_sql('pickup_datetime')} AS revenue_month",
         "service_type", "trip_id", "passenger_count", "trip_distance",
         *[src for src, _ in REVENUE_SUMS],
     )
-    aggs = [F.sum(src).cast("decimal(28,3)").alias(out) for src, out in REVENUE_SUMS]
+    aggs = [f"CAST(sum({src}) AS decimal(28,3)) AS {out}" for src, out in REVENUE_SUMS]
     aggs += [
-        F.count("trip_id").alias("total_monthly_trips"),
-        mean_as_double(F.col("passenger_count")).alias("avg_monthly_passenger_count"),
-        mean_as_double(F.col("trip_distance")).alias("avg_monthly_trip_distance"),
+        "count(trip_id) AS total_monthly_trips",
+        f"{MEAN_AS_DOUBLE.format(c='passenger_count')} AS avg_monthly_passenger_count",
+        f"{MEAN_AS_DOUBLE.format(c='trip_distance')} AS avg_monthly_trip_distance",
     ]
-    return keyed.groupBy("pickup_zone", "revenue_month", "service_type").agg(*aggs)
+    return keyed.groupBy("pickup_zone", "revenue_month", "service_type").agg(*[F.expr(a) for a in aggs])
 
 
 def daily_trip_report(trips: DataFrame, start=None, end=None) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.sql import quote
+
 
 def dedupe(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
     """One row per distinct ``keys`` tuple: the row that sorts first by ``order_by``
@@ -21,9 +23,10 @@ def dedupe(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
     does not, the remaining columns break the tie.
     """
     rest = [c for c in df.columns if c not in keys and c not in order_by]
-    survivor = F.min(F.struct(*[F.col(c) for c in order_by + rest])).alias("_survivor")
+    fields = order_by + rest
+    survivor = F.expr(f"min(struct({', '.join(quote(c) for c in fields)}))").alias("_survivor")
     picked = df.groupBy(*keys).agg(survivor)
-    return picked.select(*keys, *[F.col(f"_survivor.{c}").alias(c) for c in order_by + rest]).select(*df.columns)
+    return picked.selectExpr(*[quote(k) for k in keys], "_survivor.*").select(*df.columns)
 
 
 # Fields that identify one logical trip in the daily-report staging step.

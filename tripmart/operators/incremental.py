@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.sql import quote
 from tripmart.sinks.tables import append_rows, overwrite_partitions
 
 
@@ -61,8 +62,9 @@ def _prefer(frames: list[tuple[DataFrame, int]], key: list[str]) -> DataFrame:
         DataFrame.unionByName,
         [_aligned(f, fields).withColumn("_rank", F.lit(r)) for f, r in frames],
     )
-    best = ranked.groupBy(*key).agg(F.min(F.struct("_rank", *rest)).alias("_best"))
-    return best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in rest]).select(*columns)
+    best = ranked.groupBy(*key).agg(
+        F.expr(f"min(struct(_rank, {', '.join(quote(c) for c in rest)}))").alias("_best"))
+    return best.selectExpr(*[quote(k) for k in key], "_best.*").drop("_rank").select(*columns)
 
 
 def collapse_keys(df: DataFrame, key: list[str]) -> DataFrame:

@@ -71,10 +71,7 @@ def fact_trips(int_trips: DataFrame, locations: DataFrame) -> DataFrame:
     joined = (
         int_trips.join(pu, int_trips["pickup_location_id"] == pu["_pu_id"], "left")
         .join(do, int_trips["dropoff_location_id"] == do["_do_id"], "left")
-        .withColumn(
-            "trip_duration_minutes",
-            trip_duration_minutes(F.col("pickup_datetime"), F.col("dropoff_datetime")),
-        )
+        .withColumn("trip_duration_minutes", trip_duration_minutes("pickup_datetime", "dropoff_datetime"))
     )
     return joined.select(*names(FACT_TRIPS))
 

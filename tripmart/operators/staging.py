@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart import schemas
-from tripmart.functions.casts import money, safe_cast, strict_cast
-from tripmart.functions.dates import parse_timestamp
+from tripmart.functions.sql import (
+    literal,
+    money_sql,
+    parse_timestamp_sql,
+    quote,
+    safe_cast_sql,
+    strict_cast_sql,
+)
 
 # Pickup range kept by the star-schema staging models.
 STAGE_START = dt.datetime(2019, 1, 1)
@@ -21,38 +27,45 @@ _AMOUNTS = [
 ]
 
 
-def _stage(raw: DataFrame, service: str, start, end, ehail_fee, trip_type) -> DataFrame:
+def _as_text(value) -> str:
+    if isinstance(value, dt.datetime):
+        return value.strftime("%Y-%m-%d %H:%M:%S")
+    if isinstance(value, dt.date):
+        return value.strftime("%Y-%m-%d 00:00:00")
+    return str(value)
+
+
+def _stage(raw: DataFrame, service: str, start, end, ehail_fee: str, trip_type: str) -> DataFrame:
     pickup = schemas.PICKUP_COLUMN[service]
     dropoff = schemas.DROPOFF_COLUMN[service]
     # Filters on raw columns, before any cast, so they reach the Parquet scan.
     kept = raw.where(
-        F.col("VendorID").isNotNull()
-        & (F.col(pickup) >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col(pickup) < F.lit(end).cast("timestamp_ntz"))
+        f"VendorID IS NOT NULL AND {pickup} >= TIMESTAMP_NTZ'{_as_text(start)}' "
+        f"AND {pickup} < TIMESTAMP_NTZ'{_as_text(end)}'"
     )
     cols = {
-        "vendor_id": strict_cast(F.col("VendorID"), "int", "VendorID"),
-        "rate_code_id": safe_cast(F.col("RatecodeID"), "int"),
-        "pickup_location_id": strict_cast(F.col("PULocationID"), "int", "PULocationID"),
-        "dropoff_location_id": strict_cast(F.col("DOLocationID"), "int", "DOLocationID"),
-        "service_type": F.lit(service),
-        "pickup_datetime": F.col(pickup).cast("timestamp_ntz"),
-        "dropoff_datetime": F.col(dropoff).cast("timestamp_ntz"),
-        "store_and_fwd_flag": F.col("store_and_fwd_flag"),
-        "passenger_count": strict_cast(F.col("passenger_count"), "int", "passenger_count"),
-        "trip_distance": money(F.col("trip_distance")),
+        "vendor_id": strict_cast_sql("VendorID", "int", "VendorID"),
+        "rate_code_id": safe_cast_sql("RatecodeID", "int"),
+        "pickup_location_id": strict_cast_sql("PULocationID", "int", "PULocationID"),
+        "dropoff_location_id": strict_cast_sql("DOLocationID", "int", "DOLocationID"),
+        "service_type": literal(service),
+        "pickup_datetime": f"CAST({pickup} AS timestamp_ntz)",
+        "dropoff_datetime": f"CAST({dropoff} AS timestamp_ntz)",
+        "store_and_fwd_flag": "store_and_fwd_flag",
+        "passenger_count": strict_cast_sql("passenger_count", "int", "passenger_count"),
+        "trip_distance": money_sql("trip_distance"),
         "trip_type": trip_type,
-        "fare_amount": money(F.col("fare_amount")),
-        "extra": money(F.col("extra")),
-        "mta_tax": money(F.col("mta_tax")),
-        "tip_amount": money(F.col("tip_amount")),
+        "fare_amount": money_sql("fare_amount"),
+        "extra": money_sql("extra"),
+        "mta_tax": money_sql("mta_tax"),
+        "tip_amount": money_sql("tip_amount"),
         "ehail_fee": ehail_fee,
-        "tolls_amount": money(F.col("tolls_amount")),
-        "improvement_surcharge": money(F.col("improvement_surcharge")),
-        "total_amount": money(F.col("total_amount")),
-        "payment_type": safe_cast(F.col("payment_type"), "int"),
+        "tolls_amount": money_sql("tolls_amount"),
+        "improvement_surcharge": money_sql("improvement_surcharge"),
+        "total_amount": money_sql("total_amount"),
+        "payment_type": safe_cast_sql("payment_type", "int"),
     }
-    return kept.select(*[c.alias(n) for n, c in cols.items()])
+    return kept.selectExpr(*[f"{sql} AS {name}" for name, sql in cols.items()])
 
 
 def stage_green(raw: DataFrame, start=STAGE_START, end=STAGE_END) -> DataFrame:
@@ -60,8 +73,8 @@ def stage_green(raw: DataFrame, start=STAGE_START, end=STAGE_END) -> DataFrame:
     ``[start, end)``; codes cast tolerantly, amounts as decimal(18,3)."""
     return _stage(
         raw, "green", start, end,
-        ehail_fee=money(F.col("ehail_fee")),
-        trip_type=safe_cast(F.col("trip_type"), "int"),
+        ehail_fee=money_sql("ehail_fee"),
+        trip_type=safe_cast_sql("trip_type", "int"),
     )
 
 
@@ -69,8 +82,8 @@ def stage_yellow(raw: DataFrame, start=STAGE_START, end=STAGE_END) -> DataFrame:
     """Yellow trips in the staged layout, with trip type 1 and e-hail fee 0 for every row."""
     return _stage(
         raw, "yellow", start, end,
-        ehail_fee=F.lit(0).cast(schemas.MONEY),
-        trip_type=F.lit(1).cast("int"),
+        ehail_fee=f"CAST(0 AS {schemas.MONEY})",
+        trip_type="CAST(1 AS int)",
     )
 
 
@@ -122,20 +135,19 @@ def conform_trips(raw: DataFrame, service: str, extracted_at=None) -> DataFrame:
     for field in raw.schema.fields:
         canonical = renames.get(field.name.lower(), field.name.lower())
         by_canonical.setdefault(canonical, field)
-    target = schemas.struct(schemas.CANONICAL)
     out = []
-    for t in target.fields:
-        if t.name == "taxi_type":
-            out.append(F.lit(service).alias("taxi_type"))
-        elif t.name == "extracted_at":
-            stamp = F.current_timestamp() if extracted_at is None else F.lit(extracted_at).cast("timestamp")
-            out.append(stamp.alias("extracted_at"))
-        elif t.name in by_canonical:
-            src = by_canonical[t.name]
-            c = F.col(f"`{src.name}`")
-            if t.dataType.typeName() == "timestamp_ntz" and src.dataType.typeName() == "string":
-                c = parse_timestamp(c)
-            out.append(c.cast(t.dataType).alias(t.name))
+    for name, data_type in schemas.columns(schemas.CANONICAL):
+        if name == "taxi_type":
+            out.append(f"{literal(service)} AS taxi_type")
+        elif name == "extracted_at":
+            stamp = "current_timestamp()" if extracted_at is None else f"CAST({literal(str(extracted_at))} AS timestamp)"
+            out.append(f"{stamp} AS extracted_at")
+        elif name in by_canonical:
+            src = by_canonical[name]
+            e = quote(src.name)
+            if data_type == "timestamp_ntz" and src.dataType.typeName() == "string":
+                e = parse_timestamp_sql(e)
+            out.append(f"CAST({e} AS {data_type}) AS {name}")
         else:
-            out.append(F.lit(None).cast(t.dataType).alias(t.name))
-    return raw.select(*out)
+            out.append(f"CAST(NULL AS {data_type}) AS {name}")
+    return raw.selectExpr(*out)

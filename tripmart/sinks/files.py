@@ -31,15 +31,18 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str, service: str, months
     only those folders.  A month is marked converted only once its folder is committed,
     so a stopped run is simply run again.  Returns the months converted.
     """
-    todo = pending_months(spark, dst, months)
-    paths = [f"{src.rstrip('/')}/{monthly_file_name(service, m, extension)}" for m in todo]
-    paths = [p for p in paths if _exists(spark, p)]
-    if not paths:
+    found = {}
+    for m in pending_months(spark, dst, months):
+        path = f"{src.rstrip('/')}/{monthly_file_name(service, m, extension)}"
+        if _exists(spark, path):
+            found[m] = path
+    if not found:
         return []
+    paths = list(found.values())
     rows = read_csv_typed(spark, paths, schema).withColumn(
         "file_month", F.regexp_extract(F.col("_metadata.file_path"), r"_tripdata_(\d{4}-\d{2})", 1))
     overwrite_partitions(rows, dst, ["file_month"])
-    return todo
+    return list(found)
 
 
 def land_raw_files(spark: SparkSession, paths: list[str], lake: str) -> DataFrame:
