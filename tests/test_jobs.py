@@ -1,4 +1,4 @@
-"""Each job with reference SQL against that SQL, over the sf0.001 tables."""
+"""Each job with expected-result SQL against that SQL, over the sf0.001 tables."""
 
 import pytest
 
@@ -73,7 +73,7 @@ def con(tables):
 
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_job_matches_reference_sql(spark, con, tables, job, sql):
+def test_job_matches_expected_sql(spark, con, tables, job, sql):
     ok, message = oracle.compare(job(spark, tables), con, sql)
     assert ok, message
 

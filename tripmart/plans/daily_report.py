@@ -38,7 +38,7 @@ INGEST_MONTHS = ["2019-01", "2019-02", "2019-03"]
 STAGED_COLUMNS = schemas.names(schemas.DEDUPED_TRIPS)
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, raw tables as views under their own names).
+# Expected-result SQL (DuckDB, raw tables as views under their own names).
 
 _PARSE = (
     "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "

@@ -52,7 +52,7 @@ GREEN_TARGET_COLUMNS = ["unique_row_id", *GREEN_COLUMNS, "filename"]
 YELLOW_MERGE_KEY = YELLOW_ROW_ID_FIELDS
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, raw tables as views under their own names).
+# Expected-result SQL (DuckDB, raw tables as views under their own names).
 
 
 def _txt(c: str, kind: str) -> str:

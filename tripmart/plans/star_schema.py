@@ -26,7 +26,7 @@ from tripmart.sinks.tables import materialize_table, materialize_view
 from tripmart.plans.inputs import raw_table
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the raw tables as views under their own names).
+# Expected-result SQL (DuckDB, over the raw tables as views under their own names).
 
 _STAGE_COLUMNS = """
     CAST(VendorID AS INTEGER) AS vendor_id,

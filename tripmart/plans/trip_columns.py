@@ -18,7 +18,7 @@ from tripmart.functions.keys import (
 from tripmart.session import configure
 from tripmart.plans.inputs import raw_table
 
-# Reference SQL (DuckDB, raw tables as views under their own names).
+# Expected-result SQL (DuckDB, raw tables as views under their own names).
 
 PAYMENT_DEFAULTS_SQL = "SELECT filename, coalesce(payment_type, 0) AS payment_type FROM yellow_tripdata"
 
