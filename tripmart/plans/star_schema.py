@@ -228,7 +228,7 @@ def build_star_schema(spark: SparkSession, green: DataFrame, yellow: DataFrame,
         "fact_trips", "dim_locations", "dim_vendors", "monthly_revenue_per_location", "test_results")))
     fact = quality.enforce_contract(spark, trip_facts_of(green, yellow, zones, payments), schemas.FACT_TRIPS)
     month = F.trunc(F.to_date("pickup_datetime"), "month").alias("pickup_month")
-    fact.select("*", month).repartition("pickup_month").write.mode("overwrite").partitionBy(
+    fact.select("*", month).hint("rebalance", "pickup_month").write.mode("overwrite").partitionBy(
         "pickup_month").parquet(paths.fact_trips)
     stored = spark.read.parquet(paths.fact_trips).select(*schemas.names(schemas.FACT_TRIPS))
     materialize_table(dim_locations(zones), paths.dim_locations)

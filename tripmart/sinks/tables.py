@@ -110,10 +110,14 @@ def write_partitioned(df: DataFrame, path: str, ts_col: str, grain: str = "day",
 def write_clustered(df: DataFrame, path: str, ts_col: str, cluster_by: list[str],
                     date_col: str = "pickup_date") -> DataFrame:
     """Store ``df`` partitioned by pickup date and sorted by ``cluster_by`` within each
-    partition, so Parquet min/max statistics let filters on those columns skip row groups."""
+    partition, so Parquet min/max statistics let filters on those columns skip row groups.
+
+    Rows are rebalanced by date (a date too large for one task is split, each piece written
+    as its own sorted file) and sorted by date and the cluster columns within each task.
+    """
     keyed = df.withColumn(date_col, trip_date(F.col(ts_col)))
     (
-        keyed.repartition(date_col)
+        keyed.hint("rebalance", date_col)
         .sortWithinPartitions(date_col, *cluster_by)
         .write.mode("overwrite")
         .partitionBy(date_col)
