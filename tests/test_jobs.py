@@ -64,6 +64,7 @@ JOBS = [
     (monthly_loads.green_periods, monthly_loads.GREEN_PERIODS_SQL),
     (layouts.yellow_by_day, layouts.YELLOW_BY_DAY_SQL),
     (layouts.yellow_partition_sizes, layouts.PARTITION_SIZES_SQL),
+    (monthly_loads.fact_rows_behind_mark, monthly_loads.FACT_ROWS_BEHIND_MARK_SQL),
 ]
 
 
@@ -108,3 +109,16 @@ def test_incremental_fact_equals_month_by_month_rule(spark, con, tables):
         if expected:
             mark = max(expected.values())
     assert sorted(r.trip_id for r in got.select("trip_id").collect()) == sorted(expected)
+    # The one-pass marks agree with the month-by-month build.
+    from pyspark.sql import functions as F
+    from tripmart.operators.incremental import rows_behind_mark
+    from tripmart.sources.files import file_month, month_range, select_monthly_files
+    months = month_range("2019-01", "2020-12")
+    raw = {s: spark.read.parquet(f"{tables}/{s}_tripdata.parquet") for s in ("green", "yellow")}
+    facts = star_schema.trip_facts_of(
+        select_monthly_files(raw["green"], "green", months).withColumn("file_month", file_month()),
+        select_monthly_files(raw["yellow"], "yellow", months).withColumn("file_month", file_month()),
+        spark.read.parquet(f"{tables}/taxi_zones.parquet"),
+        spark.read.parquet(f"{tables}/payment_type_lookup.parquet"), keep=("file_month",))
+    loaded = rows_behind_mark(facts, "file_month", "pickup_datetime").where(F.col("loaded"))
+    assert sorted(r[0] for r in loaded.select("trip_id").distinct().collect()) == sorted(expected)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.sql import quote
@@ -230,3 +230,21 @@ def after_mark_path(spark: SparkSession, source: DataFrame, path: str, ts_col: s
     target = spark.read.parquet(path) if table_exists(spark, path) else None
     return after_high_water_mark(source, target, ts_col, lookback)
 
+
+
+def rows_behind_mark(batches: DataFrame, batch_col: str, ts_col: str) -> DataFrame:
+    """Mark each row of a sequence of batches as loaded or skipped by a strict high-water
+    mark, as if the batches were loaded one by one in ``batch_col`` order.
+
+    The mark before a batch is the largest ``ts_col`` of all earlier batches: a batch whose
+    maximum exceeds the current mark loads its rows beyond it, and that maximum becomes
+    the mark.  So the marks are a running maximum over per-batch maxima, computed over one
+    row per batch, and every row is judged in one pass with no batch-by-batch loop.  Adds
+    ``mark_before`` (NULL for the first batch) and ``loaded``.
+    """
+    maxima = batches.groupBy(batch_col).agg(F.max(ts_col).alias("_batch_max"))
+    earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
+    marks = maxima.select(batch_col, F.max("_batch_max").over(earlier).alias("mark_before"))
+    judged = batches.join(marks, batch_col, "left")
+    return judged.withColumn(
+        "loaded", F.col("mark_before").isNull() | (F.col(ts_col) > F.col("mark_before")))

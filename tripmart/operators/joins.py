@@ -34,7 +34,7 @@ def small_side(lookup: DataFrame, limit: int | None = None) -> DataFrame:
     return F.broadcast(lookup) if n <= limit else lookup
 
 
-def enrich_payment(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+def enrich_payment(trips: DataFrame, lookup: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add the trip key and payment description to staged trips.
 
     The join uses ``coalesce(payment_type, 0)``, so a NULL code takes code 0's row; the code
@@ -51,10 +51,10 @@ def enrich_payment(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     joined = keyed.join(pay, F.coalesce(keyed["payment_type"], F.lit(0)) == pay["_pay_code"], "left")
     out = joined.withColumn("payment_type", F.coalesce(F.col("_pay_code"), F.lit(0)).cast("int"))
     out = out.withColumn("payment_type_description", F.coalesce(F.col("_pay_description"), F.lit("Unknown")))
-    return out.select(*names(INT_TRIPS))
+    return out.select(*names(INT_TRIPS), *keep)
 
 
-def fact_trips(int_trips: DataFrame, locations: DataFrame) -> DataFrame:
+def fact_trips(int_trips: DataFrame, locations: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 27-column trip fact: keyed trips with pickup and dropoff borough and zone (NULL
     when the id has no zone) and the trip duration in minutes."""
     loc = small_side(locations.select("location_id", "borough", "zone"))
@@ -73,7 +73,7 @@ def fact_trips(int_trips: DataFrame, locations: DataFrame) -> DataFrame:
         .join(do, int_trips["dropoff_location_id"] == do["_do_id"], "left")
         .withColumn("trip_duration_minutes", trip_duration_minutes("pickup_datetime", "dropoff_datetime"))
     )
-    return joined.select(*names(FACT_TRIPS))
+    return joined.select(*names(FACT_TRIPS), *keep)
 
 
 def lookup_payment_name(trips: DataFrame, lookup: DataFrame) -> DataFrame:

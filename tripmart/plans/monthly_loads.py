@@ -24,6 +24,7 @@ from tripmart.functions.keys import (
 )
 from tripmart.operators.incremental import (
     after_high_water_mark,
+    rows_behind_mark,
     collapse_keys,
     delete_insert_rows,
     insert_new_rows,
@@ -145,6 +146,34 @@ SELECT {_GREEN_COLS_SQL}, CAST(substr(filename, 16, 4) AS INTEGER) AS year,
 FROM green_tripdata WHERE filename IN ('green_tripdata_2020-03.csv', 'green_tripdata_2019-03.csv')
 """
 
+_STAGED_FILE_MONTHS = """
+  SELECT 'green' AS service_type, lpep_pickup_datetime AS pickup_datetime, substr(filename, 16, 7) AS file_month
+  FROM green_tripdata
+  WHERE VendorID IS NOT NULL AND lpep_pickup_datetime >= TIMESTAMP '2019-01-01 00:00:00'
+    AND lpep_pickup_datetime < TIMESTAMP '2021-01-01 00:00:00'
+    AND filename BETWEEN 'green_tripdata_2019-01' AND 'green_tripdata_2020-12~'
+  UNION ALL
+  SELECT 'yellow', tpep_pickup_datetime, substr(filename, 17, 7)
+  FROM yellow_tripdata
+  WHERE VendorID IS NOT NULL AND tpep_pickup_datetime >= TIMESTAMP '2019-01-01 00:00:00'
+    AND tpep_pickup_datetime < TIMESTAMP '2021-01-01 00:00:00'
+    AND filename BETWEEN 'yellow_tripdata_2019-01' AND 'yellow_tripdata_2020-12~'
+"""
+
+FACT_ROWS_BEHIND_MARK_SQL = f"""
+WITH s AS ({_STAGED_FILE_MONTHS}),
+m AS (SELECT file_month, max(pickup_datetime) AS batch_max FROM s GROUP BY file_month),
+k AS (SELECT file_month, max(batch_max) OVER (ORDER BY file_month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             AS mark_before FROM m)
+SELECT s.file_month, s.service_type, CAST(COUNT(*) AS BIGINT) AS fact_rows,
+       CAST(COUNT(*) FILTER (WHERE k.mark_before IS NULL OR s.pickup_datetime > k.mark_before) AS BIGINT) AS loaded_rows,
+       CAST(COUNT(*) FILTER (WHERE k.mark_before IS NOT NULL AND s.pickup_datetime <= k.mark_before) AS BIGINT)
+         AS skipped_rows,
+       max(k.mark_before) AS mark_before
+FROM s JOIN k USING (file_month)
+GROUP BY 1, 2
+"""
+
 TRIPS_AFTER_MARK_SQL = f"""
 WITH s AS ({UNIONED_TRIPS_SQL})
 SELECT * FROM s WHERE pickup_datetime > (
@@ -388,3 +417,22 @@ def incremental_fact(spark: SparkSession, root: str) -> DataFrame:
         _raw(spark, root, "taxi_zones"), _raw(spark, root, "payment_type_lookup"),
         month_range("2019-01", "2020-12"),
     ).select(*schemas.names(schemas.FACT_TRIPS))
+
+
+def fact_rows_behind_mark(spark: SparkSession, root: str) -> DataFrame:
+    """Per file month (2019-01..2020-12) and service: the fact rows a month-by-month build
+    with a strict high-water mark loads and the rows it skips as not later than the mark,
+    with the mark in force before the month.  Computed in one pass over all months."""
+    months = month_range("2019-01", "2020-12")
+    green = select_monthly_files(_raw(spark, root, "green_tripdata"), "green", months)
+    yellow = select_monthly_files(_raw(spark, root, "yellow_tripdata"), "yellow", months)
+    facts = trip_facts_of(
+        green.withColumn("file_month", file_month()), yellow.withColumn("file_month", file_month()),
+        _raw(spark, root, "taxi_zones"), _raw(spark, root, "payment_type_lookup"), keep=("file_month",))
+    judged = rows_behind_mark(facts, "file_month", "pickup_datetime")
+    return judged.groupBy("file_month", "service_type").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.count_if(F.col("loaded")).alias("loaded_rows"),
+        F.count_if(~F.col("loaded")).alias("skipped_rows"),
+        F.max("mark_before").alias("mark_before"),
+    )

@@ -162,19 +162,21 @@ FROM (SELECT VendorID FROM yellow_tripdata UNION SELECT VendorID FROM green_trip
 # Building blocks over raw frames.
 
 
-def staged_trips(green: DataFrame, yellow: DataFrame) -> DataFrame:
-    """Staged green and yellow trips in one 20-column frame."""
-    return union_trips(stage_green(green), stage_yellow(yellow))
+def staged_trips(green: DataFrame, yellow: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staged green and yellow trips in one 20-column frame (plus raw columns in ``keep``)."""
+    return union_trips(stage_green(green, keep=keep), stage_yellow(yellow, keep=keep))
 
 
-def keyed_trips_of(green: DataFrame, yellow: DataFrame, payments: DataFrame) -> DataFrame:
+def keyed_trips_of(green: DataFrame, yellow: DataFrame, payments: DataFrame,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """The 22-column keyed trips: staged trips with trip id and payment description."""
-    return enrich_payment(staged_trips(green, yellow), payments)
+    return enrich_payment(staged_trips(green, yellow, keep), payments, keep)
 
 
-def trip_facts_of(green: DataFrame, yellow: DataFrame, zones: DataFrame, payments: DataFrame) -> DataFrame:
-    """The 27-column trip fact over raw frames."""
-    return fact_trips(keyed_trips_of(green, yellow, payments), dim_locations(zones))
+def trip_facts_of(green: DataFrame, yellow: DataFrame, zones: DataFrame, payments: DataFrame,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 27-column trip fact over raw frames (plus raw columns in ``keep``)."""
+    return fact_trips(keyed_trips_of(green, yellow, payments, keep), dim_locations(zones), keep)
 
 
 # Not-null, unique, accepted-value, relationship, time-order, date-range and amount tests
