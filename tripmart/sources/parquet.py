@@ -34,19 +34,27 @@ def list_files(spark: SparkSession, paths: list[str], suffix: str = ".parquet")
 def read_parquet_by_name(spark: SparkSession, paths: list[str], schema: StructType | str | None = None) -> DataFrame:
     """Scan many Parquet files at once, aligning columns by name.
 
-    Files are grouped by their stored schema (one footer read per file, bounded by the
-    number of files, not their size); each group is read in one scan and the groups are
-    concatenated by name, numeric types widened and absent columns NULL.  With ``schema``,
-    the result is cast to it; otherwise the widened union of all file schemas is used.
+    When the files only add columns, Spark merges their schemas itself (``mergeSchema``
+    reads the footers in a parallel job) and one scan reads everything.  When a column's
+    type differs between files, which ``mergeSchema`` rejects, files are grouped by their
+    stored schema (one footer read per file, bounded by the number of files, not their
+    size), each group is read in one scan, and the groups are concatenated by name with
+    numeric types widened and absent columns NULL.  With ``schema``, the result is cast to
+    it; otherwise the widened union of all file schemas is used.
     """
     files = list_files(spark, paths)
     if not files:
         raise FileNotFoundError(f"no Parquet file under {paths}")
-    groups: dict[str, list[str]] = {}
-    for f in files:
-        groups.setdefault(spark.read.parquet(f).schema.json(), []).append(f)
-    frames = [spark.read.parquet(*members) for members in groups.values()]
-    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(*files)
+    except Exception as conflict:
+        if "merge" not in str(conflict).lower():
+            raise
+        groups: dict[str, list[str]] = {}
+        for f in files:
+            groups.setdefault(spark.read.parquet(f).schema.json(), []).append(f)
+        frames = [spark.read.parquet(*members) for members in groups.values()]
+        merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     if schema is None:
         return merged
     target = StructType.fromDDL(schema) if isinstance(schema, str) else schema
