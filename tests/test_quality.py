@@ -67,3 +67,8 @@ def test_run_checks_counts_every_check(spark, df):
     got = {r.check: (r.failures, r.passed) for r in quality.run_checks(df, checks).collect()}
     assert got == {"k_not_null": (1, False), "k_unique": (2, False), "k_parent": (2, False),
                    "amount_non_negative": (1, False)}
+
+
+def test_contract_accepts_type_synonyms(spark, df):
+    declared = "k INTEGER, tag STRING, amount DOUBLE, t0 TIMESTAMP_NTZ, t1 timestamp_ntz"
+    assert quality.check_contract(spark, df, declared).count() == 0

@@ -85,10 +85,24 @@ def check_contract(spark: SparkSession, df: DataFrame, contract: StructType | st
     )
 
 
+# Spellings of SQL types and the name Spark reports for each.
+_TYPE_SYNONYMS = {"integer": "int", "long": "bigint", "short": "smallint", "byte": "tinyint",
+                  "real": "float", "dec": "decimal", "numeric": "decimal", "bool": "boolean"}
+
+
+def _normal_type(text: str) -> str:
+    t = text.replace(" ", "").lower()
+    base, _, rest = t.partition("(")
+    base = _TYPE_SYNONYMS.get(base, base)
+    if base == "decimal" and not rest:
+        return "decimal(10,0)"
+    return base + ("(" + rest if rest else "")
+
+
 def contract_problems(df: DataFrame, contract: StructType | str) -> list[tuple]:
     """The rows of ``check_contract`` as plain tuples, computed from the schemas alone."""
     if isinstance(contract, str):
-        expected = {name: t.replace(" ", "") for name, t in columns(contract)}
+        expected = {name: _normal_type(t) for name, t in columns(contract)}
     else:
         expected = {f.name: f.dataType.simpleString() for f in contract.fields}
     actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}

@@ -85,12 +85,22 @@ def create_table_if_absent(spark: SparkSession, name: str, schema: StructType, p
 def reload_staging(spark: SparkSession, batch: DataFrame, staging: str, like: str) -> DataFrame:
     """Make ``staging`` a table shaped like ``like``, empty it and load ``batch`` into it.
 
-    The batch's columns are matched to the target's by name; the staging table then holds
-    exactly this batch.
+    The load is a static overwrite of the whole table, whatever the session's partition
+    overwrite mode, so nothing of an earlier batch remains; the batch's columns are matched
+    to the target's by name.
     """
     spark.sql(f"CREATE TABLE IF NOT EXISTS {staging} LIKE {like} USING parquet")
     target_cols = spark.table(like).columns
-    batch.select(*target_cols).write.insertInto(staging, overwrite=True)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "static")
+    try:
+        batch.select(*target_cols).write.insertInto(staging, overwrite=True)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
     return spark.table(staging)
 
 
