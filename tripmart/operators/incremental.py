@@ -225,13 +225,6 @@ def replace_range_rows(spark: SparkSession, path: str, batch: DataFrame, key: st
         empty.write.mode("overwrite").parquet(_partition_folder(path, pcol, value))
 
 
-def after_mark_path(spark: SparkSession, source: DataFrame, path: str, ts_col: str, lookback=None) -> DataFrame:
-    """``after_high_water_mark`` against a stored target that may not exist yet."""
-    target = spark.read.parquet(path) if table_exists(spark, path) else None
-    return after_high_water_mark(source, target, ts_col, lookback)
-
-
-
 def rows_behind_mark(batches: DataFrame, batch_col: str, ts_col: str) -> DataFrame:
     """Mark each row of a sequence of batches as loaded or skipped by a strict high-water
     mark, as if the batches were loaded one by one in ``batch_col`` order.

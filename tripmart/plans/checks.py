@@ -16,7 +16,6 @@ from tripmart.plans.star_schema import (
     staged_yellow_trips,
     trip_facts,
 )
-from tripmart.session import configure
 from tripmart.plans.inputs import raw_table
 
 # Payment codes a yellow row may carry.

@@ -15,7 +15,6 @@ from tripmart.functions.keys import (
     row_id_binary,
     row_id_text,
 )
-from tripmart.session import configure
 from tripmart.plans.inputs import raw_table
 
 # Expected-result SQL (DuckDB, raw tables as views under their own names).

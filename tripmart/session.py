@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,14 +68,3 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/tripmart/{job}/{uuid.uuid4().hex}"
 
-
-def ensure_local_dir(path: str) -> str:
-    """Create ``path`` when it is on the local file system; other schemes create on write."""
-    if path.startswith("file:"):
-        path_local = path[len("file:"):]
-    elif "://" in path:
-        return path
-    else:
-        path_local = path
-    os.makedirs(path_local, exist_ok=True)
-    return path

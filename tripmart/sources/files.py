@@ -8,14 +8,12 @@ whose ``filename`` column names each row's file; both forms select months the sa
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Extensions a monthly file may carry.
 MONTHLY_EXTENSIONS = [".csv", ".csv.gz", ".parquet"]
-_MONTHLY = re.compile(r"^(?P<service>[a-z]+)_tripdata_(?P<month>\d{4}-\d{2})")
 
 
 def monthly_file_name(service: str, month: str, extension: str = ".csv") -> str:
@@ -23,12 +21,6 @@ def monthly_file_name(service: str, month: str, extension: str = ".csv") -> str:
     return f"{service}_tripdata_{month}{extension}"
 
 
-def parse_monthly_file_name(name: str) -> tuple[str, str] | None:
-    """``(service, 'YYYY-MM')`` of a monthly file name, or None."""
-    m = _MONTHLY.match(name.rsplit("/", 1)[-1])
-    return (m.group("service"), m.group("month")) if m else None
-
-
 def months_between(start, end) -> list[str]:
     """Months ``'YYYY-MM'`` that intersect the half-open window ``[start, end)``."""
     s = start if isinstance(start, dt.date) else dt.date.fromisoformat(str(start)[:10])
