@@ -65,6 +65,7 @@ JOBS = [
     (layouts.yellow_by_day, layouts.YELLOW_BY_DAY_SQL),
     (layouts.yellow_partition_sizes, layouts.PARTITION_SIZES_SQL),
     (monthly_loads.fact_rows_behind_mark, monthly_loads.FACT_ROWS_BEHIND_MARK_SQL),
+    (daily_report.daily_report_reconciliation, daily_report.RECONCILED_REPORT_SQL),
 ]
 
 

@@ -72,3 +72,13 @@ def test_run_checks_counts_every_check(spark, df):
 def test_contract_accepts_type_synonyms(spark, df):
     declared = "k INTEGER, tag STRING, amount DOUBLE, t0 TIMESTAMP_NTZ, t1 timestamp_ntz"
     assert quality.check_contract(spark, df, declared).count() == 0
+
+
+def test_reconcile_flags_missing_extra_and_differing_keys(spark):
+    schema = "d string, p string, n bigint, fare double"
+    stored = spark.createDataFrame(
+        [("a", None, 2, 0.1 + 0.2), ("b", "x", 1, 5.0), ("c", "x", 1, 1.0)], schema)
+    recomputed = spark.createDataFrame(
+        [("a", None, 2, 0.3), ("b", "x", 2, 5.0), ("e", None, 1, None)], schema)
+    got = {(r.d, r.p): r.status for r in quality.reconcile(stored, recomputed, ["d", "p"], ["n", "fare"]).collect()}
+    assert got == {("a", None): "match", ("b", "x"): "differs", ("c", "x"): "extra", ("e", None): "missing"}

@@ -204,3 +204,33 @@ def run_checks(df: DataFrame, checks: list) -> DataFrame:
         raise ValueError("run_checks needs at least one check")
     out = reduce(DataFrame.unionByName, parts)
     return out.select("check", F.col("failures").cast("bigint"), (F.col("failures") == 0).alias("passed"))
+
+
+def reconcile(stored: DataFrame, recomputed: DataFrame, keys: list[str], measures: list[str],
+              tolerance: float = 1e-9) -> DataFrame:
+    """Compare two keyed tables measure by measure.
+
+    One row per key of either side (NULL key parts equal), with ``stored_<m>`` and
+    ``recomputed_<m>`` for each measure and ``status``: 'match', 'missing' (only
+    recomputed), 'extra' (only stored) or 'differs'.  Floating-point measures match within
+    a relative ``tolerance``, since sums in another order can differ in the last bits.
+    """
+    left = stored.select(*keys, *[F.col(m).alias(f"stored_{m}") for m in measures]).withColumn("_s", F.lit(True))
+    right = recomputed.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                              *[F.col(m).alias(f"recomputed_{m}") for m in measures]).withColumn("_r", F.lit(True))
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"_r_{k}"]) for k in keys])
+    joined = left.join(right, cond, "full_outer")
+    out_keys = [F.when(F.col("_s").isNotNull(), F.col(k)).otherwise(F.col(f"_r_{k}")).alias(k) for k in keys]
+    same = F.lit(True)
+    for m in measures:
+        a, b = F.col(f"stored_{m}"), F.col(f"recomputed_{m}")
+        close = F.abs(a - b) <= F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
+        same = same & (a.eqNullSafe(b) | F.coalesce(close, F.lit(False)))
+    status = (
+        F.when(F.col("_s").isNull(), "missing")
+        .when(F.col("_r").isNull(), "extra")
+        .when(same, "match")
+        .otherwise("differs")
+    )
+    return joined.select(*out_keys, *[c for m in measures for c in (f"stored_{m}", f"recomputed_{m}")],
+                         status.alias("status"))

@@ -117,6 +117,13 @@ FROM ({PAYMENT_NAMED_TRIPS_SQL}) AS n WHERE pickup_datetime IS NOT NULL
 GROUP BY ROLLUP (taxi_type)
 """
 
+RECONCILED_REPORT_SQL = f"""
+SELECT trip_date, taxi_type, payment_type, trip_count AS stored_trip_count,
+       trip_count AS recomputed_trip_count, total_fare AS stored_total_fare,
+       total_fare AS recomputed_total_fare, 'match' AS status
+FROM ({DAILY_REPORT_SQL}) AS r
+"""
+
 PARSED_FHV_PICKUPS_SQL = f"""
 SELECT dispatching_base_num, {_PARSE.format(c='pickup_datetime')} AS pickup_datetime, dropOff_datetime,
        PUlocationID, DOlocationID, SR_Flag, Affiliated_base_number, filename
@@ -307,3 +314,18 @@ def ingested_trip_windows(spark: SparkSession, root: str) -> DataFrame:
                            "pickup_datetime", "pickup_month")
     return spark.read.parquet(path).select(*schemas.names(schemas.CANONICAL))
 
+
+
+def daily_report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Run the pipeline for 2019-2020, then compare the stored report with the report
+    recomputed from the stored staging table, per date, taxi type and payment name.
+
+    Partition rewrites are not atomic across partitions, so a stopped run can leave the
+    report out of step with its staging table; every key not marked 'match' points at one.
+    """
+    store = _store(spark, "reconcile")
+    stored = build_daily_report(spark, _feeds(spark, root), _raw(spark, root, "payment_lookup"), *REPORT_WINDOW, store)
+    staging = spark.read.parquet(store.staging).select(*STAGED_COLUMNS)
+    recomputed = daily_trip_report(staging, *REPORT_WINDOW)
+    return quality.reconcile(stored, recomputed, ["trip_date", "taxi_type", "payment_type"],
+                             ["trip_count", "total_fare"])
