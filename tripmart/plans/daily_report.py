@@ -28,6 +28,7 @@ from tripmart.operators.staging import conform_trips
 from tripmart.session import configure, run_dir
 from tripmart.sources.files import months_between, select_monthly_files
 from tripmart.plans.inputs import raw_table
+from tripmart.plans.trip_columns import PARSE_TIME_TEXT_SQL
 
 SERVICES = ["yellow", "green", "fhv"]
 REPORT_WINDOW = (dt.datetime(2019, 1, 1), dt.datetime(2021, 1, 1))
@@ -40,11 +41,6 @@ STAGED_COLUMNS = schemas.names(schemas.DEDUPED_TRIPS)
 # ---------------------------------------------------------------------------------------
 # Expected-result SQL (DuckDB, raw tables as views under their own names).
 
-_PARSE = (
-    "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
-    "THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
-)
-
 PAYMENT_NAMED_TRIPS_SQL = f"""
 WITH t AS (
   SELECT tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
@@ -54,7 +50,7 @@ WITH t AS (
   SELECT lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID, fare_amount,
          'green', payment_type FROM green_tripdata
   UNION ALL
-  SELECT {_PARSE.format(c='pickup_datetime')}, {_PARSE.format(c='dropOff_datetime')},
+  SELECT {PARSE_TIME_TEXT_SQL.format(c='pickup_datetime')}, {PARSE_TIME_TEXT_SQL.format(c='dropOff_datetime')},
          PUlocationID, DOlocationID, CAST(NULL AS DOUBLE), 'fhv', CAST(NULL AS BIGINT) FROM fhv_tripdata
 )
 SELECT t.pickup_datetime, t.dropoff_datetime, t.pickup_location_id, t.dropoff_location_id,
@@ -125,9 +121,9 @@ FROM ({DAILY_REPORT_SQL}) AS r
 """
 
 PARSED_FHV_PICKUPS_SQL = f"""
-SELECT dispatching_base_num, {_PARSE.format(c='pickup_datetime')} AS pickup_datetime, dropOff_datetime,
+SELECT dispatching_base_num, {PARSE_TIME_TEXT_SQL.format(c='pickup_datetime')} AS pickup_datetime, dropOff_datetime,
        PUlocationID, DOlocationID, SR_Flag, Affiliated_base_number, filename
-FROM fhv_tripdata WHERE {_PARSE.format(c='pickup_datetime')} IS NOT NULL
+FROM fhv_tripdata WHERE {PARSE_TIME_TEXT_SQL.format(c='pickup_datetime')} IS NOT NULL
 """
 
 # ---------------------------------------------------------------------------------------

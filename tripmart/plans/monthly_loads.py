@@ -33,6 +33,7 @@ from tripmart.operators.incremental import (
     upsert_rows,
 )
 from tripmart.plans.star_schema import UNIONED_TRIPS_SQL, staged_trips, trip_facts_of
+from tripmart.plans.trip_columns import key_text_expected_sql
 from tripmart.session import configure, run_dir
 from tripmart.sinks.tables import (
     append_rows,
@@ -56,21 +57,13 @@ YELLOW_MERGE_KEY = YELLOW_ROW_ID_FIELDS
 # Expected-result SQL (DuckDB, raw tables as views under their own names).
 
 
-def _txt(c: str, kind: str) -> str:
-    if kind == "ts":
-        return f"coalesce(strftime({c}, '%Y-%m-%d %H:%M:%S'), '')"
-    if kind == "amount":
-        return f"coalesce(CAST(CAST(ROUND({c}, 2) AS DECIMAL(20,2)) AS VARCHAR), '')"
-    return f"coalesce(CAST({c} AS VARCHAR), '')"
-
-
 _YELLOW_ID = "md5(concat(" + ", ".join([
-    _txt("VendorID", "int"), _txt("tpep_pickup_datetime", "ts"), _txt("tpep_dropoff_datetime", "ts"),
-    _txt("PULocationID", "int"), _txt("DOLocationID", "int"), _txt("fare_amount", "amount"),
-    _txt("trip_distance", "amount")]) + "))"
+    key_text_expected_sql("VendorID", "int"), key_text_expected_sql("tpep_pickup_datetime", "ts"), key_text_expected_sql("tpep_dropoff_datetime", "ts"),
+    key_text_expected_sql("PULocationID", "int"), key_text_expected_sql("DOLocationID", "int"), key_text_expected_sql("fare_amount", "amount"),
+    key_text_expected_sql("trip_distance", "amount")]) + "))"
 _GREEN_ID = "unhex(md5(concat(" + ", ".join([
-    _txt("VendorID", "int"), _txt("lpep_pickup_datetime", "ts"), _txt("lpep_dropoff_datetime", "ts"),
-    _txt("PULocationID", "int"), _txt("DOLocationID", "int")]) + ")))"
+    key_text_expected_sql("VendorID", "int"), key_text_expected_sql("lpep_pickup_datetime", "ts"), key_text_expected_sql("lpep_dropoff_datetime", "ts"),
+    key_text_expected_sql("PULocationID", "int"), key_text_expected_sql("DOLocationID", "int")]) + ")))"
 
 _YELLOW_COLS_SQL = ", ".join(YELLOW_COLUMNS)
 _GREEN_COLS_SQL = ", ".join(GREEN_COLUMNS)

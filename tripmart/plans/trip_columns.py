@@ -32,15 +32,17 @@ SELECT tpep_pickup_datetime AS pickup_datetime, CAST(tpep_pickup_datetime AS DAT
 FROM yellow_tripdata
 """
 
-_PARSE = (
+# Expected-result SQL fragments shared by the plan modules: parsing of time text, and the
+# text of a value inside hashed row ids.
+PARSE_TIME_TEXT_SQL = (
     "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
     "THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
 )
 
 PARSED_FHV_TIMES_SQL = f"""
 SELECT filename, pickup_datetime AS pickup_text, dropOff_datetime AS dropoff_text,
-       {_PARSE.format(c='pickup_datetime')} AS pickup_datetime,
-       {_PARSE.format(c='dropOff_datetime')} AS dropoff_datetime
+       {PARSE_TIME_TEXT_SQL.format(c='pickup_datetime')} AS pickup_datetime,
+       {PARSE_TIME_TEXT_SQL.format(c='dropOff_datetime')} AS dropoff_datetime
 FROM fhv_tripdata
 """
 
@@ -63,7 +65,7 @@ FROM yellow_tripdata
 """
 
 
-def _txt(c: str, kind: str) -> str:
+def key_text_expected_sql(c: str, kind: str) -> str:
     if kind == "ts":
         return f"coalesce(strftime({c}, '%Y-%m-%d %H:%M:%S'), '')"
     if kind == "amount":
@@ -74,9 +76,9 @@ def _txt(c: str, kind: str) -> str:
 YELLOW_ROW_IDS_SQL = (
     "SELECT filename, md5(concat("
     + ", ".join([
-        _txt("VendorID", "int"), _txt("tpep_pickup_datetime", "ts"), _txt("tpep_dropoff_datetime", "ts"),
-        _txt("PULocationID", "int"), _txt("DOLocationID", "int"), _txt("fare_amount", "amount"),
-        _txt("trip_distance", "amount"),
+        key_text_expected_sql("VendorID", "int"), key_text_expected_sql("tpep_pickup_datetime", "ts"), key_text_expected_sql("tpep_dropoff_datetime", "ts"),
+        key_text_expected_sql("PULocationID", "int"), key_text_expected_sql("DOLocationID", "int"), key_text_expected_sql("fare_amount", "amount"),
+        key_text_expected_sql("trip_distance", "amount"),
     ])
     + ")) AS unique_row_id FROM yellow_tripdata"
 )
@@ -84,8 +86,8 @@ YELLOW_ROW_IDS_SQL = (
 GREEN_BINARY_IDS_SQL = (
     "SELECT filename, unhex(md5(concat("
     + ", ".join([
-        _txt("VendorID", "int"), _txt("lpep_pickup_datetime", "ts"), _txt("lpep_dropoff_datetime", "ts"),
-        _txt("PULocationID", "int"), _txt("DOLocationID", "int"),
+        key_text_expected_sql("VendorID", "int"), key_text_expected_sql("lpep_pickup_datetime", "ts"), key_text_expected_sql("lpep_dropoff_datetime", "ts"),
+        key_text_expected_sql("PULocationID", "int"), key_text_expected_sql("DOLocationID", "int"),
     ])
     + "))) AS unique_row_id FROM green_tripdata"
 )
