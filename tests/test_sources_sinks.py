@@ -122,3 +122,20 @@ def test_stream_resumes_and_matches_month_by_month_load(spark, scratch):
     assert sorted(r.filename for r in got.collect()) == ["yellow_tripdata_2019-06.csv"] * 2
     assert got.select("unique_row_id").distinct().count() == 2
     assert got.where(F.col("unique_row_id").isNull()).count() == 0
+
+
+def test_reload_staging_replaces_every_partition(spark, scratch):
+    from tripmart.sinks.tables import reload_staging
+
+    suffix = os.path.basename(scratch).replace("-", "_")
+    target, staging = f"target_{suffix}", f"staging_{suffix}"
+    spark.sql(f"CREATE TABLE {target} (v int, m string) USING parquet PARTITIONED BY (m) LOCATION '{scratch}/t'")
+    spark.sql(f"CREATE TABLE {staging} LIKE {target} USING parquet LOCATION '{scratch}/s'")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        reload_staging(spark, spark.createDataFrame([(1, "2019-06")], "v int, m string"), staging, target)
+        got = reload_staging(spark, spark.createDataFrame([(2, "2019-07")], "v int, m string"), staging, target)
+        assert [(r.v, r.m) for r in got.collect()] == [(2, "2019-07")]
+        assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "dynamic"
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
