@@ -97,7 +97,7 @@ _SPAN = np.dtype([("whole", "<u8"), ("start", "<u2"), ("stop", "<u2")])
 def covered_spans(docs: DataFrame, length: int, short: int) -> tuple[DataFrame, DataFrame]:
     """``docs`` by block, and for each block which strings of its runs repeat an earlier document."""
     width = shuffle_width(docs.sparkSession)
-    blocks, buckets = 8 * width, 2 * width
+    blocks, buckets = 4 * width, width
     docs = docs.select("doc_id", "text", F.expr(f"cast(pmod(xxhash64(doc_id), {blocks}) as int)").alias("block"))
 
     def filed(hashes: np.ndarray) -> np.ndarray:
