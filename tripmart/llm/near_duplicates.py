@@ -147,8 +147,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     of their union.  Texts with equal sets count as one.  Texts that agree in a band of their signatures
     are candidates, whatever the number of them:
 
-    - In the first ``hubs`` rounds each group of candidates is compared with one member, a different one
-      each time, which joins up large groups of copies without comparing all with all.
+    - In the first ``hubs`` rounds each group of candidates is compared with one member: first the one that
+      shares the most bands with others, which in a group of copies is the original or close to it, then a
+      random one.  This joins up large groups of copies without comparing all with all.
     - After that, only candidates that aren't yet connected are compared with each other.
 
     Candidates are pruned on signatures (:func:`possible`), and the rest is confirmed on full sets, so no
@@ -160,15 +161,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     classes = stored(sketches.where("n_shingles > 0").groupBy(*name).agg(F.min("node").alias("lead")), "shingle_sets")
     leads = sketches.join(classes.select(F.col("lead").alias("node")), "node", "left_semi")
     filed = leads.select("node", F.explode("keys").alias("bucket"))
-    shared = stored(filed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "shared_bands")
+    shared = stored(filed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared_bands")
     filed = stored(filed.join(shared, "bucket"), "candidates")
+    central = stored(filed.groupBy("node").agg(F.sum("n").alias("weight")), "candidate_weights")
+    filed = stored(filed.drop("n").join(central, "node"), "weighted_candidates")
     signed = stored(leads.join(filed.select("node").distinct(), "node", "left_semi").select("node", "doc_id", *name, "signature"), "signatures")
     links, groups, tried = None, None, None
     for turn in range(hubs + 1):
         known = filed.withColumn("group", F.col("node")) if groups is None else (
             filed.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
         )
-        hub = F.min_by(F.struct("node", "group"), F.xxhash64(F.lit(turn), "node")).alias("hub")
+        by = F.struct(F.col("weight") if turn == 0 else F.lit(0), F.xxhash64(F.lit(turn), "node"))
+        hub = F.max_by(F.struct("node", "group"), by).alias("hub")
         open_ = known.groupBy("bucket").agg(hub, F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
         open_ = stored(open_.select("bucket", F.col("hub.node").alias("other"), F.col("hub.group").alias("other_group")), "open_groups")
         if turn == hubs:
