@@ -12,12 +12,7 @@ from tripmart.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tripmart-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
-    return session
+    return local_session(cores=4, shuffle_partitions=4)
 
 
 @pytest.fixture()

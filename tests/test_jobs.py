@@ -3,9 +3,11 @@
 import pytest
 
 import oracle
-from tripmart.plans import checks, daily_report, layouts, monthly_loads, star_schema, trip_columns, trip_filters
+from tripmart.plans import checks, daily_report, layouts, monthly_loads, star_schema, trip_columns, trip_filters, trip_reports
 
 JOBS = [
+    (trip_reports.revenue_year_on_year, trip_reports.REVENUE_YEAR_ON_YEAR_SQL),
+    (trip_reports.route_travel_times, trip_reports.ROUTE_TRAVEL_TIMES_SQL),
     (star_schema.vendor_names, star_schema.VENDOR_NAMES_SQL),
     (star_schema.staged_green_trips, star_schema.STAGED_GREEN_SQL),
     (star_schema.staged_yellow_trips, star_schema.STAGED_YELLOW_SQL),

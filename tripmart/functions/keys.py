@@ -54,8 +54,14 @@ YELLOW_ROW_ID_FIELDS = [
 GREEN_BINARY_ID_FIELDS = [
     "VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID", "DOLocationID",
 ]
+# The same two forms for the other service.
+GREEN_ROW_ID_FIELDS = [*GREEN_BINARY_ID_FIELDS, "fare_amount", "trip_distance"]
+YELLOW_BINARY_ID_FIELDS = [
+    "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
+]
 
 __all__ = [
     "as_key_text", "surrogate_key", "trip_id", "row_id_text", "row_id_binary",
-    "TRIP_KEY_FIELDS", "YELLOW_ROW_ID_FIELDS", "GREEN_BINARY_ID_FIELDS",
+    "TRIP_KEY_FIELDS", "YELLOW_ROW_ID_FIELDS", "GREEN_ROW_ID_FIELDS",
+    "YELLOW_BINARY_ID_FIELDS", "GREEN_BINARY_ID_FIELDS",
 ]

@@ -11,7 +11,7 @@ from __future__ import annotations
 _INTEGRAL = {"tinyint", "smallint", "int", "integer", "bigint", "long", "byte", "short"}
 
 # Text accepted as a time: exactly 'YYYY-MM-DD HH:MM:SS'.
-TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def quote(name: str) -> str:

@@ -49,8 +49,3 @@ def key_texts_sql(df, cols: list[str]) -> list[str]:
     """SQL key text of each named column of ``df``, typed by the frame's schema."""
     types = {f.name: f.dataType for f in df.schema.fields}
     return [key_text_sql(quote(c), key_kind(types[c])) for c in cols]
-
-
-def key_texts(df, cols: list[str]) -> list[Column]:
-    """Key text of each named column of ``df``, typed by the frame's schema."""
-    return [F.expr(t) for t in key_texts_sql(df, cols)]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.sql import quote
-from tripmart.sinks.tables import append_rows, overwrite_partitions
+from tripmart.sinks.tables import append_rows, overwrite_partitions, table_exists
 
 
 def _null_safe_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -31,7 +31,7 @@ def merge_insert_new(target: DataFrame, batch: DataFrame, key: list[str]) -> Dat
     Batch rows repeated among themselves are all kept: the batch is compared only with the
     target.  Appending the result is an insert-only merge; a second run finds every key.
     """
-    keys = target.select(*key).distinct()
+    keys = target.select(*key)
     return batch.join(keys, _null_safe_match(batch, keys, key), "left_anti")
 
 
@@ -121,14 +121,6 @@ def replace_time_interval(target: DataFrame, batch: DataFrame, key: str, start,
 # Stored forms over Parquet folders.
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a stored table."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _partition_values(batch: DataFrame, col: str) -> list:
     # Bounded by the number of partitions (dates) a batch spans, not by its rows.
     return [r[0] for r in batch.select(col).distinct().collect()]

@@ -16,23 +16,6 @@ from tripmart.functions.dates import trip_duration_minutes
 from tripmart.functions.keys import trip_id
 from tripmart.schemas import names, FACT_TRIPS, INT_TRIPS
 
-# Largest lookup, in rows, that ``small_side`` marks for broadcast.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def small_side(lookup: DataFrame, limit: int | None = None) -> DataFrame:
-    """The lookup side of a join.
-
-    By default the broadcast decision is left to Spark's size check (see above).  With
-    ``limit``, the lookup's rows are counted (one small job over the lookup alone) and it
-    is marked for broadcast only when there are at most ``limit`` of them, for plans whose
-    lookup comes from a computation whose size Spark cannot estimate.
-    """
-    if limit is None:
-        return lookup
-    n = lookup.limit(limit + 1).count()
-    return F.broadcast(lookup) if n <= limit else lookup
-
 
 def enrich_payment(trips: DataFrame, lookup: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add the trip key and payment description to staged trips.
@@ -41,11 +24,9 @@ def enrich_payment(trips: DataFrame, lookup: DataFrame, keep: tuple[str, ...] =
     is then taken from the lookup (0 when unmatched) and an unmatched description is
     'Unknown'.  The result has the 22 keyed-trip columns.
     """
-    pay = small_side(
-        lookup.select(
-            F.col("payment_type").cast("int").alias("_pay_code"),
-            F.col("description").alias("_pay_description"),
-        )
+    pay = lookup.select(
+        F.col("payment_type").cast("int").alias("_pay_code"),
+        F.col("description").alias("_pay_description"),
     )
     keyed = trips.withColumn("trip_id", trip_id(trips))
     joined = keyed.join(pay, F.coalesce(keyed["payment_type"], F.lit(0)) == pay["_pay_code"], "left")
@@ -57,7 +38,7 @@ def enrich_payment(trips: DataFrame, lookup: DataFrame, keep: tuple[str, ...] =
 def fact_trips(int_trips: DataFrame, locations: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 27-column trip fact: keyed trips with pickup and dropoff borough and zone (NULL
     when the id has no zone) and the trip duration in minutes."""
-    loc = small_side(locations.select("location_id", "borough", "zone"))
+    loc = locations.select("location_id", "borough", "zone")
     pu = loc.select(
         F.col("location_id").alias("_pu_id"),
         F.col("borough").alias("pickup_borough"),
@@ -79,11 +60,6 @@ def fact_trips(int_trips: DataFrame, locations: DataFrame, keep: tuple[str, ...]
 def lookup_payment_name(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``payment_type_name`` by a plain left lookup on the payment code; NULL and
     unlisted codes get NULL."""
-    pay = small_side(
-        lookup.select(
-            F.col("payment_type_id").alias("_pay_id"),
-            F.col("payment_type_name"),
-        )
-    )
+    pay = lookup.select(F.col("payment_type_id").alias("_pay_id"), "payment_type_name")
     joined = trips.join(pay, trips["payment_type"] == pay["_pay_id"], "left")
     return joined.drop("_pay_id")

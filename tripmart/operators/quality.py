@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.operators.filters import _as_datetime
-from tripmart.operators.joins import small_side
 from tripmart.schemas import columns
 
 
@@ -47,7 +46,7 @@ def check_relationships(child: DataFrame, col: str, parent: DataFrame, field_nam
 
     The parent keys are made distinct first, and broadcast when their count is small.
     """
-    keys = small_side(parent.select(F.col(field_name).alias("_parent_key")).distinct())
+    keys = parent.select(F.col(field_name).alias("_parent_key")).distinct()
     present = child.where(F.col(col).isNotNull())
     return present.join(keys, present[col] == keys["_parent_key"], "left_anti")
 
@@ -181,10 +180,7 @@ def run_checks(df: DataFrame, checks: list) -> DataFrame:
     for i, chk in enumerate(checks):
         if isinstance(chk, RelationshipCheck):
             flag = f"_has_parent_{i}"
-            keys = small_side(
-                chk.parent.select(F.col(chk.parent_col).alias(f"_pk_{i}")).distinct()
-                .withColumn(flag, F.lit(True))
-            )
+            keys = chk.parent.select(F.col(chk.parent_col).alias(f"_pk_{i}")).distinct().withColumn(flag, F.lit(True))
             frame = frame.join(keys, frame[chk.col] == keys[f"_pk_{i}"], "left")
             counts.append((chk.name, F.col(chk.col).isNotNull() & F.col(flag).isNull()))
         elif isinstance(chk, RowCheck):

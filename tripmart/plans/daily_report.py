@@ -159,11 +159,11 @@ def build_daily_report(spark: SparkSession, feeds: dict[str, DataFrame], payment
                        start, end, store: DailyReportStore, extracted_at=None) -> DataFrame:
     """Run the daily-report pipeline for the window ``[start, end)`` and return the report.
 
-    ``feeds`` maps each service to its raw rows; the monthly files of the window's months
-    are selected by their ``filename`` (a missing file is skipped, and the run fails only
-    when no file of any service is found).  The stages:
+    ``feeds`` maps each service to its raw rows, whatever monthly file they came in: a trip counts by
+    its pickup time, so one that arrived in a later month's file is found too.  A run without any
+    trip in the window fails.  The stages:
 
-    1. conform every service and land the rows with a pickup time in the ingestion table,
+    1. conform every service and land the window's rows in the ingestion table,
        replacing stored rows at the same pickup time (partitions: pickup month);
     2. stage the window's rows from the ingestion table with payment names, keep one row
        per logical trip across services, and replace the window in the staging table;
@@ -174,14 +174,9 @@ def build_daily_report(spark: SparkSession, feeds: dict[str, DataFrame], payment
     """
     configure(spark)
     months = months_between(start, end)
-    selected = {}
-    for service, raw in feeds.items():
-        files = select_monthly_files(raw, service, months)
-        selected[service] = files
-    batch = conformed_services(selected, extracted_at)
-    batch = batch.where(F.col("pickup_datetime").isNotNull())
+    batch = filter_time_window(conformed_services(feeds, extracted_at), "pickup_datetime", start, end)
     if batch.isEmpty():
-        raise FileNotFoundError(f"no monthly file of {sorted(feeds)} for {months[0]}..{months[-1]}")
+        raise ValueError(f"no trip of {sorted(feeds)} from {start} to {end}")
     landed = batch.withColumn("pickup_month", month_start(F.col("pickup_datetime")))
     delete_insert_rows(spark, store.ingestion, landed, "pickup_datetime", "pickup_month")
 

@@ -5,17 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.session import configure
-from tripmart.sources.tables import spread, table_path
-
-# Fixed-size lookups: broadcast to the trip rows, never spread.
-LOOKUPS = {"taxi_zones", "payment_type_lookup", "payment_lookup"}
+from tripmart.sources.tables import read_table
 
 
 def raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Raw table ``name`` of folder ``root``, with the session configured.
-
-    Trip feeds are spread across the cluster's cores when stored in fewer splits than that.
-    """
-    configure(spark)
-    df = spark.read.parquet(table_path(root, name))
-    return df if name in LOOKUPS else spread(df)
+    """Raw table ``name`` of folder ``root``, with the session configured."""
+    return read_table(configure(spark), root, name)

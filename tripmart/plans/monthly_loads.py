@@ -18,6 +18,8 @@ from tripmart import schemas
 from tripmart.functions.dates import month_start
 from tripmart.functions.keys import (
     GREEN_BINARY_ID_FIELDS,
+    GREEN_ROW_ID_FIELDS,
+    YELLOW_BINARY_ID_FIELDS,
     YELLOW_ROW_ID_FIELDS,
     row_id_binary,
     row_id_text,
@@ -29,7 +31,6 @@ from tripmart.operators.incremental import (
     delete_insert_rows,
     insert_new_rows,
     merge_insert_new,
-    table_exists,
     upsert_rows,
 )
 from tripmart.plans.star_schema import UNIONED_TRIPS_SQL, staged_trips, trip_facts_of
@@ -41,6 +42,7 @@ from tripmart.sinks.tables import (
     materialize_table,
     overwrite_partitions,
     reload_staging,
+    table_exists,
     write_period_parquet,
 )
 from tripmart.sources.files import file_month, month_range, select_monthly_files
@@ -177,19 +179,26 @@ SELECT * FROM s WHERE pickup_datetime > (
 # Building blocks.
 
 
-def keyed_yellow(rows: DataFrame) -> DataFrame:
-    """Yellow rows with the hex row id first and the file name last."""
-    return rows.select(row_id_text(rows, YELLOW_ROW_ID_FIELDS).alias("unique_row_id"), *YELLOW_COLUMNS, "filename")
+def keyed_yellow(rows: DataFrame, binary_id: bool = False) -> DataFrame:
+    """Yellow rows with the row id first, hex by default or 16 bytes, and the file name last."""
+    row_id = row_id_binary(rows, YELLOW_BINARY_ID_FIELDS) if binary_id else row_id_text(rows, YELLOW_ROW_ID_FIELDS)
+    return rows.select(row_id.alias("unique_row_id"), *YELLOW_COLUMNS, "filename")
+
+
+def keyed_green(rows: DataFrame, binary_id: bool = True) -> DataFrame:
+    """Green rows with the row id first, 16 bytes by default or hex, and the file name last."""
+    row_id = row_id_binary(rows, GREEN_BINARY_ID_FIELDS) if binary_id else row_id_text(rows, GREEN_ROW_ID_FIELDS)
+    return rows.select(row_id.alias("unique_row_id"), *GREEN_COLUMNS, "filename")
 
 
-def keyed_green(rows: DataFrame) -> DataFrame:
-    """Green rows with the 16-byte row id first and the file name last."""
-    return rows.select(row_id_binary(rows, GREEN_BINARY_ID_FIELDS).alias("unique_row_id"), *GREEN_COLUMNS, "filename")
+def keyed_trips(rows: DataFrame, service: str, binary_id: bool | None = None) -> DataFrame:
+    """Rows of ``service`` with their pickup month and row id, by default in the service's usual form."""
+    keyed, prefix = (keyed_yellow, "t") if service == "yellow" else (keyed_green, "l")
+    return _with_month(keyed(rows) if binary_id is None else keyed(rows, binary_id), f"{prefix}pep_pickup_datetime")
 
 
-def _target_schema(keyed: DataFrame):
-    comments = schemas.YELLOW_TARGET_COMMENTS
-    return schemas.with_comments(keyed.schema, comments)
+def _target_schema(keyed: DataFrame, service: str):
+    return schemas.with_comments(keyed.schema, schemas.YELLOW_TARGET_COMMENTS if service == "yellow" else schemas.GREEN_TARGET_COMMENTS)
 
 
 def _with_month(df: DataFrame, ts_col: str) -> DataFrame:
@@ -204,18 +213,23 @@ def load_month(spark: SparkSession, table: str, path: str, file_rows: DataFrame,
     yet; rows repeated inside the file are all inserted, and a re-run inserts nothing.
     """
     configure(spark)
-    keyed = keyed_yellow(file_rows) if kind == "yellow" else keyed_green(file_rows)
-    ts_col = "tpep_pickup_datetime" if kind == "yellow" else "lpep_pickup_datetime"
-    keyed = _with_month(keyed, ts_col)
-    create_table_if_absent(spark, table, _target_schema(keyed), path, ["pickup_month"])
+    keyed = keyed_trips(file_rows, kind)
+    create_table_if_absent(spark, table, _target_schema(keyed, kind), path, ["pickup_month"])
+    _insert_new(spark, table, keyed)
+
+
+def _insert_new(spark: SparkSession, table: str, keyed: DataFrame) -> None:
+    """Insert the rows whose id isn't stored, comparing only with the pickup months they fall in."""
     months = [r[0] for r in keyed.select("pickup_month").distinct().collect()]
-    stored = spark.table(table).where(F.col("pickup_month").isin([m for m in months if m is not None]))
+    month = F.col("pickup_month")
+    touched = month.isin([m for m in months if m is not None])
+    stored = spark.table(table).where(touched | month.isNull() if None in months else touched)
     new_rows = merge_insert_new(stored, keyed, ["unique_row_id", "pickup_month"])
     new_rows.select(*spark.table(table).columns).write.insertInto(table)
 
 
 def backfill(spark: SparkSession, table: str, path: str, feed: DataFrame, service: str,
-             first: str, last: str) -> None:
+             first: str, last: str, binary_id: bool | None = None) -> None:
     """Load the months ``first``..``last`` of a feed in one job, with the result of loading
     them one by one in month order.
 
@@ -225,23 +239,23 @@ def backfill(spark: SparkSession, table: str, path: str, feed: DataFrame, servic
     """
     configure(spark)
     rows = select_monthly_files(feed, service, month_range(first, last))
-    keyed = _with_month(keyed_yellow(rows), "tpep_pickup_datetime").withColumn("_file_month", file_month())
+    keyed = keyed_trips(rows, service, binary_id).withColumn("_file_month", file_month())
     first_file = keyed.groupBy("unique_row_id").agg(F.min("_file_month").alias("_file_month"))
     earliest = keyed.join(first_file, ["unique_row_id", "_file_month"], "left_semi").drop("_file_month")
-    create_table_if_absent(spark, table, _target_schema(earliest), path, ["pickup_month"])
-    stored = spark.table(table)
-    new_rows = merge_insert_new(stored, earliest, ["unique_row_id", "pickup_month"])
-    new_rows.select(*stored.columns).write.insertInto(table)
+    create_table_if_absent(spark, table, _target_schema(earliest, service), path, ["pickup_month"])
+    _insert_new(spark, table, earliest)
 
 
 def build_fact_incremental(spark: SparkSession, path: str, green: DataFrame, yellow: DataFrame,
                            zones: DataFrame, payments: DataFrame, months: list[str],
-                           full_refresh: bool = False) -> DataFrame:
+                           full_refresh: bool = False, lookback_months: int | None = None) -> DataFrame:
     """Maintain the trip fact month by month.
 
     The first run (or a full refresh) builds the table from all given months with one row
     per trip id.  Each later month keeps the fact rows strictly later than the stored
-    maximum pickup time (one mark for both services) and upserts them on trip id; stored
+    maximum pickup time (one mark for both services) and upserts them on trip id.  With
+    ``lookback_months`` it keeps those from that many months before the file's month on instead, so
+    trips that arrive late are loaded whatever the latest stored pickup is.  Stored
     partitions (pickup month) outside the batch's months are not rewritten.
     """
     configure(spark)
@@ -255,8 +269,12 @@ def build_fact_incremental(spark: SparkSession, path: str, green: DataFrame, yel
     for month in months:
         batch = trip_facts_of(select_monthly_files(green, "green", [month]),
                               select_monthly_files(yellow, "yellow", [month]), zones, payments)
-        stored = spark.read.option("mergeSchema", "true").parquet(path)
-        fresh = after_high_water_mark(batch, stored, "pickup_datetime")
+        if lookback_months is None:
+            stored = spark.read.option("mergeSchema", "true").parquet(path)
+            fresh = after_high_water_mark(batch, stored, "pickup_datetime")
+        else:
+            first_day = F.add_months(F.lit(f"{month}-01").cast("date"), -lookback_months)
+            fresh = batch.where(F.col("pickup_datetime") >= first_day.cast("timestamp_ntz"))
         fresh = _with_month(fresh, "pickup_datetime")
         if fresh.isEmpty():
             continue
@@ -308,6 +326,20 @@ def backfilled_yellow(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(table).select(*YELLOW_TARGET_COLUMNS)
 
 
+def backfilled_services(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill yellow and green 2019-01..2020-12 into a table each, both with 16-byte ids, and return the
+    rows of both in common columns."""
+    base, parts = run_dir(spark, "backfill_services"), []
+    for service, columns, prefix in (("yellow", YELLOW_COLUMNS, "tpep"), ("green", GREEN_COLUMNS, "lpep")):
+        name = f"{service}_tripdata"
+        table = _table_name(name)
+        backfill(spark, table, f"{base}/{name}", _raw(spark, root, name), service, "2019-01", "2020-12", binary_id=True)
+        times = {f"{prefix}_pickup_datetime": "pickup_datetime", f"{prefix}_dropoff_datetime": "dropoff_datetime"}
+        parts.append(spark.table(table).select(F.lit(service).alias("service_type"), "unique_row_id", "filename", *columns).withColumnsRenamed(times))
+    columns = ["service_type", "unique_row_id", "filename", *(c.replace("lpep_", "") for c in GREEN_COLUMNS)]
+    return parts[1].unionByName(parts[0], allowMissingColumns=True).select(*columns)
+
+
 def staging_reloaded_with_july(spark: SparkSession, root: str) -> DataFrame:
     """Reload a staging table shaped like the yellow target with June, then with July 2019."""
     feed = _raw(spark, root, "yellow_tripdata")
@@ -412,6 +444,16 @@ def incremental_fact(spark: SparkSession, root: str) -> DataFrame:
     ).select(*schemas.names(schemas.FACT_TRIPS))
 
 
+def fact_with_late_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain the trip fact month by month over 2019-01..2020-12, each run looking back three months."""
+    path = f"{run_dir(spark, 'fact_lookback')}/fact_trips"
+    return build_fact_incremental(
+        spark, path, _raw(spark, root, "green_tripdata"), _raw(spark, root, "yellow_tripdata"),
+        _raw(spark, root, "taxi_zones"), _raw(spark, root, "payment_type_lookup"),
+        month_range("2019-01", "2020-12"), lookback_months=3,
+    ).select(*schemas.names(schemas.FACT_TRIPS))
+
+
 def fact_rows_behind_mark(spark: SparkSession, root: str) -> DataFrame:
     """Per file month (2019-01..2020-12) and service: the fact rows a month-by-month build
     with a strict high-water mark loads and the rows it skips as not later than the mark,

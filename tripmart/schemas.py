@@ -131,6 +131,16 @@ YELLOW_TARGET_COMMENTS = {
     "congestion_surcharge": "Congestion surcharge",
 }
 
+# Descriptions stored with the keyed green load target.
+GREEN_TARGET_COMMENTS = {
+    **{name: text for name, text in YELLOW_TARGET_COMMENTS.items() if not name.startswith("tpep_")},
+    "unique_row_id": "MD5 row id over vendor, times and locations",
+    "lpep_pickup_datetime": "Meter start, wall clock",
+    "lpep_dropoff_datetime": "Meter stop, wall clock",
+    "ehail_fee": "Fee for trips hailed by app",
+    "trip_type": "1 for a street hail, 2 for a dispatch",
+}
+
 
 def struct(ddl: str) -> StructType:
     """Parse a DDL column list into a StructType."""

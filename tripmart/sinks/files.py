@@ -50,10 +50,10 @@ def land_raw_files(spark: SparkSession, paths: list[str], lake: str) -> DataFram
 
     Lines are read in parallel and regrouped per source file in their original order
     (file block, then position within the block), so each landed object holds the source's
-    lines unchanged.  Returns one row per landed object: ``service``, ``file_month`` and its
+    lines unchanged, carriage returns included; a last line without a line end gets one.  Returns one row per landed object: ``service``, ``file_month`` and its
     ``lines``.
     """
-    lines = spark.read.text(paths).select(
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
         "value",
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -70,7 +70,8 @@ def land_raw_files(spark: SparkSession, paths: list[str], lake: str) -> DataFram
         .select("value", "service", "file_month")
         .write.mode("overwrite")
         .partitionBy("service", "file_month")
+        .option("lineSep", "\n")
         .text(lake)
     )
-    landed = spark.read.text(lake)
+    landed = spark.read.option("lineSep", "\n").text(lake)
     return landed.groupBy("service", "file_month").agg(F.count(F.lit(1)).alias("lines"))

@@ -6,8 +6,6 @@ dynamic partition overwrite, so a job touches only the partitions its rows fall
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +13,17 @@ from pyspark.sql.types import StructType
 from tripmart.functions.dates import trip_date
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds committed data.  A folder with nothing but what a stopped write left under
+    names that start with ``_`` or ``.`` doesn't."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and any(
+        not entry.getPath().getName().startswith(("_", ".")) for entry in fs.listStatus(hpath)
+    )
+
+
 def materialize_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Create or replace the table at ``path`` from ``df`` and return the stored table.
 
@@ -71,15 +80,17 @@ def create_table_if_absent(spark: SparkSession, name: str, schema: StructType, p
     """Declare an empty typed Parquet table ``name`` at ``path`` unless it already exists.
 
     Column descriptions travel as ``comment`` metadata of ``schema``.  A database part of
-    ``name`` is created first.
+    ``name`` is created first.  Rows already stored at ``path`` belong to the table: when the catalog
+    doesn't know the table (a new session's own catalog, for one), their partitions are found again.
     """
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
     cols = ", ".join(_ddl_column(f) for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parts} LOCATION '{path}'"
-    )
+    known = spark.catalog.tableExists(name)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parts} LOCATION '{path}'")
+    if partition_by and not known and table_exists(spark, path):
+        spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
 def reload_staging(spark: SparkSession, batch: DataFrame, staging: str, like: str) -> DataFrame:
@@ -154,9 +165,6 @@ def partition_stats(df: DataFrame, table_name: str, date_col: str = "pickup_date
     )
 
 
-_PERIOD = re.compile(r"(\d{4})-(\d{2})")
-
-
 def write_period_parquet(df: DataFrame, path: str, year: int, month: int) -> None:
     """Write one month of rows with constant ``year`` and ``month`` columns into a store
     partitioned by both, replacing only that period."""

@@ -20,11 +20,14 @@ def read_csv_typed(spark: SparkSession, paths: list[str] | str, schema: StructTy
     """Read plain or gzip CSV files with a header under a declared schema.
 
     Empty fields are NULL, text keeps its case and spaces, and a record whose value does not
-    fit its type, or whose field count is wrong, fails the read (FAILFAST).
+    fit its type, or whose field count is wrong, fails the read (FAILFAST), as does a header that names
+    other columns or another order.  Every column is parsed for that, even when few are selected.
     """
     return (
         spark.read.schema(_schema(schema))
         .option("header", True)
+        .option("columnPruning", False)
+        .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("timestampNTZFormat", TIME_FORMAT)
         .option("ignoreLeadingWhiteSpace", False)

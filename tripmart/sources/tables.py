@@ -10,18 +10,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster runs tasks.
-
-    A small table stored as one or two row groups is read by one or two tasks, leaving the
-    other cores idle during per-row work.  Such a scan is redistributed round-robin across
-    the default parallelism; a large input already has more splits than cores and is
-    returned unchanged, so no shuffle is added at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the stored table ``name`` of folder ``root``."""
     return spark.read.parquet(table_path(root, name))
