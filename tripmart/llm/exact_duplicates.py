@@ -103,7 +103,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay by :func:`exact_duplicates`, with all their columns."""
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
-    digests = stored(digested(rows.withColumnRenamed("_row", "row")), "text_digests")
+    digests = stored(digested(rows.select("doc_id", "text", F.col("_row").alias("row"))), "text_digests")
     return rows.join(decided(digests).where("kept").select(F.col("row").alias("_row")), "_row", "left_semi").drop("_row")
 
 
