@@ -154,7 +154,7 @@ class RollingHash:
     def __init__(self, data: np.ndarray):
         n = len(data)
         if n >= self._powers.shape[1]:
-            steps = np.full((2, 2 * n + 1), self.BASE, dtype=np.uint64)
+            steps = np.full((2, n + n // 4 + 1), self.BASE, dtype=np.uint64)
             steps[1] = self.INVERSE
             steps[:, 0] = 1
             type(self)._powers = np.multiply.accumulate(steps, axis=1)

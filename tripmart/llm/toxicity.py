@@ -49,6 +49,9 @@ class Network:
 
     def projected(self, words: Words, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Vectors of the distinct words ``rows``, and what they add to the gates, by direction."""
+        if len(rows) > 1 << 14:
+            parts = [self.projected(words, rows[i : i + (1 << 14)]) for i in range(0, len(rows), 1 << 14)]
+            return np.concatenate([part[0] for part in parts]), np.concatenate([part[1] for part in parts], axis=2)
         w = self.weights
         vectors = w["words"].take(words.ids[rows] % self.word_rows, axis=0)
         members, first, counts = words.groups_of(rows, self.group_rows)
@@ -280,17 +283,20 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(True))
 
 
-def train(docs: DataFrame, labels: DataFrame, per_kind: int = 1500, longest: int = 200_000) -> Network:
+def train(docs: DataFrame, labels: DataFrame, per_kind: int = 800, longest: int = 10_000) -> Network:
     """Fit a network to at most ``per_kind`` toxic and as many clean labelled texts, chosen by a hash.
 
     This bounds what reaches the driver: texts of over ``longest`` bytes, null texts, and labels that
     are null or held out teach nothing.  Scoring has no such bounds.
     """
     known = labels.where("toxic in (0, 1)").where(~held_out()).select(F.col("doc_id").alias("_id"), "toxic").distinct()
-    sample = docs.select("doc_id", "text").where(F.octet_length("text") <= longest).join(known, F.col("doc_id") == F.col("_id"))
+    ids = docs.where(F.octet_length("text") <= longest).select("doc_id").join(known, F.col("doc_id") == F.col("_id"))
     rows = []
     for kind in (0, 1):
-        rows += sample.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(per_kind).select("text", "toxic").collect()
+        # The ids first: each task may offer as many rows as the limit, which would be too much text.
+        chosen = [row[0] for row in ids.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_kind).select("doc_id").collect()]
+        texts = docs.where(F.col("doc_id").isin(chosen)).where(F.octet_length("text") <= longest).select("doc_id", "text").distinct()
+        rows += [(row.text, kind) for row in texts.orderBy("doc_id", "text").collect()]
     np.random.default_rng(3).shuffle(rows)
     return trained([row[0] for row in rows], [row[1] for row in rows])
 
