@@ -8,6 +8,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from tripmart.llm.common import pieces, table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space before a space: such texts are not cut at spaces.
 _SPACED = re.compile(r"\s ")
+_compiled = cache(regex.compile)
 # A letter run and one of these after it are two pieces.
 _MARKS = tuple(".,;:!?")
 
@@ -106,27 +108,35 @@ class Encoder:
         The parts are linked by their first bytes; a heap holds the possible merges, and one whose parts
         have changed meanwhile is passed over.  Time grows as n log n, for pieces of any length.
         """
-        n, joined, push, pop = len(piece), self.pairs.get, heapq.heappush, heapq.heappop
-        part = [*map(self.bytes.__getitem__, piece), -1]
-        after, before = list(range(1, n + 2)), list(range(-1, n))
-        heap = [
-            (rank, i, left, right)
-            for i, (left, right) in enumerate(zip(part, part[1:n]))
-            if (rank := joined(left << 32 | right)) is not None
-        ]
+        n, joined, push = len(piece), self.pairs.get, heapq.heappush
+        shift = n.bit_length()
+        place = (1 << shift) - 1
+        part = list(map(self.bytes.__getitem__, piece))
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        # The rank that each part would merge into with the next; the heap orders them by rank and place.
+        merge = [joined(left << 32 | right) for left, right in zip(part, part[1:])]
+        merge.append(None)
+        heap = [rank << shift | i for i, rank in enumerate(merge) if rank is not None]
         heapq.heapify(heap)
         while heap:
-            rank, i, left, right = pop(heap)
-            j = after[i]
-            if part[i] != left or part[j] != right:
+            entry = heapq.heappop(heap)
+            i, rank = entry & place, entry >> shift
+            if merge[i] != rank:
                 continue
-            k, h = after[j], before[i]
-            part[i], part[j], after[i], before[k] = rank, -1, k, i
-            if k < n and (new := joined(rank << 32 | part[k])) is not None:
-                push(heap, (new, i, rank, part[k]))
-            if h >= 0 and (new := joined(part[h] << 32 | rank)) is not None:
-                push(heap, (new, h, part[h], rank))
-        return tuple(id_ for id_ in part if id_ >= 0)
+            j = after[i]
+            k = after[i] = after[j]
+            part[i], part[j], merge[j], merge[i] = rank, -1, None, None
+            if k < n:
+                before[k] = i
+                new = merge[i] = joined(rank << 32 | part[k])
+                if new is not None:
+                    push(heap, new << shift | i)
+            if i:
+                h = before[i]
+                new = merge[h] = joined(part[h] << 32 | rank)
+                if new is not None:
+                    push(heap, new << shift | h)
+        return tuple([token for token in part if token >= 0])
 
     def encode(self, text: str) -> list[int]:
         """The text's token ids.
@@ -150,7 +160,7 @@ class Encoder:
         if letters.isalpha() and max(letters) < "\u0250":
             split = [word] if word is stretch else [word, stretch[-1]]
         else:
-            split = regex.findall(self.split, stretch)
+            split = _compiled(self.split).findall(stretch)
         found: tuple[int, ...] = ()
         for piece in split:
             ids = self.memory.get(piece)
@@ -186,7 +196,12 @@ def encoded(docs: DataFrame, encoder: Encoder) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            ids = pa.array([shared.value.encode(text or "") for text in piece.column("text").to_pylist()], pa.list_(pa.int32()))
+            flat: list[int] = []
+            ends = [0]
+            for text in piece.column("text").to_pylist():
+                flat += shared.value.encode(text or "")
+                ends.append(len(flat))
+            ids = pa.ListArray.from_arrays(np.array(ends, np.int32), np.array(flat, np.int32))
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), ids], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
@@ -199,9 +214,11 @@ def decoded(rows: DataFrame, encoder: Encoder) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            column = batch.column("ids")
+            flat, ends = column.values.to_numpy().tolist(), column.offsets.tolist()
             found = [
                 (len(ids), hashlib.sha256(shared.value.written(ids)).hexdigest(), hashlib.sha256(shared.value.decode(ids)).hexdigest())
-                for ids in (row or [] for row in batch.column("ids").to_pylist())
+                for ids in (flat[start:end] for start, end in zip(ends, ends[1:]))
             ]
             counts, written, back = zip(*found) if found else ((), (), ())
             columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(written, pa.string()), pa.array(back, pa.string())]
