@@ -90,6 +90,17 @@ def test_near_duplicates(docs, rows, empty, width, percent):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_in_blocks(docs):
+    """Comparing candidates in small blocks only gives the same groups as comparing them with central members first."""
+    def groups(**options):
+        found = collections.defaultdict(list)
+        for r in near_duplicates.near_duplicates(docs, **options).collect():
+            found[r.group].append((r.doc_id is None, r.doc_id or 0, r.n_shingles))
+        return sorted(map(sorted, found.values()))
+
+    assert groups(hubs=0, chunk=3) == groups()
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 160)] + [(5, 5)]
     found = dict(components(spark.createDataFrame(links, "a long, b long"), "test").collect())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 from math import lgamma
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import RollingHash, components, mixed, pieces, stored, table, text_buffer, word_bounds
+from tripmart.llm.common import RollingHash, components, mixed, pieces, spanned, stored, table, text_buffer, word_bounds
 
 _LOWER = np.array([byte + 32 if 65 <= byte <= 90 else byte for byte in range(256)], dtype=np.uint8)
 
@@ -101,27 +101,36 @@ def least_matches(seen: int, percent: int, miss: float) -> int:
     return seen
 
 
-def possible(pairs: DataFrame, percent: int, miss: float, batch: int = 26) -> DataFrame:
-    """The pairs ``(a, b, sign_a, sign_b)`` that survive, as ``(a, b)``.
+def surviving(signed: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int, miss: float, batch: int = 26) -> np.ndarray:
+    """Places of the pairs ``(a, b)`` of rows of ``signed`` that may still reach the similarity.
 
     Signatures are compared ``batch`` values at a time; after each, pairs whose posterior chance to reach
     the similarity is below ``miss`` leave, so most false candidates cost one batch."""
+    alive, matches = np.arange(len(a)), np.zeros(len(a), dtype=int)
+    for start in range(0, signed.shape[1], batch):
+        part = signed[:, start : start + batch]
+        matches[alive] += (part[a[alive]] == part[b[alive]]).sum(axis=1)
+        alive = alive[matches[alive] >= least_matches(start + part.shape[1], percent, miss)]
+    return alive
+
+
+def possible(pairs: DataFrame, percent: int, miss: float) -> DataFrame:
+    """The pairs ``(a, b, sign_a, sign_b)`` that survive (:func:`surviving`), as ``(a, b)``."""
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            if not rows.num_rows:
-                continue
-            left, right = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint32).reshape(rows.num_rows, -1) for c in ("sign_a", "sign_b"))
-            alive, matches = np.arange(rows.num_rows), np.zeros(rows.num_rows, dtype=int)
-            for start in range(0, left.shape[1], batch):
-                stop = min(start + batch, left.shape[1])
-                matches[alive] += (left[alive, start:stop] == right[alive, start:stop]).sum(axis=1)
-                alive = alive[matches[alive] >= least_matches(stop, percent, miss)]
-            yield rows.select(["a", "b"]).take(pa.array(alive))
+            if rows.num_rows:
+                signed = _matrix([*rows.column("sign_a").to_pylist(), *rows.column("sign_b").to_pylist()])
+                places = np.arange(rows.num_rows)
+                yield rows.select(["a", "b"]).take(pa.array(surviving(signed, places, places + rows.num_rows, percent, miss)))
 
     return pairs.select("a", "b", "sign_a", "sign_b").mapInArrow(prune, "a long, b long")
 
 
+def _matrix(signatures: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures), np.uint32).reshape(len(signatures), -1)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets reach the similarity."""
 
@@ -139,7 +148,87 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = 26, rows: int = 6, miss: float = 1e-6, hubs: int = 2) -> DataFrame:
+class _Block:
+    """Candidates that share a bucket, ordered by ``side``: 0 and 1 are compared only with each other, 2 with all."""
+
+    def __init__(self, rows: pa.Table):
+        self.bucket = rows["bucket"][0].as_py()
+        self.side, self.group = rows["side"].to_numpy(), rows["group"].to_numpy()
+        self.keys = rows["keys"].combine_chunks().flatten().to_numpy().reshape(len(self.side), -1)
+        self.signed = _matrix(rows["signature"].to_pylist())
+        self.sizes = rows["n_shingles"].to_numpy()
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.sets = rows["shingles"]
+
+    @cached_property
+    def shingles(self) -> np.ndarray:
+        """The members' shingles end to end, numbered from 0."""
+        return np.unique(np.frombuffer(b"".join(self.sets.to_pylist()), np.uint64), return_inverse=True)[1]
+
+    def links(self, percent: int, miss: float) -> Iterator[tuple[int, np.ndarray]]:
+        """Each member with the later ones it is linked to.  Members already in one group aren't compared, and
+        two members that share several buckets are compared in the first of them."""
+        for one in range(len(self.side) if self.side[0] == 2 else int((self.side == 0).sum())):
+            start = one + 1 if self.side[0] == 2 else int((self.side == 0).sum())
+            others = start + np.flatnonzero(self.group[start:] != self.group[one])
+            first = (self.keys[others] == self.keys[one]).argmax(axis=1)
+            others = others[self.keys[one][first] == self.bucket]
+            others = others[surviving(self.signed, np.full(len(others), one), others, percent, miss)]
+            if len(others):
+                own = np.zeros(self.shingles.max() + 1, dtype=np.int32)
+                own[self.shingles[self.starts[one] : self.starts[one] + self.sizes[one]]] = 1
+                shared = np.add.reduceat(own[self.shingles], self.starts)[others]
+                yield one, others[100 * shared >= percent * (self.sizes[one] + self.sizes[others] - shared)]
+
+
+def linked_in_blocks(filed: DataFrame, members: DataFrame, percent: int, miss: float, chunk: int = 1024) -> DataFrame:
+    """Links ``(a, b)`` that join up all linked members of the same bucket.
+
+    ``filed`` has a row ``(bucket, node, group)`` for each candidate in a bucket, and ``members`` each node's
+    band keys, signature and full set.  A large bucket is cut into chunks of about ``chunk`` candidates, or
+    fewer long ones, and every two chunks meet in a block.  Pairs are pruned and confirmed inside the block, and
+    only a spanning tree of its links leaves it, so neither a task nor a shuffle holds all pairs of a group.
+    """
+    filed = filed.join(members.select("node", "n_shingles"), "node")
+    room = F.greatest(F.count("*") / chunk, F.sum("n_shingles") / (1 << 20))
+    chunks = stored(filed.groupBy("bucket").agg(F.ceil(room).cast("int").alias("chunks")), "bucket_chunks")
+    blocks = (
+        filed.join(chunks, "bucket")
+        .withColumn("own", F.expr("cast(pmod(xxhash64(node), chunks) as int)"))
+        .withColumn("with", F.explode(F.expr("sequence(0, chunks - 1)")))
+        .withColumn("block", F.xxhash64("bucket", F.least("own", "with"), F.greatest("own", "with")))
+        .withColumn("side", F.expr("case when own = with then 2 when own > with then 1 else 0 end"))
+        .select("bucket", "node", "group", "block", "side", "n_shingles")
+    )
+    blocks = stored(_both_sides(blocks), "candidate_blocks")
+    cells = (blocks.agg(F.sum(F.col("n_shingles") * 8 + 1024)).first()[0] or 0) // (16 << 20) + 1
+
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by([("block", "ascending"), ("side", "ascending")])
+        block, node = cell["block"].to_numpy(), cell["node"].to_numpy()
+        cuts = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(block)]
+        left, right = [np.zeros(0, int)], [np.zeros(0, int)]
+        for start, stop in zip(cuts, cuts[1:]):
+            for one, others in _Block(cell.slice(start, stop - start)).links(percent, miss):
+                left.append(np.full(len(others), start + one))
+                right.append(start + others)
+        names, number = np.unique(node, return_inverse=True)
+        near = names[spanned(number[np.concatenate(left)], number[np.concatenate(right)], len(names))]
+        return pa.table({"a": names[near != names], "b": near[near != names]})
+
+    return (
+        blocks.drop("n_shingles").join(members, "node").withColumn("cell", F.expr(f"pmod(xxhash64(block, 3), {cells})"))
+        .groupBy("cell").applyInArrow(compare, "a long, b long")
+    )
+
+
+def _both_sides(blocks: DataFrame) -> DataFrame:
+    """``blocks`` without those that hold members of one group only."""
+    mixed_blocks = blocks.groupBy("block").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return blocks.join(mixed_blocks.select("block"), "block", "left_semi")
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = 26, rows: int = 6, miss: float = 1e-6, hubs: int = 2, chunk: int = 1024) -> DataFrame:
     """For every row of ``docs(doc_id, text)``: a number ``node`` of its own, ``n_shingles``, and ``group``, the
     smallest node reachable by links.
 
@@ -150,7 +239,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     - In the first ``hubs`` rounds each group of candidates is compared with one member: first the one that
       shares the most bands with others, which in a group of copies is the original or close to it, then a
       random one.  This joins up large groups of copies without comparing all with all.
-    - After that, only candidates that aren't yet connected are compared with each other.
+    - After that, only candidates that aren't yet connected are compared with each other, block by block
+      (:func:`linked_in_blocks`).
 
     Candidates are pruned on signatures (:func:`possible`), and the rest is confirmed on full sets, so no
     link is false; a link at the limit is missed with a chance of about 5 in a million.  A text without
@@ -165,8 +255,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     filed = stored(filed.join(shared, "bucket"), "candidates")
     central = stored(filed.groupBy("node").agg(F.sum("n").alias("weight")), "candidate_weights")
     filed = stored(filed.drop("n").join(central, "node"), "weighted_candidates")
-    signed = stored(leads.join(filed.select("node").distinct(), "node", "left_semi").select("node", "doc_id", *name, "signature"), "signatures")
-    links, groups, tried = None, None, None
+    signed = stored(leads.join(filed.select("node").distinct(), "node", "left_semi").select("node", "doc_id", *name, "keys", "signature"), "signatures")
+    links, groups = None, None
     for turn in range(hubs + 1):
         known = filed.withColumn("group", F.col("node")) if groups is None else (
             filed.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
@@ -175,20 +265,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
         hub = F.max_by(F.struct("node", "group"), by).alias("hub")
         open_ = known.groupBy("bucket").agg(hub, F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
         open_ = stored(open_.select("bucket", F.col("hub.node").alias("other"), F.col("hub.group").alias("other_group")), "open_groups")
-        if turn == hubs:
-            known = stored(known.join(open_.select("bucket"), "bucket", "left_semi"), "open_candidates")
-            open_ = known.select("bucket", F.col("node").alias("other"), F.col("group").alias("other_group"))
-        pairs = known.join(open_, "bucket").where("group <> other_group")
-        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidate_pairs")
-        tried = pairs if tried is None else tried.union(pairs)
-        sides = [signed.select(F.col("node").alias(side), F.col("signature").alias(f"sign_{side}")) for side in "ab"]
-        survivors = stored(possible(pairs.join(sides[0], "a").join(sides[1], "b"), percent, miss), "possible_pairs")
-        if survivors.isEmpty():
+        if turn < hubs:
+            pairs = known.join(open_, "bucket").where("group <> other_group")
+            pairs = stored(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), "candidate_pairs")
+            sides = [signed.select(F.col("node").alias(side), F.col("signature").alias(f"sign_{side}")) for side in "ab"]
+            survivors = stored(possible(pairs.join(sides[0], "a").join(sides[1], "b"), percent, miss), "possible_pairs")
+            found = confirmed(survivors, full_sets(docs, signed.join(_ends(survivors), "node", "left_semi"), width), percent)
+        else:
+            known = stored(known.join(open_, "bucket", "left_semi").select("bucket", "node", "group"), "open_candidates")
+            wanted = signed.join(known.select("node").distinct(), "node", "left_semi")
+            members = wanted.select("node", "n_shingles", "keys", "signature").join(full_sets(docs, wanted, width), "node")
+            found = linked_in_blocks(known, stored(members, "open_members"), percent, miss, chunk)
+        found = stored(found, "new_links")
+        if found.isEmpty():
             continue
-        found = confirmed(survivors, full_sets(docs, signed.join(_ends(survivors), "node", "left_semi"), width), percent)
-        links = stored(found if links is None else links.union(found), "near_links")
-        groups = components(links, "near_groups").withColumnRenamed("component", "group")
+        links = found if links is None else links.union(found)
+        groups = stored(components(links, "near_groups").withColumnRenamed("component", "group"), "near_groups")
     result = sketches.select("doc_id", "node", *name).join(classes, name, "left")
     if groups is not None:
         result = result.join(groups.withColumnRenamed("node", "lead"), "lead", "left")

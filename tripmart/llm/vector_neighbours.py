@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import components, mixed, stored, table
+from tripmart.llm.common import components, mixed, spanned, stored, table
 
 
 def table_keys(vectors: np.ndarray, tables: int, projections: int, width: float, seed: int = 4) -> np.ndarray:
@@ -121,19 +121,6 @@ def near_vectors(rows: DataFrame, least: float = 0.98, tables: int = 24, project
     return linked.join(smallest, "group").select("vec_id", "n_links", "component_id").union(alone)
 
 
-def spanned(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """For each of ``n`` nodes, the smallest one it is connected to by the links ``(a, b)``."""
-    low = np.arange(n)
-    while True:
-        new = low.copy()
-        np.minimum.at(new, a, low[b])
-        np.minimum.at(new, b, low[a])
-        new = new[new]
-        if (new == low).all():
-            return low
-        low = new
-
-
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of every vector in the ``embeddings`` table; ``kept`` marks the first of each group."""
     found = near_vectors(table(spark, folder, "embeddings"))
