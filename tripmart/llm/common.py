@@ -86,8 +86,9 @@ def components(links: DataFrame, name: str, max_rounds: int = 60) -> DataFrame:
     gathered into one task.
     """
     stars = stored(_oriented(links), name)
-    state = None
     for _ in range(max_rounds):
+        if _settled(stars):
+            break
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = stored(both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("low", "a")), name)
         large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
@@ -95,10 +96,6 @@ def components(links: DataFrame, name: str, max_rounds: int = 60) -> DataFrame:
         least = stored(large.groupBy("a").agg(F.min("b").alias("low")), name)
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         stars = stored(_oriented(small.union(least.select("a", F.col("low").alias("b")))), name)
-        summary = stars.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if summary == state:
-            break
-        state = summary
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
@@ -106,6 +103,13 @@ def components(links: DataFrame, name: str, max_rounds: int = 60) -> DataFrame:
     )
 
 
+def _settled(stars: DataFrame) -> bool:
+    """Whether every node hangs below one other that hangs below none."""
+    hung = stars.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    roots = stars.select("b", F.lit(0), F.lit(1))
+    return hung.union(roots).groupBy("node").agg((F.sum("up") + F.max("down")).alias("ends")).where("ends > 1").isEmpty()
+
+
 def _oriented(links: DataFrame) -> DataFrame:
     return links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 

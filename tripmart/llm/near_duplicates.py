@@ -256,7 +256,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     central = stored(filed.groupBy("node").agg(F.sum("n").alias("weight")), "candidate_weights")
     filed = stored(filed.drop("n").join(central, "node"), "weighted_candidates")
     signed = stored(leads.join(filed.select("node").distinct(), "node", "left_semi").select("node", "doc_id", *name, "keys", "signature"), "signatures")
-    links, groups = None, None
+    groups = None
     for turn in range(hubs + 1):
         known = filed.withColumn("group", F.col("node")) if groups is None else (
             filed.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
@@ -279,7 +279,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
         found = stored(found, "new_links")
         if found.isEmpty():
             continue
-        links = found if links is None else links.union(found)
+        links = found if groups is None else found.union(groups.select("node", "group"))
         groups = stored(components(links, "near_groups").withColumnRenamed("component", "group"), "near_groups")
     result = sketches.select("doc_id", "node", *name).join(classes, name, "left")
     if groups is not None:
