@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripmart import schemas
 from tripmart.operators.filters import filter_date_range
 from tripmart.sinks.files import csv_to_parquet, land_raw_files
-from tripmart.sinks.tables import write_partitioned
+from tripmart.sinks.tables import materialize_view, write_partitioned
 from tripmart.sources.csv import read_csv_lenient_fields, read_csv_typed
 from tripmart.sources.files import read_monthly_files
 from tripmart.sources.parquet import read_parquet_by_name
@@ -139,3 +139,11 @@ def test_reload_staging_replaces_every_partition(spark, scratch):
         assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "dynamic"
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_view_shows_rows_added_to_its_source(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    spark.range(10).write.parquet(path)
+    assert materialize_view(spark, f"SELECT id FROM parquet.`{path}` WHERE id > 0", "numbers_view").count() == 9
+    spark.range(10, 20).write.mode("append").parquet(path)
+    assert spark.table("numbers_view").count() == 19

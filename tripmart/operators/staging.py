@@ -35,12 +35,12 @@ def _as_text(value) -> str:
     return str(value)
 
 
-def _stage(raw: DataFrame, service: str, start, end, ehail_fee: str, trip_type: str,
-           keep: tuple[str, ...] = ()) -> DataFrame:
+def _staging(service: str, start, end, ehail_fee: str, trip_type: str) -> tuple[str, list[str]]:
+    """The condition on raw rows and the columns of the staged layout, as SQL."""
     pickup = schemas.PICKUP_COLUMN[service]
     dropoff = schemas.DROPOFF_COLUMN[service]
     # Filters on raw columns, before any cast, so they reach the Parquet scan.
-    kept = raw.where(
+    condition = (
         f"VendorID IS NOT NULL AND {pickup} >= TIMESTAMP_NTZ'{_as_text(start)}' "
         f"AND {pickup} < TIMESTAMP_NTZ'{_as_text(end)}'"
     )
@@ -66,29 +66,33 @@ def _stage(raw: DataFrame, service: str, start, end, ehail_fee: str, trip_type:
         "total_amount": money_sql("total_amount"),
         "payment_type": safe_cast_sql("payment_type", "int"),
     }
-    return kept.selectExpr(*[f"{sql} AS {name}" for name, sql in cols.items()], *[quote(c) for c in keep])
+    return condition, [f"{sql} AS {name}" for name, sql in cols.items()]
+
+
+def _green_staging(start, end) -> tuple[str, list[str]]:
+    return _staging("green", start, end, ehail_fee=money_sql("ehail_fee"), trip_type=safe_cast_sql("trip_type", "int"))
+
+
+def green_staging_query(source: str, start=STAGE_START, end=STAGE_END) -> str:
+    """:func:`stage_green` as a query over ``source``, a table name or a path such as ``parquet.`/data/green```."""
+    condition, columns = _green_staging(start, end)
+    return f"SELECT {', '.join(columns)} FROM {source} WHERE {condition}"
 
 
 def stage_green(raw: DataFrame, start=STAGE_START, end=STAGE_END, keep: tuple[str, ...] = ()) -> DataFrame:
     """Green trips in the 20-column staged layout: rows with a vendor and a pickup in
     ``[start, end)``; codes cast tolerantly, amounts as decimal(18,3).  Raw columns named
     in ``keep`` are carried along after the staged ones."""
-    return _stage(
-        raw, "green", start, end,
-        ehail_fee=money_sql("ehail_fee"),
-        trip_type=safe_cast_sql("trip_type", "int"),
-        keep=keep,
-    )
+    condition, columns = _green_staging(start, end)
+    return raw.where(condition).selectExpr(*columns, *map(quote, keep))
 
 
 def stage_yellow(raw: DataFrame, start=STAGE_START, end=STAGE_END, keep: tuple[str, ...] = ()) -> DataFrame:
     """Yellow trips in the staged layout, with trip type 1 and e-hail fee 0 for every row."""
-    return _stage(
-        raw, "yellow", start, end,
-        ehail_fee=f"CAST(0 AS {schemas.MONEY})",
-        trip_type="CAST(1 AS int)",
-        keep=keep,
+    condition, columns = _staging(
+        "yellow", start, end, ehail_fee=f"CAST(0 AS {schemas.MONEY})", trip_type="CAST(1 AS int)"
     )
+    return raw.where(condition).selectExpr(*columns, *map(quote, keep))
 
 
 def stage_fhv(raw: DataFrame) -> DataFrame:

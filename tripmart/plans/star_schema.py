@@ -20,10 +20,11 @@ from tripmart.operators import quality
 from tripmart.operators.aggregates import dim_vendors, monthly_revenue
 from tripmart.operators.joins import enrich_payment, fact_trips
 from tripmart.operators.sets import union_trips
-from tripmart.operators.staging import dim_locations, stage_fhv, stage_green, stage_yellow
+from tripmart.operators.staging import dim_locations, green_staging_query, stage_fhv, stage_green, stage_yellow
 from tripmart.session import configure, run_dir
 from tripmart.sinks.tables import materialize_table, materialize_view
 from tripmart.plans.inputs import raw_table
+from tripmart.sources.tables import table_path
 
 # ---------------------------------------------------------------------------------------
 # Expected-result SQL (DuckDB, over the raw tables as views under their own names).
@@ -326,4 +327,5 @@ def vendor_names(spark: SparkSession, root: str) -> DataFrame:
 
 def green_staging_view(spark: SparkSession, root: str) -> DataFrame:
     """Name the green staging query as a view and read it; the view stores no data."""
-    return materialize_view(spark, staged_green_trips(spark, root), "stg_green_tripdata")
+    source = f"parquet.`{table_path(root, 'green_tripdata')}`"
+    return materialize_view(configure(spark), green_staging_query(source), "stg_green_tripdata")

@@ -36,9 +36,13 @@ def materialize_table(df: DataFrame, path: str, partition_by: list[str] | None =
     return df.sparkSession.read.parquet(path)
 
 
-def materialize_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Name ``df`` as a view that stores no data; every read re-runs its query."""
-    df.createOrReplaceTempView(name)
+def materialize_view(spark: SparkSession, query: str, name: str) -> DataFrame:
+    """Name the SQL ``query`` as a view that stores no data.
+
+    Every read of the view plans the query again and lists the files of its source again, so rows
+    added to the source since appear.  A view made from a DataFrame would keep the first list.
+    """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
     return spark.table(name)
 
 
