@@ -7,8 +7,9 @@ import hashlib
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,9 @@ from tripmart.llm.common import pieces, table
 
 # How the vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# White space before a space: such texts are not cut at spaces.
+# White space before a space: such texts are cut only at spaces after another character.
 _SPACED = re.compile(r"\s ")
+_CUT = re.compile(r"(?<=\S) ")
 _compiled = cache(regex.compile)
 # A letter run and one of these after it are two pieces.
 _MARKS = tuple(".,;:!?")
@@ -95,7 +97,9 @@ class Encoder:
             if token[:cut] in known and token[cut:] in known
         }
         self.split, self.remembered = split, remembered
-        self.memory: dict[str, tuple[int, ...]] = {}
+        # What stretches encode to: those after a space, without it, and those that start without one.
+        self.spaced: dict[str, tuple[int, ...]] = {}
+        self.unspaced: dict[str, tuple[int, ...]] = {}
 
     def rank(self, token: bytes) -> int:
         """The token's rank, or -1."""
@@ -143,41 +147,40 @@ class Encoder:
 
         No piece holds white space after another character, so a text may be cut before each space that
         follows one, and what a stretch between cuts encodes to is remembered while there is room."""
-        stretches = [text] if _SPACED.search(text) else text.split(" ")
-        stretches[1:] = [" " + stretch for stretch in stretches[1:]]
-        if not stretches[0]:
-            del stretches[0]
-        out: list[int] = []
-        memory = self.memory
-        for stretch in stretches:
-            out += memory.get(stretch) or self._learned(stretch)
-        return out
+        stretches = _CUT.split(text) if _SPACED.search(text) else text.split(" ")
+        found = list(map(self.spaced.get, stretches))
+        found[0] = self._learned(stretches[0])
+        if None in found:
+            for i, ids in enumerate(found):
+                if ids is None:
+                    found[i] = self._learned(" " + stretches[i])
+        return list(chain.from_iterable(found))
 
     def _learned(self, stretch: str) -> tuple[int, ...]:
-        """Encode a stretch that isn't remembered, piece by piece, and remember it."""
+        """Encode a stretch, piece by piece, and remember it."""
+        memory, key = (self.spaced, stretch[1:]) if stretch[:1] == " " else (self.unspaced, stretch)
+        ids = memory.get(key)
+        if ids is None:
+            split = self._pieces(stretch)
+            if len(split) == 1:
+                raw = stretch.encode()
+                rank = self.rank(raw)
+                ids = (rank,) if rank >= 0 else self.merged(raw)
+            else:
+                ids = tuple(chain.from_iterable(map(self._learned, split)))
+            if len(memory) >= self.remembered:
+                memory.clear()
+            if len(key) < 64:
+                memory[key] = ids
+        return ids
+
+    def _pieces(self, stretch: str) -> list[str]:
+        """Split a stretch as the vocabulary does; common words need no pattern for that."""
         word = stretch[:-1] if stretch[-1:] in _MARKS else stretch
         letters = word[word[:1] == " " :]
         if letters.isalpha() and max(letters) < "\u0250":
-            split = [word] if word is stretch else [word, stretch[-1]]
-        else:
-            split = _compiled(self.split).findall(stretch)
-        found: tuple[int, ...] = ()
-        for piece in split:
-            ids = self.memory.get(piece)
-            if ids is None:
-                raw = piece.encode()
-                rank = self.rank(raw)
-                ids = (rank,) if rank >= 0 else self.merged(raw)
-                self._remember(piece, ids)
-            found += ids
-        self._remember(stretch, found)
-        return found
-
-    def _remember(self, stretch: str, ids: tuple[int, ...]) -> None:
-        if len(self.memory) >= self.remembered:
-            self.memory.clear()
-        if len(stretch) < 64:
-            self.memory[stretch] = ids
+            return [word] if word is stretch else [word, stretch[-1]]
+        return _compiled(self.split).findall(stretch)
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
@@ -188,43 +191,36 @@ class Encoder:
         return b" ".join(map(self.decimals.__getitem__, ids))
 
 
-def encoded(docs: DataFrame, encoder: Encoder) -> DataFrame:
-    """``doc_id`` and ``ids``, the token ids of the whole text, for every row of ``docs``.
+def _encode(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
+    for piece in pieces(batches):
+        flat: list[int] = []
+        ends = [0]
+        for text in piece.column("text").to_pylist():
+            flat += encoder.encode(text or "")
+            ends.append(len(flat))
+        ids = pa.ListArray.from_arrays(np.array(ends, np.int32), np.array(flat, np.int32))
+        yield pa.RecordBatch.from_arrays([piece.column("doc_id"), ids], ["doc_id", "ids"])
 
-    Null and empty texts have no tokens."""
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            flat: list[int] = []
-            ends = [0]
-            for text in piece.column("text").to_pylist():
-                flat += shared.value.encode(text or "")
-                ends.append(len(flat))
-            ids = pa.ListArray.from_arrays(np.array(ends, np.int32), np.array(flat, np.int32))
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), ids], ["doc_id", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
+def _digest(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        column = batch.column("ids")
+        flat, ends = column.values.to_numpy().tolist(), column.offsets.tolist()
+        found = [
+            (len(ids), hashlib.sha256(encoder.written(ids)).hexdigest(), hashlib.sha256(encoder.decode(ids)).hexdigest())
+            for ids in (flat[start:end] for start, end in zip(ends, ends[1:]))
+        ]
+        counts, written, back = zip(*found) if found else ((), (), ())
+        columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(written, pa.string()), pa.array(back, pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
 
-def decoded(rows: DataFrame, encoder: Encoder) -> DataFrame:
-    """Digests of rows ``(doc_id, ids)``: number of ids, SHA-256 of the ids as decimals joined by a space,
-    and SHA-256 of the bytes they decode to."""
-    shared = rows.sparkSession.sparkContext.broadcast(encoder)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column("ids")
-            flat, ends = column.values.to_numpy().tolist(), column.offsets.tolist()
-            found = [
-                (len(ids), hashlib.sha256(shared.value.written(ids)).hexdigest(), hashlib.sha256(shared.value.decode(ids)).hexdigest())
-                for ids in (flat[start:end] for start, end in zip(ends, ends[1:]))
-            ]
-            counts, written, back = zip(*found) if found else ((), (), ())
-            columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(written, pa.string()), pa.array(back, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+def encoded(docs: DataFrame, encoder: Encoder) -> DataFrame:
+    """``doc_id`` and ``ids``, the token ids of the whole text, for every row of ``docs``.
 
-    return rows.mapInArrow(decode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    Null and empty texts have no tokens."""
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _encode(batches, shared.value), "doc_id long, ids array<int>")
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -233,9 +229,15 @@ def rank_file(folder: str | None = None) -> str:
 
 
 def encoded_documents(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Encode every row of ``docs``, decode the ids again, and return both digests."""
-    encoder = Encoder(rank_file(tokenizer_folder))
-    return decoded(encoded(docs, encoder), encoder)
+    """Encode every row of ``docs`` and decode the ids again: the number of ids, the SHA-256 of the ids as
+    decimals joined by a space, and the SHA-256 of the bytes they decode to.
+
+    Both steps run in the same Python worker, so the ids needn't leave it and the vocabulary is held once."""
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(rank_file(tokenizer_folder)))
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _digest(_encode(batches, shared.value), shared.value),
+        "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string",
+    )
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
