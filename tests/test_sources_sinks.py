@@ -10,7 +10,7 @@ from tripmart import schemas
 from tripmart.operators.filters import filter_date_range
 from tripmart.sinks.files import csv_to_parquet, land_raw_files
 from tripmart.sinks.tables import materialize_view, write_partitioned
-from tripmart.sources.csv import read_csv_lenient_fields, read_csv_typed
+from tripmart.sources.csv import external_csv_table, read_csv_lenient_fields, read_csv_typed
 from tripmart.sources.files import read_monthly_files
 from tripmart.sources.parquet import read_parquet_by_name
 from tripmart.streaming.ingest import ingest_new_files
@@ -55,6 +55,15 @@ def test_lenient_reader_ignores_surplus_fields(spark, scratch):
     assert rows[0].congestion_surcharge == 2.5
 
 
+def test_external_csv_table_shows_files_added_later(spark, scratch):
+    _write(f"{scratch}/yellow_tripdata_2019-06.csv", [LINES[0] + ",x", LINES[1]])
+    table = external_csv_table(spark, "external_yellow", [f"{scratch}/yellow_*.csv"], schemas.YELLOW_RAW)
+    assert table.schema.simpleString() == read_csv_lenient_fields(spark, [scratch], schemas.YELLOW_RAW).schema.simpleString()
+    assert sorted(map(repr, table.collect())) == sorted(map(repr, read_csv_lenient_fields(spark, [scratch], schemas.YELLOW_RAW).collect()))
+    _write(f"{scratch}/yellow_tripdata_2019-07.csv", LINES[:1])
+    assert spark.table("external_yellow").count() == 3
+
+
 def test_parquet_by_name_aligns_drifting_files(spark, scratch):
     spark.createDataFrame([(1, 2)], "a bigint, b bigint").write.parquet(f"{scratch}/p/one")
     spark.createDataFrame([(1.5, 3)], "a double, b bigint").write.parquet(f"{scratch}/p/two")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.sql import quote
+from tripmart.session import run_dir
 from tripmart.sinks.tables import append_rows, overwrite_partitions, table_exists
 
 
@@ -203,6 +204,10 @@ def replace_range_rows(spark: SparkSession, path: str, batch: DataFrame, key: st
     if not table_exists(spark, path):
         overwrite_partitions(batch_in, path, [pcol])
         return
+    # The batch is needed three times below; stored first, it is computed once.
+    batch_path = run_dir(spark, "range_batch")
+    batch_in.write.parquet(batch_path)
+    batch_in = spark.read.schema(batch_in.schema).parquet(batch_path)
     stored = spark.read.parquet(path)
     touched = set(_partition_values(stored.where(inside), pcol)) | set(_partition_values(batch_in, pcol))
     touched.discard(None)

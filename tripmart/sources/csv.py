@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmart.functions.casts import strict_cast
+from tripmart.functions.sql import literal, quote, strict_cast_sql
+from tripmart.sinks.tables import materialize_view
 
 # Text form of times in the trip files.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -64,7 +64,7 @@ def read_csv_lenient_fields(spark: SparkSession, paths: list[str] | str, schema:
     """Read CSV with a header under ``schema``, ignoring surplus trailing fields.
 
     Fields are read as text, so a record with extra fields keeps its leading ones, and then
-    cast with ``strict_cast``: a value that does not fit its type still fails the job
+    cast strictly: a value that does not fit its type still fails the job
     instead of silently becoming NULL.
     """
     target = _schema(schema)
@@ -77,26 +77,29 @@ def read_csv_lenient_fields(spark: SparkSession, paths: list[str] | str, schema:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(paths)
     )
-    cols = []
-    for f in target.fields:
-        c = F.col(f"`{f.name}`")
-        if f.dataType.typeName() == "timestamp_ntz":
-            parsed = F.to_timestamp_ntz(c, F.lit(TIME_FORMAT))
-            cols.append(F.when(c.isNull(), None).otherwise(parsed).cast("timestamp_ntz").alias(f.name))
-        elif f.dataType.typeName() == "string":
-            cols.append(c.alias(f.name))
+    return raw.selectExpr(*_typed_fields(target))
+
+
+def _typed_fields(schema: StructType) -> list[str]:
+    """SQL text that turns each text field into its declared type, failing on a value that does not fit."""
+    fields = []
+    for f in schema.fields:
+        name, kind = quote(f.name), f.dataType.simpleString()
+        if kind == "timestamp_ntz":
+            value = f"CASE WHEN {name} IS NOT NULL THEN to_timestamp_ntz({name}, {literal(TIME_FORMAT)}) END"
         else:
-            cols.append(strict_cast(c, f.dataType.simpleString(), f.name).alias(f.name))
-    return raw.select(*cols)
+            value = name if kind == "string" else strict_cast_sql(name, kind, f.name)
+        fields.append(f"{value} AS {name}")
+    return fields
 
 
 def external_csv_table(spark: SparkSession, name: str, globs: list[str], schema: StructType | str) -> DataFrame:
     """Name a table over CSV files left in place; no data is copied.
 
-    The table skips one header line per file and ignores surplus trailing fields.  It is a
-    temporary view over the globs; calling this again re-lists the files, so files added
-    under the globs since appear.
+    The table skips one header line per file, finds its columns by their names there, and ignores
+    surplus trailing fields.  Every read lists the files again, so files added under the globs since
+    appear.
     """
-    df = read_csv_lenient_fields(spark, list(globs), schema)
-    df.createOrReplaceTempView(name)
-    return spark.table(name)
+    fields = ", ".join(_typed_fields(_schema(schema)))
+    parts = [f"SELECT {fields} FROM csv.{quote(path)} WITH ('header' = 'true')" for path in globs]
+    return materialize_view(spark, " UNION ALL ".join(parts), name)
