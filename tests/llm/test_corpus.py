@@ -237,6 +237,19 @@ def test_toxicity_gradients():
         flat[place] += 1e-4
 
 
+def test_toxicity_scores_a_window_from_every_word():
+    network = toxicity.Network(seed=3)
+    chance = random.Random(4)
+    texts = [" ".join(f"w{chance.randrange(300)}" for _ in range(n)) for n in (90, 0, 24, 7, 25, 1500)]
+    found = network.text_logits(pa.array(texts))
+    for text, logit in zip(texts, found):
+        split = text.split()
+        alone = [" ".join(split[i : i + network.window]) for i in range(max(1, len(split) - network.window + 1))]
+        words = toxicity.Words(pa.array(alone))
+        each = network.logits(network.projected(words, np.arange(len(words.ids)))[1], words.windows(network.window)[0])
+        assert len(each) == len(alone) and np.isclose(logit, each.max(), atol=1e-4)
+
+
 def test_toxicity_on_held_out_documents():
     import pyarrow.parquet as pq
 

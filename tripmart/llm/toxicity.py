@@ -1,8 +1,8 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling.
 
 The network reads words; each word enters as a learned vector of its own plus the mean of learned
-vectors of its letter groups, so that unseen forms of a known stem still count.  It scores every
-overlapping window of a text, and a text is as toxic as its worst window.
+vectors of its letter groups, so that unseen forms of a known stem still count.  It scores the windows
+that start at every word of a text, and a text is as toxic as its worst window.
 """
 
 from __future__ import annotations
@@ -145,13 +145,70 @@ class Network:
         }
         return out
 
+    def sliding_logits(self, gates: np.ndarray, number: np.ndarray, block: int = 1024) -> np.ndarray:
+        """The same scores as :meth:`logits` for the windows that start at every place of the sequence
+        ``number`` of distinct words, as far as they fit.
+
+        At each step the windows of a block read neighbouring words, so their inputs are slices of one array.
+        Of the states only what the pooling takes from them is kept: their heed and their worth."""
+        w, h, steps = self.weights, self.hidden, self.window
+        table = gates.transpose(2, 1, 0, 3).reshape(-1, 2 * 3 * h)
+        # With halved inputs tanh gives the reset and update gates, as twice the gate less one.
+        halves = np.repeat(np.array([0.5, 0.5, 1], dtype=gates.dtype), h)
+        table = table * np.tile(halves, 2)
+        mix = np.concatenate([w["state"].transpose(1, 0, 3, 2).reshape(2, 3 * h, h) * gates.dtype.type(0.5), w["attend"][:, None], w["out"][:, None]], axis=1)
+        found = np.empty(max(0, len(number) - steps + 1), dtype=gates.dtype)
+        for at in range(0, len(found), block):
+            n = min(block, len(found) - at)
+            given = table[number[at : at + n + steps - 1]].T.reshape(2, 3 * h, -1).copy()
+            state = np.zeros((2, h, n), dtype=gates.dtype)
+            passed = np.empty((2, 3 * h + 2, n), dtype=gates.dtype)
+            both, fresh, pooled = passed[:, : 2 * h], passed[:, 2 * h : 3 * h], passed[:, 3 * h :]
+            pools = np.zeros((steps, 2, n), dtype=gates.dtype)
+            for t in range(steps + 1):
+                np.matmul(mix, state, out=passed)
+                if t:
+                    pools[t - 1] += pooled[0]
+                    pools[steps - t] += pooled[1]
+                if t == steps:
+                    break
+                for direction, place in enumerate((t, steps - 1 - t)):
+                    both[direction] += given[direction, : 2 * h, place : place + n]
+                np.tanh(both, out=both)
+                both += 1
+                fresh *= both[:, :h]
+                for direction, place in enumerate((t, steps - 1 - t)):
+                    fresh[direction] += given[direction, 2 * h :, place : place + n]
+                np.tanh(fresh, out=fresh)
+                state -= fresh
+                state *= both[:, h:]
+                state *= 0.5
+                state += fresh
+            heed, worth = pools[:, 0], pools[:, 1]
+            heed = np.exp(heed - heed.max(axis=0))
+            found[at : at + n] = (heed * worth).sum(axis=0) / heed.sum(axis=0)
+        return found + w["offset"][0]
+
+    def window_logits(self, words: Words) -> np.ndarray:
+        """Scores of all windows of all texts, in the order of :meth:`Words.window_bounds`."""
+        _, gates = self.projected(words, np.arange(len(words.ids)))
+        counts, bounds = np.diff(words.texts), words.window_bounds(self.window)
+        whole = counts >= self.window
+        logits = np.empty(bounds[-1], dtype=gates.dtype)
+        short = bounds[:-1][~whole]
+        for i in range(0, len(short), 1024):
+            logits[short[i : i + 1024]] = self.logits(gates, words.windows(self.window, short[i : i + 1024])[0])
+        if whole.any():
+            sliding = self.sliding_logits(gates, words.number[np.repeat(whole, counts)])
+            # Windows that begin in one text and end in the next don't count.
+            left = np.arange(counts[whole].sum()) - np.repeat(np.cumsum(counts[whole]), counts[whole])
+            logits[np.repeat(whole, np.diff(bounds))] = sliding[np.flatnonzero(left <= -self.window)]
+        return logits
+
     def text_logits(self, column: pa.Array) -> np.ndarray:
         """The highest window score of each text; a text without words has one empty window."""
         words = Words(column)
-        index, text = words.windows(self.window)
-        _, gates = self.projected(words, np.arange(len(words.ids)))
-        logits = np.concatenate([self.logits(gates, index[i : i + 1024]) for i in range(0, len(index), 1024)])
-        return np.maximum.reduceat(logits, np.flatnonzero(np.diff(text, prepend=-1)))
+        return np.maximum.reduceat(self.window_logits(words), words.window_bounds(self.window)[:-1])
 
     def scores(self, column: pa.Array) -> np.ndarray:
         """Each text's score between 0 and 1."""
@@ -193,16 +250,17 @@ class Words:
             found.append((code ^ (code >> 17)) * 40503 % 2305843009213693951 % size)
         return np.stack(found, axis=1).ravel(), start * len(_GROUPS), length * len(_GROUPS)
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Overlapping windows, two thirds of a width apart, that cover every word of every text: rows of word
-        numbers, and each window's text.  The last window of a text ends with it."""
-        counts = np.diff(self.texts)
-        step = width * 2 // 3
-        many = np.maximum(0, -(-(counts - width) // step)) + 1
-        text = np.repeat(np.arange(len(counts)), many)
-        place = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        start = np.minimum(place * step, np.maximum(0, counts[text] - width))
-        inside = start[:, None] + np.arange(width)
+    def window_bounds(self, width: int) -> np.ndarray:
+        """Where each text's windows begin among all windows, and their number.  A window starts at every word
+        from which ``width`` words are left; a text with fewer words has one window."""
+        return np.append(0, np.cumsum(np.maximum(0, np.diff(self.texts) - width) + 1))
+
+    def windows(self, width: int, some: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The windows numbered ``some``, or all: rows of word numbers, and each window's text."""
+        bounds, counts = self.window_bounds(width), np.diff(self.texts)
+        some = np.arange(bounds[-1]) if some is None else some
+        text = np.searchsorted(bounds, some, side="right") - 1
+        inside = (some - bounds[text])[:, None] + np.arange(width)
         missing = inside >= counts[text][:, None]
         at = np.where(missing, 0, inside + self.texts[:-1][text][:, None])
         index = np.where(missing, -1, self.number[at] if len(self.number) else -1)
@@ -224,26 +282,24 @@ def trained(texts: list[str], toxic: list[int], steps: int = 600, batch: int = 1
         network.scale = (0.0, float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))))
         return network
     words = Words(pa.array(texts, pa.large_string()))
-    index, text = words.windows(network.window)
+    bounds = words.window_bounds(network.window)
+    first, many = bounds[:-1], np.diff(bounds)
     kept_back = np.arange(len(texts)) % 5 == 4 if len(texts) >= 50 else np.zeros(len(texts), bool)
     kinds = [np.flatnonzero((labels == kind) & ~kept_back) for kind in (0, 1)]
     kinds = [kind if len(kind) else np.flatnonzero(labels == k) for k, kind in enumerate(kinds)]
-    first = np.flatnonzero(np.diff(text, prepend=-1))
-    many = np.diff(np.append(first, len(text)))
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in network.weights.items()}
     best = None
     for step in range(steps):
         if step in (steps // 4, steps // 2, 3 * steps // 4):
-            _, gates = network.projected(words, np.arange(len(words.ids)))
-            logits = np.concatenate([network.logits(gates, index[i : i + 1024]) for i in range(0, len(index), 1024)])
-            order = np.lexsort((-logits, text))
-            best = order[first]
+            logits = network.window_logits(words)
+            highest = np.flatnonzero(logits == np.repeat(np.maximum.reduceat(logits, first), many))
+            best = highest[np.searchsorted(highest, first)]
         chosen = np.concatenate([chance.choice(kind, batch // 2) for kind in kinds])
         windows = first[chosen] + (chance.random(batch) * many[chosen]).astype(int)
         if best is not None:
             clean = np.arange(batch) < batch // 4
             windows = np.where(clean, windows, best[chosen])
-        _descend(network, moments, network.gradients(words, index[windows], labels[chosen]), step + 1, rate * min(1, 2 * (1 - step / steps)))
+        _descend(network, moments, network.gradients(words, words.windows(network.window, windows)[0], labels[chosen]), step + 1, rate * min(1, 2 * (1 - step / steps)))
     logits = network.text_logits(pa.array(texts, pa.large_string()))
     held = kept_back if len(set(labels[kept_back])) > 1 else np.ones(len(texts), bool)
     network.scale = _calibrated(logits[held].astype(float), labels[held].astype(float))
