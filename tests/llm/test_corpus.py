@@ -107,7 +107,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {i: 10 for i in range(10, 41)} | {i: 100 for i in range(100, 160)}
 
 
-def test_repeated_passages(docs, rows, empty):
+def _without_repeats(rows):
     starts = {}
     for row in sorted(rows, key=lambda r: (r[0] is None, r[0])):
         raw = (row[1] or "").encode()
@@ -121,10 +121,31 @@ def test_repeated_passages(docs, rows, empty):
             if starts[raw[at : at + 50]] != row[0]:
                 gone[at : at + 50] = True
         expected[row[0], bytes(b for b, g in zip(raw, gone) if not g)] += 1
+    return expected
+
+
+def test_repeated_passages(docs, rows, empty):
+    expected = _without_repeats(rows)
     found = repeated_passages.without_repeated_passages(docs).collect()
     assert collections.Counter((r.doc_id, bytes(r.kept)) for r in found) == expected
     assert sum(b - a for r in found for a, b in r.spans) > 500
     assert repeated_passages.without_repeated_passages(empty).count() == 0
+    for frequent in (0, 2):
+        one_by_one = repeated_passages.without_repeated_passages(docs, frequent=frequent).collect()
+        assert collections.Counter((r.doc_id, bytes(r.kept)) for r in one_by_one) == expected
+
+
+def test_a_common_line_among_different_neighbours_fills_no_bucket(spark):
+    chance = random.Random(8)
+    line = "".join(chance.choice("abcdefghijklmnop") for _ in range(60))
+    sides = [["".join(chance.choice("qrstuvwxyz") for _ in range(40)) for _ in range(2)] for _ in range(3000)]
+    rows = [(i, a + line + b) for i, (a, b) in enumerate(sides)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    _, spans = repeated_passages.covered_spans(df, 50, 20)
+    sizes = [r.size for r in spans.groupBy("bucket").agg(F.sum(F.octet_length("payload")).alias("size")).collect()]
+    assert max(sizes) < 1.5 * sum(sizes) / len(sizes)
+    found = repeated_passages.without_repeated_passages(df).collect()
+    assert collections.Counter((r.doc_id, bytes(r.kept)) for r in found) == _without_repeats(rows)
 
 
 def test_repeated_lines(spark):

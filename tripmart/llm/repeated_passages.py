@@ -9,6 +9,9 @@ suffixes of a corpus would ship every byte ``length`` times.  Instead the work i
 2. Positions whose short string occurs in one document only drop out, with all suffixes around them.
 3. The remaining suffixes go into buckets by the short string, and one bucket at a time is sorted: by
    the first eight bytes, and where those tie, by a precomputed rank (a hash) of the string's whole length.
+4. A short string that very many runs share, such as a line found in many documents among different
+   neighbours, would fill one bucket.  Its strings go into buckets by the hash of their whole length instead,
+   each once from a block, with the smallest id there.
 
 Texts are shuffled once, and every step works on blocks and buckets whose number follows the session's
 shuffle partitions, so their size doesn't grow with the corpus.
@@ -77,6 +80,21 @@ class _Block:
         np.minimum.at(least, place, self.owner)
         self.least = least[place]
 
+    def places(self, names: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the strings with the given hashes (sorted) start, and the number of each one's hash."""
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        few = np.uint64((1 << 20) - 1)
+        seen = np.zeros(1 << 20, dtype=bool)
+        seen[names & few] = True
+        for at in range(0, len(self.data) - length + 1 if len(names) else 0, _SLICE):
+            hashes = RollingHash(self.data[at : at + _SLICE + length - 1]).every(length)
+            here = np.flatnonzero(seen[hashes & few])
+            which = np.minimum(np.searchsorted(names, hashes[here]), len(names) - 1)
+            ends = self.bounds[np.searchsorted(self.bounds, here + at, side="right")]
+            real = (names[which] == hashes[here]) & (here + at + length <= ends)
+            found.append((here[real] + at, which[real]))
+        return tuple(np.concatenate(column) for column in zip(*found))
+
 
 def _messages(block: int, buckets: np.ndarray, payloads) -> pa.Table:
     return pa.table({
@@ -90,12 +108,38 @@ def _cut(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.append(first, len(keys))
 
 
+def _strings(many: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For runs whose bytes lie end to end: each string's run, its place in the run, and its first byte."""
+    size = many + length - 1
+    run = np.repeat(np.arange(len(many)), many)
+    inside = np.arange(len(run)) - np.repeat(np.cumsum(many) - many, many)
+    return run, inside, np.repeat(np.cumsum(size) - size, many) + inside
+
+
+def _packed(*parts: np.ndarray) -> bytes:
+    """Arrays in one payload, each after its number of bytes."""
+    return b"".join(part.nbytes.to_bytes(4, "little") + part.tobytes() for part in parts)
+
+
+def _unpacked(payload: pa.Scalar, *kinds) -> list[np.ndarray]:
+    raw, at, parts = payload.as_buffer(), 0, []
+    for kind in kinds:
+        size = int.from_bytes(raw[at : at + 4], "little")
+        parts.append(np.frombuffer(raw[at + 4 : at + 4 + size], kind))
+        at += 4 + size
+    return parts
+
+
 _RUN = np.dtype([("whole", "<u8"), ("owner", "<i8"), ("many", "<u2")])
 _SPAN = np.dtype([("whole", "<u8"), ("start", "<u2"), ("stop", "<u2")])
+# A string by the hash of its bytes, the smallest id that has it, and whether others in the block have it too.
+_STRING = np.dtype([("name", "<u8"), ("owner", "<i8"), ("several", "?")])
+
 
+def covered_spans(docs: DataFrame, length: int, short: int, frequent: int = 1000) -> tuple[DataFrame, DataFrame]:
+    """``docs`` by block, and for each block which strings of its runs repeat an earlier document.
 
-def covered_spans(docs: DataFrame, length: int, short: int) -> tuple[DataFrame, DataFrame]:
-    """``docs`` by block, and for each block which strings of its runs repeat an earlier document."""
+    Short strings with more than ``frequent`` different runs have their strings compared one by one."""
     width = shuffle_width(docs.sparkSession)
     blocks, buckets = 4 * width, width
     docs = docs.select("doc_id", "text", F.expr(f"cast(pmod(xxhash64(doc_id), {blocks}) as int)").alias("block"))
@@ -105,16 +149,20 @@ def covered_spans(docs: DataFrame, length: int, short: int) -> tuple[DataFrame,
         return hashes % np.uint64(buckets) << np.uint64(32) | hashes // np.uint64(buckets) & np.uint64(0xFFFFFFFF)
 
     def offer(group: pa.Table) -> pa.Table:
-        keys = np.unique(filed(_Block(group, length, short).short))
+        block = _Block(group, length, short)
+        keys, runs = np.unique(filed(block.short[block.owner == block.least]), return_counts=True)
         found, cuts = _cut((keys >> np.uint64(32)).astype(np.int64))
-        low = keys.astype(np.uint32)
-        return _messages(group["block"][0].as_py(), found, [low[a:b].tobytes() for a, b in zip(cuts, cuts[1:])])
+        low, more = keys.astype(np.uint32), (runs - 1).astype(np.uint32)
+        payloads = [_packed(low[a:b], low[a:b][more[a:b] > 0], more[a:b][more[a:b] > 0]) for a, b in zip(cuts, cuts[1:])]
+        return _messages(group["block"][0].as_py(), found, payloads)
 
     def match(group: pa.Table) -> pa.Table:
-        offers = [np.frombuffer(payload.as_buffer(), np.uint32) for payload in group["payload"]]
+        offers, again, more = zip(*(_unpacked(payload, np.uint32, np.uint32, np.uint32) for payload in group["payload"]))
         values, counts = np.unique(np.concatenate(offers), return_counts=True)
-        shared = values[counts > 1]
-        answers = [np.intersect1d(offer, shared, assume_unique=True).tobytes() for offer in offers]
+        shared, runs = values[counts > 1], counts.copy()
+        np.add.at(runs, np.searchsorted(values, np.concatenate(again)), np.concatenate(more))
+        many = values[runs > frequent]
+        answers = [_packed(*(np.intersect1d(offer, some, assume_unique=True) for some in (shared, many))) for offer in offers]
         return pa.table({"block": group["block"], "bucket": group["bucket"], "payload": pa.array(answers, pa.binary())})
 
     def send(group: pa.Table, answers: pa.Table) -> pa.Table:
@@ -122,42 +170,55 @@ def covered_spans(docs: DataFrame, length: int, short: int) -> tuple[DataFrame,
             return _messages(0, np.zeros(0, int), [])
         block = _Block(group, length, short)
         keys = filed(block.short)
-        shared = [
-            np.frombuffer(payload.as_buffer(), np.uint32).astype(np.uint64) | np.uint64(bucket) << np.uint64(32)
+        shared, common = zip(*(
+            [part.astype(np.uint64) | np.uint64(bucket) << np.uint64(32) for part in _unpacked(payload, np.uint32, np.uint32)]
             for bucket, payload in zip(answers["bucket"].to_pylist(), answers["payload"])
-        ]
+        )) if answers.num_rows else ((), ())
         # Short strings that several ids of this very block have count as shared too.
         order = np.lexsort((block.owner, keys))
         again = (keys[order][1:] == keys[order][:-1]) & (block.owner[order][1:] != block.owner[order][:-1])
         wanted = np.isin(keys, np.concatenate([*shared, keys[order][1:][again]]))
         chosen = np.flatnonzero(wanted & (block.owner == block.least))
         chosen = chosen[np.unique(block.whole[chosen], return_index=True)[1]]
+        alone = np.isin(keys[chosen], np.concatenate([np.zeros(0, np.uint64), *common]))
+        strings = single(block, chosen[alone])
+        chosen = chosen[~alone]
         chosen = chosen[np.argsort(keys[chosen], kind="stable")]
-        found, cuts = _cut((keys[chosen] >> np.uint64(32)).astype(np.int64))
+        to_runs, to_strings = (keys[chosen] >> np.uint64(32)).astype(np.int64), (strings["name"] % np.uint64(buckets)).astype(np.int64)
+        found = np.union1d(to_runs, to_strings)
+        cuts = [np.searchsorted(to, np.append(found, buckets)) for to in (to_runs, to_strings)]
         payloads = []
-        for a, b in zip(cuts, cuts[1:]):
+        for a, b, c, d in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:]):
             runs = chosen[a:b]
             head = np.empty(len(runs), _RUN)
             head["whole"], head["owner"], head["many"] = block.whole[runs], block.owner[runs], block.many[runs]
-            size = block.many[runs] + length - 1
-            at = np.repeat(block.first[runs] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-            payloads.append(len(runs).to_bytes(4, "little") + head.tobytes() + block.data[at].tobytes())
+            payloads.append(_packed(head, strings[c:d], content(block, runs)))
         return _messages(group["block"][0].as_py(), found, payloads)
 
+    def content(block: _Block, runs: np.ndarray) -> np.ndarray:
+        """The bytes of the given runs end to end."""
+        size = block.many[runs] + length - 1
+        return block.data[np.repeat(block.first[runs] - (np.cumsum(size) - size), size) + np.arange(size.sum())]
+
+    def single(block: _Block, runs: np.ndarray) -> np.ndarray:
+        """The different strings of the given runs, by bucket."""
+        run, _, start = _strings(block.many[runs], length)
+        names, owner = RollingHash(content(block, runs))(start, start + length), block.owner[runs][run]
+        order = np.lexsort((owner, names, names % np.uint64(buckets)))
+        names, cuts = _cut(names[order])
+        strings = np.empty(len(names), _STRING)
+        strings["name"], strings["owner"] = names, owner[order][cuts[:-1]]
+        strings["several"] = owner[order][cuts[1:] - 1] > strings["owner"]
+        return strings
+
     def sort(group: pa.Table) -> pa.Table:
-        heads, texts, source = [], [], []
-        for i, payload in enumerate(group["payload"]):
-            raw = payload.as_buffer()
-            runs = int.from_bytes(raw[:4], "little")
-            heads.append(np.frombuffer(raw, _RUN, runs, 4))
-            texts.append(np.frombuffer(raw, np.uint8, offset=4 + runs * _RUN.itemsize))
-            source.append(np.full(runs, i))
-        runs, data, source = np.concatenate(heads), np.concatenate(texts), np.concatenate(source)
-        many = runs["many"].astype(np.int64)
-        size = many + length - 1
-        run = np.repeat(np.arange(len(runs)), many)
-        inside = np.arange(len(run)) - np.repeat(np.cumsum(many) - many, many)
-        start = np.repeat(np.cumsum(size) - size, many) + inside
+        heads, strings, texts = zip(*(_unpacked(payload, _RUN, _STRING, np.uint8) for payload in group["payload"]))
+        repeated = earlier(strings)
+        source = np.repeat(np.arange(len(heads)), [len(head) for head in heads])
+        runs, data = np.concatenate(heads), np.concatenate(texts)
+        if not len(runs):
+            return answered(group, [np.zeros(0, _SPAN)] * len(heads), repeated)
+        run, inside, start = _strings(runs["many"].astype(np.int64), length)
         ranks = RollingHash(data)(start, start + length)
         prefix = np.zeros(len(start), dtype=np.uint64)
         for step in range(8):
@@ -174,9 +235,21 @@ def covered_spans(docs: DataFrame, length: int, short: int) -> tuple[DataFrame,
         spans = np.empty(len(opens), _SPAN)
         spans["whole"], spans["start"], spans["stop"] = runs["whole"][run[opens]], inside[opens], inside[closes] + length
         to = source[run[opens]]
-        return pa.table({
-            "block": group["block"], "bucket": group["bucket"], "payload": pa.array([spans[to == i].tobytes() for i in range(group.num_rows)], pa.binary())
-        })
+        return answered(group, [spans[to == i] for i in range(group.num_rows)], repeated)
+
+    def answered(group: pa.Table, spans: list[np.ndarray], repeated: list[np.ndarray]) -> pa.Table:
+        return pa.table({"block": group["block"], "bucket": group["bucket"], "payload": pa.array(map(_packed, spans, repeated), pa.binary())})
+
+    def earlier(offers: tuple[np.ndarray, ...]) -> list[np.ndarray]:
+        """Of each block's strings those that any of its documents repeats, with the smallest id of all."""
+        strings = np.concatenate(offers)
+        names, place = np.unique(strings["name"], return_inverse=True)
+        least = np.full(len(names), _LAST)
+        np.minimum.at(least, place, strings["owner"])
+        repeated = strings["several"] | (strings["owner"] > least[place])
+        strings["owner"] = least[place]
+        ends = np.cumsum([len(offer) for offer in offers])
+        return [strings[end - len(offer) : end][repeated[end - len(offer) : end]] for offer, end in zip(offers, ends)]
 
     offers = docs.groupBy("block").applyInArrow(offer, _MESSAGE)
     answers = offers.groupBy("bucket").applyInArrow(match, _MESSAGE)
@@ -184,7 +257,7 @@ def covered_spans(docs: DataFrame, length: int, short: int) -> tuple[DataFrame,
     return docs, runs.groupBy("bucket").applyInArrow(sort, _MESSAGE)
 
 
-def without_repeated_passages(docs: DataFrame, length: int = 50, short: int = 20) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, length: int = 50, short: int = 20, frequent: int = 1000) -> DataFrame:
     """For every row of ``docs(doc_id, text)``: the ``kept`` bytes, and the removed ``spans`` as byte offsets.
 
     A byte goes when it is covered by a string of ``length`` bytes that also starts in a document with a
@@ -192,7 +265,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 50, short: int = 20
     Repeats within one document, or between rows with the same id, stay; a null id comes after all others;
     null texts are empty, and texts shorter than ``length`` stay whole.
     """
-    docs, spans = covered_spans(docs, length, short)
+    docs, spans = covered_spans(docs, length, short, frequent)
 
     def cut(group: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(group, length, short) if group.num_rows else None
@@ -202,13 +275,19 @@ def without_repeated_passages(docs: DataFrame, length: int = 50, short: int = 20
             later = block.owner > block.least
             np.add.at(cover, block.first[later], 1)
             np.add.at(cover, block.first[later] + block.many[later] + length - 1, -1)
-            parts = np.concatenate([np.zeros(0, _SPAN), *(np.frombuffer(payload.as_buffer(), _SPAN) for payload in answers["payload"])])
+            found = [(np.zeros(0, _SPAN), np.zeros(0, _STRING)), *(_unpacked(payload, _SPAN, _STRING) for payload in answers["payload"])]
+            parts, strings = map(np.concatenate, zip(*found))
             order = np.argsort(block.whole, kind="stable")
             low, high = (np.searchsorted(block.whole[order], parts["whole"], side=side) for side in ("left", "right"))
             part = np.repeat(np.arange(len(parts)), high - low)
             run = order[np.repeat(low - (np.cumsum(high - low) - (high - low)), high - low) + np.arange(len(part))]
             np.add.at(cover, block.first[run] + parts["start"][part], 1)
             np.add.at(cover, block.first[run] + parts["stop"][part], -1)
+            strings = strings[np.argsort(strings["name"])]
+            start, which = block.places(strings["name"], length)
+            start = start[block.ids[np.searchsorted(block.bounds, start, side="right") - 1] > strings["owner"][which]]
+            np.add.at(cover, start, 1)
+            np.add.at(cover, start + length, -1)
             gone = np.cumsum(cover[:-1]) > 0
             for a, b in zip(block.bounds, block.bounds[1:]):
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], gone[a:b].view(np.int8), [0]])))
