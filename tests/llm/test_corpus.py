@@ -228,6 +228,17 @@ def test_secrets():
     assert not any(map(learned.accepts, ["antidisestablishmentarianis", "4929348385146306", "2021-01-01T00.00.00_backup"]))
 
 
+def test_learned_secrets_within_longer_stretches_and_short_ones():
+    # All keys are made up for this test.
+    chance = random.Random(6)
+    for size in (24, 6):
+        *keys, key = ["sk_" + "".join(chance.choices("0123456789abcdeg", k=size)) for _ in range(300)]
+        learned = credentials.Format(keys + [key])
+        for before, after in (("", ""), ("auth=", ""), ("https://a.example/get?sig=", "&x=1"), ("store/", "/file.txt"), ("see ", ".")):
+            found = credentials.secret_spans(before + key + after, [learned])
+            assert found == [(len(before), "learned", len(before) + len(key))], (before, after)
+
+
 def test_shards_move_rows_only_into_a_new_one(spark):
     found = sharding.sharded(spark.range(20000).withColumnRenamed("id", "doc_id"), 24).collect()
     counts = collections.Counter(r.shard for r in found)

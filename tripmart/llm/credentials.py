@@ -17,7 +17,7 @@ _VALUE = "A-Za-z0-9+/_.=-"
 _ASSIGN = re.compile(rf"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([{_VALUE}]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_TOKEN = re.compile(rf"[{_VALUE}]{{16,}}")
+_PARTS = re.compile("[=/.]")
 
 # Letters by the sets that key formats draw from, with the number of letters in each; other letters stand alone.
 _SETS = {"0123456789": 10, "abcdef": 6, "ghijklmnopqrstuvwxyz": 20, "ABCDEF": 6, "GHIJKLMNOPQRSTUVWXYZ": 20}
@@ -115,20 +115,32 @@ class Format:
                 else:
                     self.next[a][symbol] = [state, count]
 
-    def likelihood(self, text: str) -> float:
-        """Log-likelihood in bits per character; an unseen step costs 12 bits and starts over."""
+    def running(self, text: str) -> Iterator[float]:
+        """Log-likelihood in bits up to each character; an unseen step costs 12 bits and starts over."""
         state, bits = 0, 0.0
         for letter in text:
             symbol, within = _SYMBOLS.get(letter, (letter, 0.0))
             arc = self.next[state].get(symbol)
             bits -= within + (12.0 if arc is None else math.log2(self.visits[state] / arc[1]))
             state = 0 if arc is None else arc[0]
-        return bits / max(1, len(text))
+            yield bits
+
+    def likelihood(self, text: str) -> float:
+        """Log-likelihood in bits per character."""
+        return (list(self.running(text)) or [0.0])[-1] / max(1, len(text))
 
     def accepts(self, text: str) -> bool:
         """Whether ``text`` is as long and as likely as the examples are."""
         return self.shortest <= len(text) <= self.longest and self.likelihood(text) >= self.least
 
+    def reach(self, text: str, start: int, ends: set[int]) -> int:
+        """The last of ``ends`` up to which ``text``, which begins at ``start``, is accepted, or 0."""
+        last = 0
+        for length, bits in enumerate(self.running(text[: self.longest]), 1):
+            if length >= self.shortest and start + length in ends and bits / length >= self.least:
+                last = start + length
+        return last
+
 
 def learned_formats(docs: DataFrame, per_kind: int = 400, longest: int = 256) -> list[Format]:
     """One automaton for each kind of credential that the fixed patterns find in ``docs``.
@@ -153,17 +165,28 @@ def learned_formats(docs: DataFrame, per_kind: int = 400, longest: int = 256) ->
 def secret_spans(text: str, formats: list[Format]) -> list[tuple[int, str, int]]:
     """``(start, kind, end)`` of all secrets, by start and then kind as in ``KINDS``.
 
-    Every stretch of 16 or more credential characters with a digit that touches no known secret is scored
-    against every learned format."""
+    Stretches of credential characters with a digit that touch no known secret are scored against every learned
+    format: whole, and from and up to each ``=``, ``/`` and ``.`` in them, as in ``sig=<key>``.  The formats set
+    the length; of overlapping finds the first and longest counts."""
     found = [(start, KINDS.index(kind), end) for kind, start, end, _ in known_secrets(text)]
     if formats:
         taken = sorted((start, end) for start, _, end in found)
-        for match in _TOKEN.finditer(text):
+        shortest, longest = min(format_.shortest for format_ in formats), max(format_.longest for format_ in formats)
+        for match in re.finditer(rf"[{_VALUE}]{{{shortest},}}", text):
             value = match[0].rstrip(".=-")
-            end = match.start() + len(value)
-            if any(letter.isdigit() for letter in value) and not any(a < end and match.start() < b for a, b in taken):
-                if any(format_.accepts(value) for format_ in formats):
-                    found.append((match.start(), 3, end))
+            if not any(letter.isdigit() for letter in value):
+                continue
+            cuts, done = [cut.start() for cut in _PARTS.finditer(value)], 0
+            ends = {*cuts, len(value)}
+            for start in (0, *(cut + 1 for cut in cuts)):
+                if start < done or len(value) - start < shortest:
+                    continue
+                known = min((a for a, b in taken if b > match.start() + start), default=len(text)) - match.start()
+                part = value[start : max(start, min(known, start + longest))]
+                end = max(format_.reach(part, start, ends) for format_ in formats)
+                if any(letter.isdigit() for letter in value[start:end]):
+                    found.append((match.start() + start, 3, match.start() + end))
+                    done = end
     return [(start, KINDS[kind], end) for start, kind, end in sorted(found)]
 
 
