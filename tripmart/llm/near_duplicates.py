@@ -243,8 +243,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
       (:func:`linked_in_blocks`).
 
     Candidates are pruned on signatures (:func:`possible`), and the rest is confirmed on full sets, so no
-    link is false; a link at the limit is missed with a chance of about 5 in a million.  A text without
-    words, or a null one, has no shingles and is its own group.
+    link is false.  A link at the limit shares no band, and is missed, with a chance of about 370 in a million at
+    the default 80 hundredths and 5 in a million at 85.  A text without words, or a null one, has no shingles
+    and is its own group.
     """
     sketches = stored(sketched(docs, width, bands, rows).withColumn("node", F.monotonically_increasing_id()), "sketches")
     name = ["name1", "name2", "n_shingles"]
