@@ -106,6 +106,23 @@ def test_landed_files_keep_their_bytes(spark, scratch):
         assert open(landed[0], "rb").read() == open(path, "rb").read()
 
 
+def test_a_large_file_lands_in_ordered_parts(spark, scratch):
+    path = _write(f"{scratch}/src/green_tripdata_2019-03.csv", [f"{i},{'x' * (i % 7)}" for i in range(5000)], header="a,b")
+    settings = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        counts = land_raw_files(spark, [path], f"{scratch}/lake_parts").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert [r.lines for r in counts] == [5001]
+    landed = sorted(glob.glob(f"{scratch}/lake_parts/service=green/file_month=2019-03/part-*"))
+    assert len(landed) > 1
+    assert b"".join(open(part, "rb").read() for part in landed) == open(path, "rb").read()
+
+
 def test_partitioned_table_prunes_date_filters(spark, scratch):
     df = spark.createDataFrame(
         [(1, dt.datetime(2019, 6, d, 12)) for d in range(1, 31)] + [(2, dt.datetime(2019, 7, 1))],

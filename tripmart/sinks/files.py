@@ -46,12 +46,12 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str, service: str, months
 
 
 def land_raw_files(spark: SparkSession, paths: list[str], lake: str) -> DataFrame:
-    """Copy raw monthly text files into ``lake`` as one object per service and month.
+    """Copy raw monthly text files into ``lake``, in one folder per service and month.
 
-    Lines are read in parallel and regrouped per source file in their original order
-    (file block, then position within the block), so each landed object holds the source's
-    lines unchanged, carriage returns included; a last line without a line end gets one.  Returns one row per landed object: ``service``, ``file_month`` and its
-    ``lines``.
+    Lines are read in parallel and regrouped by file block in their original order, so a large
+    file spreads over tasks.  A folder's part files, in the order of their names, hold the source's
+    lines unchanged, carriage returns included; a last line without a line end gets one.  Returns one
+    row per folder: ``service``, ``file_month`` and its ``lines``.
     """
     lines = spark.read.option("lineSep", "\n").text(paths).select(
         "value",
@@ -65,7 +65,7 @@ def land_raw_files(spark: SparkSession, paths: list[str], lake: str) -> DataFram
         F.regexp_extract("_file", r"_tripdata_(\d{4}-\d{2})", 1).alias("file_month"),
     )
     (
-        keyed.repartition("service", "file_month")
+        keyed.repartitionByRange("service", "file_month", "_block")
         .sortWithinPartitions("service", "file_month", "_block", "_pos")
         .select("value", "service", "file_month")
         .write.mode("overwrite")
