@@ -346,7 +346,7 @@ def staging_reloaded_with_july(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "reload_staging")
     target, staging = _table_name("yellow_tripdata"), _table_name("yellow_tripdata_staging")
     keyed = keyed_yellow(_file(feed, "yellow", "2019-06"))
-    create_table_if_absent(spark, target, _target_schema(keyed), f"{base}/target")
+    create_table_if_absent(spark, target, _target_schema(keyed, "yellow"), f"{base}/target")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {staging} LIKE {target} USING parquet LOCATION '{base}/staging'")
     for month in ("2019-06", "2019-07"):
         reload_staging(spark, keyed_yellow(_file(feed, "yellow", month)), staging, target)
