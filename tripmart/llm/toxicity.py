@@ -365,7 +365,7 @@ def scored(docs: DataFrame, network: Network) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, 4 << 20):
+        for piece in pieces(batches, 1 << 20):
             found = pa.array(shared.value.scores(piece.column("text")), pa.float64())
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), found], ["doc_id", "score"])
 
@@ -385,7 +385,7 @@ def without_toxic(docs: DataFrame, network: Network) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, 4 << 20):
+        for piece in pieces(batches, 1 << 20):
             yield piece.filter(pa.array(shared.value.scores(piece.column("text")) < 0.5))
 
     return docs.mapInArrow(keep, docs.schema)
