@@ -13,6 +13,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +81,7 @@ class PerfectHash:
 class Encoder:
     """Encodes and decodes texts by a rank file (a base64 token and its rank on each line)."""
 
-    def __init__(self, path: str, split: str = SPLIT, remembered: int = 500_000):
+    def __init__(self, path: str, split: str = SPLIT, remembered: int = 300_000):
         with open(path, "rb") as lines:
             ranks = sorted((int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, lines))
         self.tokens = {rank: token for rank, token in ranks}
@@ -100,6 +101,8 @@ class Encoder:
         # What stretches encode to: those after a space, without it, and those that start without one.
         self.spaced: dict[str, tuple[int, ...]] = {}
         self.unspaced: dict[str, tuple[int, ...]] = {}
+        # What was remembered before these were last emptied.
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def rank(self, token: bytes) -> int:
         """The token's rank, or -1."""
@@ -156,10 +159,19 @@ class Encoder:
                     found[i] = self._learned(" " + stretches[i])
         return list(chain.from_iterable(found))
 
+    def stretch(self, stretch: str) -> tuple[int, ...]:
+        """The token ids of what stands between two cuts."""
+        return self._learned(stretch)
+
+    def spaced_stretch(self, stretch: str) -> tuple[int, ...]:
+        """The token ids of a stretch with a space before it."""
+        ids = self.spaced.get(stretch)
+        return self._learned(" " + stretch) if ids is None else ids
+
     def _learned(self, stretch: str) -> tuple[int, ...]:
         """Encode a stretch, piece by piece, and remember it."""
         memory, key = (self.spaced, stretch[1:]) if stretch[:1] == " " else (self.unspaced, stretch)
-        ids = memory.get(key)
+        ids = memory.get(key) or self.older.get(stretch)
         if ids is None:
             split = self._pieces(stretch)
             if len(split) == 1:
@@ -168,10 +180,13 @@ class Encoder:
                 ids = (rank,) if rank >= 0 else self.merged(raw)
             else:
                 ids = tuple(chain.from_iterable(map(self._learned, split)))
-            if len(memory) >= self.remembered:
-                memory.clear()
-            if len(key) < 64:
-                memory[key] = ids
+        if len(memory) >= self.remembered:
+            # Words that come again are taken over from the older ones; the others make room.
+            self.older = {f" {word}": known for word, known in self.spaced.items()} | self.unspaced
+            self.spaced.clear()
+            self.unspaced.clear()
+        if len(key) < 64:
+            memory[key] = ids
         return ids
 
     def _pieces(self, stretch: str) -> list[str]:
@@ -202,16 +217,36 @@ def _encode(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([piece.column("doc_id"), ids], ["doc_id", "ids"])
 
 
+def _stretches(texts: pa.Array) -> pa.Array:
+    """The stretches of each text, as :meth:`Encoder.encode` cuts them, without the spaces between."""
+    spaced = pc.match_substring_regex(texts, r"[\pZ\s\x0b\x1c-\x1f\x85] ")
+    cut = pa.array([_CUT.split(text) for text in texts.filter(spaced).to_pylist()], pa.large_list(pa.large_string()))
+    plain = pc.split_pattern(texts.filter(pc.invert(spaced)), " ").cast(cut.type)
+    place = np.argsort(np.argsort(spaced.to_numpy(zero_copy_only=False), kind="stable"))
+    return pa.concat_arrays([plain, cut]).take(pa.array(place))
+
+
 def _digest(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        column = batch.column("ids")
-        flat, ends = column.values.to_numpy().tolist(), column.offsets.tolist()
-        found = [
-            (len(ids), hashlib.sha256(encoder.written(ids)).hexdigest(), hashlib.sha256(encoder.decode(ids)).hexdigest())
-            for ids in (flat[start:end] for start, end in zip(ends, ends[1:]))
+    """Each different stretch of a piece is encoded, written and decoded once; texts are put together from the results."""
+    for piece in pieces(batches):
+        cut = _stretches(piece.column("text").cast(pa.large_string()).fill_null(""))
+        starts = cut.offsets.to_numpy()[:-1] - cut.offsets[0].as_py()
+        words = cut.flatten().dictionary_encode()
+        known, which = words.dictionary.to_pylist(), words.indices.to_numpy().astype(np.int64)
+        # A text's first stretch has no space before it.
+        opening, where = np.unique(which[starts], return_inverse=True)
+        which[starts] = len(known) + where
+        ids = [*map(encoder.spaced_stretch, known), *(encoder.stretch(known[i]) for i in opening)]
+        written, decoded = (pa.array(map(turn, ids), pa.large_binary()).take(pa.array(which)) for turn in (encoder.written, encoder.decode))
+        written, decoded = (pc.binary_join(pa.LargeListArray.from_arrays(cut.offsets, part), pa.scalar(gap, part.type)) for part, gap in ((written, b" "), (decoded, b"")))
+        counts = np.add.reduceat(np.fromiter(map(len, ids), np.int64, len(ids))[which], starts)
+        columns = [
+            piece.column("doc_id"),
+            pa.array(counts, pa.int64()),
+            # An empty first stretch leaves a space in front.
+            pa.array([hashlib.sha256(text.as_buffer()[text.as_buffer()[:1] == b" " :]).hexdigest() for text in written], pa.string()),
+            pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in decoded], pa.string()),
         ]
-        counts, written, back = zip(*found) if found else ((), (), ())
-        columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(written, pa.string()), pa.array(back, pa.string())]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
 
@@ -235,7 +270,7 @@ def encoded_documents(docs: DataFrame, tokenizer_folder: str | None = None) -> D
     Both steps run in the same Python worker, so the ids needn't leave it and the vocabulary is held once."""
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(rank_file(tokenizer_folder)))
     return docs.select("doc_id", "text").mapInArrow(
-        lambda batches: _digest(_encode(batches, shared.value), shared.value),
+        lambda batches: _digest(batches, shared.value),
         "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string",
     )
 
