@@ -7,8 +7,9 @@ suffixes of a corpus would ship every byte ``length`` times.  Instead the work i
    hash.  Equal strings have it at the same offset, wherever they stand, which is what a difference cover
    provides, with a third of its positions.
 2. Positions whose short string occurs in one document only drop out, with all suffixes around them.
-3. The remaining suffixes go into buckets by the short string, and one bucket at a time is sorted: by
-   the first eight bytes, and where those tie, by a precomputed rank (a hash) of the string's whole length.
+3. The remaining suffixes go into buckets by the short string, and each bucket is sorted one range of short
+   strings at a time: by the first eight bytes, and where those tie, by a precomputed rank (a hash) of the
+   string's whole length.  Neighbours of equal rank are then compared byte by byte.
 4. A short string that very many runs share, such as a line found in many documents among different
    neighbours, would fill one bucket.  Its strings go into buckets by the hash of their whole length instead,
    each once from a block, with the smallest id there.
@@ -80,8 +81,9 @@ class _Block:
         np.minimum.at(least, place, self.owner)
         self.least = least[place]
 
-    def places(self, names: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where the strings with the given hashes (sorted) start, and the number of each one's hash."""
+    def places(self, strings: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the given strings (sorted by hash) start in the texts, and the number of each one found."""
+        names = strings["name"]
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
         few = np.uint64((1 << 20) - 1)
         seen = np.zeros(1 << 20, dtype=bool)
@@ -92,6 +94,9 @@ class _Block:
             which = np.minimum(np.searchsorted(names, hashes[here]), len(names) - 1)
             ends = self.bounds[np.searchsorted(self.bounds, here + at, side="right")]
             real = (names[which] == hashes[here]) & (here + at + length <= ends)
+            here, which = here[real], which[real]
+            heads = _eights(self.data[(here + at)[:, None] + np.arange(8)].ravel())[::8]
+            real = heads == strings["head"][which]
             found.append((here[real] + at, which[real]))
         return tuple(np.concatenate(column) for column in zip(*found))
 
@@ -108,6 +113,14 @@ def _cut(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.append(first, len(keys))
 
 
+def _eights(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place, as a number that sorts like them."""
+    found = np.zeros(max(len(data) - 7, 0), dtype=np.uint64)
+    for step in range(8):
+        found = found << np.uint64(8) | data[step : step + len(found)]
+    return found
+
+
 def _strings(many: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For runs whose bytes lie end to end: each string's run, its place in the run, and its first byte."""
     size = many + length - 1
@@ -130,16 +143,18 @@ def _unpacked(payload: pa.Scalar, *kinds) -> list[np.ndarray]:
     return parts
 
 
-_RUN = np.dtype([("whole", "<u8"), ("owner", "<i8"), ("many", "<u2")])
+_RUN = np.dtype([("whole", "<u8"), ("owner", "<i8"), ("short", "<u4"), ("many", "<u2")])
 _SPAN = np.dtype([("whole", "<u8"), ("start", "<u2"), ("stop", "<u2")])
-# A string by the hash of its bytes, the smallest id that has it, and whether others in the block have it too.
-_STRING = np.dtype([("name", "<u8"), ("owner", "<i8"), ("several", "?")])
+# A string by the hash of its bytes and the first eight of them, the smallest id that has it, and whether others in
+# the block have it too.
+_STRING = np.dtype([("name", "<u8"), ("head", "<u8"), ("owner", "<i8"), ("several", "?")])
 
 
-def covered_spans(docs: DataFrame, length: int, short: int, frequent: int = 1000) -> tuple[DataFrame, DataFrame]:
+def covered_spans(docs: DataFrame, length: int, short: int, frequent: int = 1000, at_once: int = 1 << 18) -> tuple[DataFrame, DataFrame]:
     """``docs`` by block, and for each block which strings of its runs repeat an earlier document.
 
-    Short strings with more than ``frequent`` different runs have their strings compared one by one."""
+    Short strings with more than ``frequent`` different runs have their strings compared one by one.  About
+    ``at_once`` strings are expanded and sorted together."""
     width = shuffle_width(docs.sparkSession)
     blocks, buckets = 4 * width, width
     docs = docs.select("doc_id", "text", F.expr(f"cast(pmod(xxhash64(doc_id), {blocks}) as int)").alias("block"))
@@ -192,6 +207,7 @@ def covered_spans(docs: DataFrame, length: int, short: int, frequent: int = 1000
             runs = chosen[a:b]
             head = np.empty(len(runs), _RUN)
             head["whole"], head["owner"], head["many"] = block.whole[runs], block.owner[runs], block.many[runs]
+            head["short"] = keys[runs].astype(np.uint32)
             payloads.append(_packed(head, strings[c:d], content(block, runs)))
         return _messages(group["block"][0].as_py(), found, payloads)
 
@@ -203,12 +219,14 @@ def covered_spans(docs: DataFrame, length: int, short: int, frequent: int = 1000
     def single(block: _Block, runs: np.ndarray) -> np.ndarray:
         """The different strings of the given runs, by bucket."""
         run, _, start = _strings(block.many[runs], length)
-        names, owner = RollingHash(content(block, runs))(start, start + length), block.owner[runs][run]
-        order = np.lexsort((owner, names, names % np.uint64(buckets)))
-        names, cuts = _cut(names[order])
-        strings = np.empty(len(names), _STRING)
-        strings["name"], strings["owner"] = names, owner[order][cuts[:-1]]
-        strings["several"] = owner[order][cuts[1:] - 1] > strings["owner"]
+        data = content(block, runs)
+        names, heads, owner = RollingHash(data)(start, start + length), _eights(data)[start], block.owner[runs][run]
+        order = np.lexsort((owner, heads, names, names % np.uint64(buckets)))
+        new = np.append(True, (names[order][1:] != names[order][:-1]) | (heads[order][1:] != heads[order][:-1]))[: len(order)]
+        first = np.flatnonzero(new)
+        strings = np.empty(len(first), _STRING)
+        strings["name"], strings["head"], strings["owner"] = names[order][first], heads[order][first], owner[order][first]
+        strings["several"] = owner[order][np.append(first[1:], len(order)) - 1] > strings["owner"] if len(first) else False
         return strings
 
     def sort(group: pa.Table) -> pa.Table:
@@ -216,26 +234,42 @@ def covered_spans(docs: DataFrame, length: int, short: int, frequent: int = 1000
         repeated = earlier(strings)
         source = np.repeat(np.arange(len(heads)), [len(head) for head in heads])
         runs, data = np.concatenate(heads), np.concatenate(texts)
-        if not len(runs):
-            return answered(group, [np.zeros(0, _SPAN)] * len(heads), repeated)
+        size = runs["many"].astype(np.int64) + length - 1
+        begin = np.cumsum(size) - size
+        order = np.argsort(runs["short"], kind="stable")
+        # Cut into ranges of about as many strings each, and never between runs of the same short string.
+        short, before = runs["short"][order], np.cumsum(runs["many"][order], dtype=np.int64)
+        opens = np.flatnonzero(np.append(True, short[1:] != short[:-1])) if len(runs) else np.zeros(0, int)
+        opens = opens[np.unique(before[opens] // at_once, return_index=True)[1]] if len(runs) else opens
+        found = [(np.zeros(0, _SPAN), np.zeros(0, np.int64))]
+        for some in np.split(order, opens[1:]) if len(runs) else []:
+            total = np.cumsum(size[some])
+            bytes_ = data[np.repeat(begin[some] - (total - size[some]), size[some]) + np.arange(total[-1])]
+            run, spans = later(runs[some], bytes_)
+            found.append((spans, source[some][run]))
+        spans, to = map(np.concatenate, zip(*found))
+        return answered(group, [spans[to == i] for i in range(group.num_rows)], repeated)
+
+    def later(runs: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which strings of the given runs, whose bytes lie end to end, repeat one of a smaller id: runs and spans."""
         run, inside, start = _strings(runs["many"].astype(np.int64), length)
-        ranks = RollingHash(data)(start, start + length)
-        prefix = np.zeros(len(start), dtype=np.uint64)
-        for step in range(8):
-            prefix = prefix << np.uint64(8) | data[start + step]
-        order = np.lexsort((ranks, prefix))
-        new = np.append(True, (ranks[order][1:] != ranks[order][:-1]) | (prefix[order][1:] != prefix[order][:-1]))
-        least = np.minimum.reduceat(runs["owner"][run[order]], np.flatnonzero(new))
+        ranks, eights = RollingHash(data)(start, start + length), _eights(data)
+        order = np.lexsort((ranks, eights[start]))
+        place, owner = start[order], runs["owner"][run[order]]
+        same = ranks[order][1:] == ranks[order][:-1]
+        for step in [*range(0, length - 8, 8), length - 8]:
+            same[same] = eights[place[1:][same] + step] == eights[place[:-1][same] + step]
+        new = np.append(True, ~same)
+        least = np.minimum.reduceat(owner, np.flatnonzero(new))
         repeats = np.zeros(len(start), dtype=bool)
-        repeats[order] = runs["owner"][run[order]] > least[np.cumsum(new) - 1]
+        repeats[order] = owner > least[np.cumsum(new) - 1]
         edge = np.append(True, (run[1:] != run[:-1]) | (repeats[1:] != repeats[:-1]))
         opens = np.flatnonzero(edge)
         closes = np.append(opens[1:], len(run)) - 1
         opens, closes = opens[repeats[opens]], closes[repeats[opens]]
         spans = np.empty(len(opens), _SPAN)
         spans["whole"], spans["start"], spans["stop"] = runs["whole"][run[opens]], inside[opens], inside[closes] + length
-        to = source[run[opens]]
-        return answered(group, [spans[to == i] for i in range(group.num_rows)], repeated)
+        return run[opens], spans
 
     def answered(group: pa.Table, spans: list[np.ndarray], repeated: list[np.ndarray]) -> pa.Table:
         return pa.table({"block": group["block"], "bucket": group["bucket"], "payload": pa.array(map(_packed, spans, repeated), pa.binary())})
@@ -243,7 +277,7 @@ def covered_spans(docs: DataFrame, length: int, short: int, frequent: int = 1000
     def earlier(offers: tuple[np.ndarray, ...]) -> list[np.ndarray]:
         """Of each block's strings those that any of its documents repeats, with the smallest id of all."""
         strings = np.concatenate(offers)
-        names, place = np.unique(strings["name"], return_inverse=True)
+        names, place = np.unique(strings[["name", "head"]], return_inverse=True)
         least = np.full(len(names), _LAST)
         np.minimum.at(least, place, strings["owner"])
         repeated = strings["several"] | (strings["owner"] > least[place])
@@ -284,7 +318,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 50, short: int = 20
             np.add.at(cover, block.first[run] + parts["start"][part], 1)
             np.add.at(cover, block.first[run] + parts["stop"][part], -1)
             strings = strings[np.argsort(strings["name"])]
-            start, which = block.places(strings["name"], length)
+            start, which = block.places(strings, length)
             start = start[block.ids[np.searchsorted(block.bounds, start, side="right") - 1] > strings["owner"][which]]
             np.add.at(cover, start, 1)
             np.add.at(cover, start + length, -1)
