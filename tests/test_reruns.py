@@ -1,6 +1,8 @@
 """Loads that are repeated or stopped half-way, and inputs at the edge of what counts as valid."""
 
 import datetime as dt
+import glob
+import gzip
 import os
 import subprocess
 import sys
@@ -44,15 +46,57 @@ def test_green_backfill_inserts_nothing_twice(spark, scratch, tables):
     assert counts[0] == counts[1] > 0
 
 
+def _yellow_file(folder, month, *rows):
+    """A made-up monthly file; rows differ in their pickup minute only."""
+    with open(f"{folder}/yellow_tripdata_{month}.csv", "w") as file:
+        file.write(",".join(YELLOW) + "\n")
+        for minute in rows:
+            file.write(f"1,2019-06-01 10:{minute:02d}:00,2019-06-01 11:00:00,1,2.5,1,N,132,48,1" + ",1.0" * 8 + "\n")
+
+
+def _stored(spark, folder):
+    return sorted((row.filename[-11:-4], row.tpep_pickup_datetime.minute) for row in spark.read.parquet(folder).collect())
+
+
 def test_stream_starts_over_after_a_stop_in_its_first_write(spark, scratch):
     os.makedirs(f"{scratch}/target/_temporary/0")
     os.makedirs(f"{scratch}/in")
-    with open(f"{scratch}/in/yellow_tripdata_2019-06.csv", "w") as file:
-        file.write(",".join(YELLOW) + "\n1,2019-06-01 10:00:00,2019-06-01 10:12:00,1,2.5,1,N,132,48,1" + ",1.0" * 8 + "\n")
+    _yellow_file(f"{scratch}/in", "2019-06", 0)
     ingest_new_files(spark, f"{scratch}/in", f"{scratch}/target", schemas.YELLOW_RAW, f"{scratch}/checkpoint")
     assert spark.read.parquet(f"{scratch}/target").count() == 1
 
 
+def test_a_batch_stopped_half_way_is_repeated_whole(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    args = [spark, f"{scratch}/in", f"{scratch}/target", schemas.YELLOW_RAW, f"{scratch}/checkpoint"]
+    _yellow_file(f"{scratch}/in", "2019-06", 1, 1, 2)
+    ingest_new_files(*args)
+    # The second file repeats a trip of the first, and two of its own.
+    _yellow_file(f"{scratch}/in", "2019-07", 2, 3, 3, 3, 4, 4)
+    ingest_new_files(*args)
+    whole = [("2019-06", 1)] * 2 + [("2019-06", 2)] + [("2019-07", 3)] * 3 + [("2019-07", 4)] * 2
+    assert _stored(spark, f"{scratch}/target") == whole
+    # Back to where a stop within the second batch leaves things: not committed, and half of its rows stored.
+    for file in ("1", ".1.crc"):
+        os.remove(f"{scratch}/checkpoint/commits/{file}")
+    (second,) = glob.glob(f"{scratch}/target/load_batch=*-*-*-*-*-1")
+    half = spark.read.parquet(second).where("minute(tpep_pickup_datetime) = 3").limit(1).toPandas()
+    spark.createDataFrame(half, spark.read.parquet(second).schema).write.mode("overwrite").partitionBy("pickup_month").parquet(second)
+    assert len(_stored(spark, f"{scratch}/target")) == 4
+    ingest_new_files(*args)
+    assert _stored(spark, f"{scratch}/target") == whole
+    ingest_new_files(*args)
+    assert _stored(spark, f"{scratch}/target") == whole
+
+
+def test_a_stream_rejects_a_header_in_another_order(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/yellow_tripdata_2019-06.csv", "w") as file:
+        file.write(",".join(reversed(YELLOW)) + "\n" + ",".join("1" for _ in YELLOW) + "\n")
+    with pytest.raises(Exception):
+        ingest_new_files(spark, f"{scratch}/in", f"{scratch}/target", schemas.YELLOW_RAW, f"{scratch}/checkpoint")
+
+
 def test_report_finds_a_late_trip_in_a_later_file(spark, scratch, tables):
     late = _trips(spark, dt.datetime(2019, 6, 30, 12), name="yellow_tripdata_2019-09.csv")
     store = daily_report.DailyReportStore(f"{scratch}/i", f"{scratch}/s", f"{scratch}/r")
@@ -76,13 +120,21 @@ def test_malformed_csv_fails_every_read(spark, scratch, text):
         read_csv_typed(spark, f"{scratch}/x.csv", "a int, b int").select("a").collect()
 
 
-def test_landed_files_keep_carriage_returns(spark, scratch):
-    path = f"{scratch}/green_tripdata_2019-01.csv"
-    with open(path, "wb") as file:
-        file.write(b"a,b\r\n1,2\r\n")
-    land_raw_files(spark, [path], f"{scratch}/lake")
-    landed = [f"{d}/{f}" for d, _, files in os.walk(f"{scratch}/lake") for f in files if f.startswith("part-")]
-    assert [open(f, "rb").read() for f in landed] == [b"a,b\r\n1,2\r\n"]
+def test_landed_files_are_single_objects_of_the_same_bytes(spark, scratch):
+    # Made-up files: carriage returns, no final line end, empty lines, bytes that aren't text, and a packed one.
+    texts = {"green_tripdata_2019-01.csv": b"a,b\r\n1,2\r\n", "green_tripdata_2019-02.csv": b"a,b\n\n1,2", "fhv_tripdata_2019-01.csv": b"\xff\x00\n"}
+    for name, text in texts.items():
+        with open(f"{scratch}/{name}", "wb") as file:
+            file.write(text)
+    texts["yellow_tripdata_2019-01.csv"] = b"a\n" * 3_000_000
+    with gzip.open(f"{scratch}/yellow_tripdata_2019-01.csv.gz", "wb", compresslevel=1) as file:
+        file.write(texts["yellow_tripdata_2019-01.csv"])
+    paths = [f"{scratch}/{name}" + (".gz" if name.startswith("yellow") else "") for name in texts]
+    for _ in range(2):
+        lines = {(row.service, row.file_month): row.lines for row in land_raw_files(spark, paths, f"{scratch}/lake").collect()}
+    landed = {file: open(f"{folder}/{file}", "rb").read() for folder, _, files in os.walk(f"{scratch}/lake") for file in files if not file.startswith(".")}
+    assert landed == texts
+    assert lines == {("green", "2019-01"): 2, ("green", "2019-02"): 3, ("fhv", "2019-01"): 1, ("yellow", "2019-01"): 3_000_000}
 
 
 def test_stored_tables_work_without_a_configured_folder(tables, scratch):

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tripmart import schemas
 from tripmart.functions.dates import month_start
@@ -198,7 +199,8 @@ def keyed_trips(rows: DataFrame, service: str, binary_id: bool | None = None) ->
 
 
 def _target_schema(keyed: DataFrame, service: str):
-    return schemas.with_comments(keyed.schema, schemas.YELLOW_TARGET_COMMENTS if service == "yellow" else schemas.GREEN_TARGET_COMMENTS)
+    binary_id = isinstance(keyed.schema["unique_row_id"].dataType, BinaryType)
+    return schemas.with_comments(keyed.schema, schemas.target_comments(service, binary_id))
 
 
 def _with_month(df: DataFrame, ts_col: str) -> DataFrame:

@@ -5,6 +5,8 @@ Layouts are written as Spark DDL so they read like the table definitions they st
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Yellow feed: 18 columns in source-file order.
@@ -109,7 +111,6 @@ DAILY_REPORT = (
 
 # Descriptions stored with the keyed yellow load target.
 YELLOW_TARGET_COMMENTS = {
-    "unique_row_id": "MD5 row id over vendor, times, locations, fare and distance",
     "filename": "Monthly source file the row was loaded from",
     "VendorID": "Technology provider code",
     "tpep_pickup_datetime": "Meter start, wall clock",
@@ -134,7 +135,6 @@ YELLOW_TARGET_COMMENTS = {
 # Descriptions stored with the keyed green load target.
 GREEN_TARGET_COMMENTS = {
     **{name: text for name, text in YELLOW_TARGET_COMMENTS.items() if not name.startswith("tpep_")},
-    "unique_row_id": "MD5 row id over vendor, times and locations",
     "lpep_pickup_datetime": "Meter start, wall clock",
     "lpep_dropoff_datetime": "Meter stop, wall clock",
     "ehail_fee": "Fee for trips hailed by app",
@@ -171,6 +171,18 @@ def names(ddl: str) -> list[str]:
     return [name for name, _ in columns(ddl)]
 
 
+def target_comments(service: str, binary_id: bool = False) -> dict[str, str]:
+    """Column descriptions of a service's keyed load target.  Row ids of 16 bytes cover fewer fields than text ones."""
+    comments = YELLOW_TARGET_COMMENTS if service == "yellow" else GREEN_TARGET_COMMENTS
+    fields = "vendor, times and locations" if binary_id else "vendor, times, locations, fare and distance"
+    return comments | {"unique_row_id": f"MD5 row id over {fields}"}
+
+
+def described(df: DataFrame, comments: dict[str, str]) -> DataFrame:
+    """``df`` with column descriptions, which Parquet files written from it keep."""
+    return df.select(*[F.col(c).alias(c, metadata={"comment": comments[c]}) if c in comments else F.col(c) for c in df.columns])
+
+
 def with_comments(schema: StructType, comments: dict[str, str]) -> StructType:
     """Attach column descriptions as ``comment`` metadata."""
     fields = []

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +14,7 @@ from pyspark.sql.types import StructType
 from tripmart.sinks.tables import overwrite_partitions
 from tripmart.sources.csv import read_csv_typed
 from tripmart.sources.files import monthly_file_name
+from tripmart.sources.storage import opened
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -45,33 +51,37 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str, service: str, months
     return list(found)
 
 
+def _copied(source: str, target: str) -> None:
+    """Stream one file's bytes to ``target``, which appears only once it is complete."""
+    sources, inner = opened(source)
+    lake, place = opened(target)
+    lake.create_dir(place.rsplit("/", 1)[0], recursive=True)
+    arriving = f"{place.rsplit('/', 1)[0]}/_{uuid.uuid4().hex}"
+    with sources.open_input_stream(inner) as read, lake.open_output_stream(arriving, compression=None) as write:
+        while block := read.read(8 << 20):
+            write.write(block)
+    lake.move(arriving, place)
+
+
 def land_raw_files(spark: SparkSession, paths: list[str], lake: str) -> DataFrame:
-    """Copy raw monthly text files into ``lake``, in one folder per service and month.
+    """Copy raw monthly text files into ``lake``, as one object per service and month.
 
-    Lines are read in parallel and regrouped by file block in their original order, so a large
-    file spreads over tasks.  A folder's part files, in the order of their names, hold the source's
-    lines unchanged, carriage returns included; a last line without a line end gets one.  Returns one
-    row per folder: ``service``, ``file_month`` and its ``lines``.
+    Each task streams whole files, byte for byte; compressed ones (``.gz``) are unpacked on the way.  An
+    object lies at ``service=.../file_month=.../`` under its monthly name, and landing it again replaces it.
+    Returns one row per object: ``service``, ``file_month`` and its ``lines``.
     """
-    lines = spark.read.option("lineSep", "\n").text(paths).select(
-        "value",
-        F.col("_metadata.file_name").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    keyed = lines.select(
-        "value", "_block", "_pos",
-        F.regexp_extract("_file", r"^([a-z]+)_tripdata_", 1).alias("service"),
-        F.regexp_extract("_file", r"_tripdata_(\d{4}-\d{2})", 1).alias("file_month"),
-    )
-    (
-        keyed.repartitionByRange("service", "file_month", "_block")
-        .sortWithinPartitions("service", "file_month", "_block", "_pos")
-        .select("value", "service", "file_month")
-        .write.mode("overwrite")
-        .partitionBy("service", "file_month")
-        .option("lineSep", "\n")
-        .text(lake)
-    )
-    landed = spark.read.option("lineSep", "\n").text(lake)
-    return landed.groupBy("service", "file_month").agg(F.count(F.lit(1)).alias("lines"))
+    def land(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                name = re.fullmatch(r"(([a-z]+)_tripdata_(\d{4}-\d{2})\.csv)(\.gz)?", path.rsplit("/", 1)[1])
+                _copied(path, f"{lake}/service={name[2]}/file_month={name[3]}/{name[1]}")
+            yield batch
+
+    files = spark.createDataFrame([(path,) for path in paths], "path string")
+    # One file a task; the count runs the copies.
+    landed = files.repartitionByRange(len(paths), "path").mapInArrow(land, files.schema).count()
+    if landed != len(paths):
+        raise RuntimeError(f"{landed} of {len(paths)} files were landed")
+    layout = "value string, service string, file_month string"
+    lines = spark.read.schema(layout).option("lineSep", "\n").text(lake)
+    return lines.groupBy("service", "file_month").agg(F.count(F.lit(1)).alias("lines"))

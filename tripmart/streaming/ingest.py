@@ -4,6 +4,10 @@ A file-source stream picks up new monthly CSV files in a folder; each micro-batc
 through the insert-only merge of the monthly loads.  Progress lives in the checkpoint, so a
 stopped job resumes with the files it has not committed, and ``availableNow`` makes one run
 process what is present and stop.
+
+Every micro-batch writes to a partition of its own, named after the stream and the batch.  A
+batch that was stopped half-way is repeated by the stream: it then replaces that partition and
+compares itself only with the others, so neither its rows nor their repeats get lost or doubled.
 """
 
 from __future__ import annotations
@@ -12,12 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripmart import schemas
 from tripmart.functions.dates import month_start
-from tripmart.functions.keys import YELLOW_ROW_ID_FIELDS, row_id_text
-from tripmart.operators.incremental import insert_new_rows
+from tripmart.functions.keys import GREEN_ROW_ID_FIELDS, YELLOW_ROW_ID_FIELDS, row_id_text
+from tripmart.operators.incremental import merge_insert_new
+from tripmart.sinks.tables import table_exists
 from tripmart.sources.csv import TIME_FORMAT
 from tripmart.sources.files import file_month
 
+ROW_ID_FIELDS = {"yellow": YELLOW_ROW_ID_FIELDS, "green": GREEN_ROW_ID_FIELDS}
+
 
 def earliest_file_rows(batch: DataFrame) -> DataFrame:
     """Rows of each row id's earliest file within the batch (all of them, repeats kept)."""
@@ -26,32 +34,43 @@ def earliest_file_rows(batch: DataFrame) -> DataFrame:
     return keyed.join(first, ["unique_row_id", "_file_month"], "left_semi").drop("_file_month")
 
 
-def merge_micro_batch(spark: SparkSession, path: str, columns: list[str]):
-    """The ``foreachBatch`` function: key the batch, keep each id's earliest file, and
-    insert ids not yet stored.  Re-running a batch after a failure inserts nothing twice."""
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        keyed = batch.select(row_id_text(batch, YELLOW_ROW_ID_FIELDS).alias("unique_row_id"), *columns)
-        rows = earliest_file_rows(keyed)
-        rows = rows.withColumn("pickup_month", month_start(F.col("tpep_pickup_datetime")))
-        insert_new_rows(batch.sparkSession, path, rows, ["unique_row_id"], "pickup_month")
+def merge_batch(batch: DataFrame, path: str, name: str, service: str) -> None:
+    """Insert the rows of ``batch`` whose id no other batch stored, as the batch ``name``.
 
-    return apply
+    Whatever an earlier attempt at this batch left behind is replaced.  The stored table is
+    partitioned by batch and pickup month; a row id includes the pickup time, so only the months the
+    batch's pickups fall in are compared.
+    """
+    spark = batch.sparkSession
+    pickup = schemas.PICKUP_COLUMN[service]
+    keyed = batch.select(row_id_text(batch, ROW_ID_FIELDS[service]).alias("unique_row_id"), *batch.columns)
+    keyed = schemas.described(keyed, schemas.target_comments(service)).withColumn("pickup_month", month_start(F.col(pickup)))
+    rows = earliest_file_rows(keyed)
+    if table_exists(spark, path):
+        months = [row[0] for row in batch.select(month_start(F.col(pickup))).distinct().collect()]
+        touched = F.col("pickup_month").isin([m for m in months if m is not None])
+        layout = StructType(keyed.schema.fields).add("load_batch", "string")
+        stored = spark.read.schema(layout).parquet(path).where(F.col("load_batch") != name)
+        stored = stored.where(touched | F.col("pickup_month").isNull() if None in months else touched)
+        rows = merge_insert_new(stored, rows, ["unique_row_id", "pickup_month"])
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("pickup_month").parquet(f"{path}/load_batch={name}")
 
 
 def ingest_new_files(spark: SparkSession, source_dir: str, path: str, schema: StructType | str,
-                     checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Load every monthly yellow CSV file under ``source_dir`` not loaded before into the
+                     checkpoint: str, max_files_per_trigger: int | None = None, service: str = "yellow") -> None:
+    """Load every monthly CSV file of ``service`` under ``source_dir`` not loaded before into the
     keyed table at ``path``, then stop.
 
     Files are taken in arrival order; ``max_files_per_trigger`` bounds a micro-batch.
     Within a batch, a row id present in several files keeps its earliest file's rows, as a
-    month-by-month load would.
+    month-by-month load would.  A file whose header names other columns, or another order, fails.
     """
     target = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reader = (
         spark.readStream.schema(target)
         .option("header", True)
+        .option("columnPruning", False)
+        .option("enforceSchema", False)
         .option("timestampNTZFormat", TIME_FORMAT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -60,9 +79,14 @@ def ingest_new_files(spark: SparkSession, source_dir: str, path: str, schema: St
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.csv(source_dir).withColumn("filename", F.col("_metadata.file_name"))
-    columns = [f.name for f in target.fields] + ["filename"]
+
+    def merge(batch: DataFrame, number: int) -> None:
+        # The id is kept in the checkpoint, so it stays the same when the stream is started again.
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        merge_batch(batch, path, f"{stream_id}-{number}", service)
+
     query = (
-        stream.writeStream.foreachBatch(merge_micro_batch(spark, path, columns))
+        stream.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
