@@ -16,13 +16,13 @@ import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-import pyarrow.fs
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.common import pieces, shuffle_width, stored, table
 from tripmart.session import run_dir
+from tripmart.sources.storage import opened
 
 # The seek table is a skippable frame: marker and size, two sizes for each frame, then the number of frames, a
 # byte of flags (128: each frame has a checksum too) and the closing marker.
@@ -35,12 +35,6 @@ _INDEX = "page_id long, archive string, frame int, offset long, length long"
 _RECORD = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 
 
-def _opened(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """File system and inner path of a shared folder or file, local or remote."""
-    local = re.sub(r"^file:/+", "/", path)
-    return (pyarrow.fs.LocalFileSystem(), local) if local.startswith("/") else pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
-
-
 def digest(payload: bytes) -> str:
     """SHA-1 in base32, as archives state it."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -90,7 +84,7 @@ class ArchiveWriter:
 
     def __init__(self, folder: str, frame_bytes: int):
         self.path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}.warc.zst"
-        files, inner = _opened(self.path)
+        files, inner = opened(self.path)
         files.create_dir(inner.rsplit("/", 1)[0], recursive=True)
         self.out, self.frame_bytes = files.open_output_stream(inner, compression=None), frame_bytes
         self.waiting, self.size, self.written = [], 0, 0
@@ -126,7 +120,7 @@ class ArchiveReader:
     """Reads single frames of an archive by its seek table."""
 
     def __init__(self, path: str):
-        files, inner = _opened(path)
+        files, inner = opened(path)
         self.file = files.open_input_file(inner)
         count, flags, closing = _FOOT.unpack(self._read(self.file.size() - _FOOT.size, _FOOT.size))
         if closing != _CLOSING:
