@@ -89,3 +89,35 @@ def test_append_new_columns_widens_with_nulls(spark):
     new = spark.createDataFrame([(2, "b", 0.5)], "k int, v string, extra double")
     got = sorted(repr(tuple(r)) for r in inc.append_new_columns(old, new).collect())
     assert got == sorted([repr((1, "a", None)), repr((2, "b", 0.5))])
+
+
+def _files(path):
+    return {f"{folder}/{file}" for folder, _, files in os.walk(path) for file in files if file.endswith(".parquet") and "/_" not in folder}
+
+
+def test_upsert_rewrites_only_partitions_with_a_matching_key(spark, scratch):
+    path = f"{scratch}/t"
+    rows = [(1, T1, "a"), (2, T2, "b"), (None, T2, "n"), (3, T3, "c")]
+    inc.upsert_rows(spark, path, _frame(spark, rows), ["k"], "d")
+    before = _files(path)
+    # A new key on the first day, a known one (NULL) on the second, nothing on the third; and a new column.
+    batch = _frame(spark, [(9, T1, "x"), (None, T2, "new")]).withColumn("extra", F.lit(1))
+    for _ in range(2):
+        inc.upsert_rows(spark, path, batch, ["k"], "d")
+        got = {(r.k, r.v, r.extra) for r in spark.read.option("mergeSchema", "true").parquet(path).collect()}
+        assert got == {(1, "a", None), (9, "x", 1), (2, "b", None), (None, "new", 1), (3, "c", None)}
+        if _ == 0:
+            assert {file for file in before if "d=2019-01-02" not in file} < _files(path)
+    assert {file for file in before if "d=2019-01-03" in file} < _files(path)
+
+
+def test_the_mark_is_kept_with_the_table(spark, scratch):
+    path = f"{scratch}/t"
+    inc.append_rows(_frame(spark, [(1, T2, "a")]), path, ["d"])
+    assert inc.stored_mark(spark, path, "t") == T2
+    for loaded, mark in (([(1, T2, "a")], T2), ([(2, T1, "late")], T2), ([], T2), ([(3, T3, "c")], T3)):
+        inc.raise_mark(spark, path, _frame(spark, loaded), "t")
+        assert inc.stored_mark(spark, path, "t") == mark
+    inc.raise_mark(spark, path, _frame(spark, [(1, T1, "a")]), "t", restart=True)
+    assert inc.stored_mark(spark, path, "t") == T1
+    assert spark.read.parquet(path).count() == 1

@@ -36,6 +36,16 @@ def test_a_month_loads_once_even_after_its_catalog_entry_is_gone(spark, scratch)
     assert spark.table(table).count() == 3
 
 
+def test_a_new_column_widens_the_table(spark, scratch):
+    table = "yellow_" + os.path.basename(scratch).replace("-", "_")
+    first, second = dt.datetime(2019, 6, 1, 12), dt.datetime(2019, 6, 2, 12)
+    monthly_loads.load_month(spark, table, f"{scratch}/t", _trips(spark, first))
+    monthly_loads.load_month(spark, table, f"{scratch}/t", _trips(spark, first, second).withColumn("airport_fee", F.lit(1.25)))
+    monthly_loads.load_month(spark, table, f"{scratch}/t", _trips(spark, dt.datetime(2019, 7, 1)))
+    found = {row.tpep_pickup_datetime: row.airport_fee for row in spark.table(table).collect()}
+    assert found == {first: None, second: 1.25, dt.datetime(2019, 7, 1): None}
+
+
 def test_green_backfill_inserts_nothing_twice(spark, scratch, tables):
     feed = spark.read.parquet(f"{tables}/green_tripdata.parquet")
     table = "green_" + os.path.basename(scratch).replace("-", "_")

@@ -101,12 +101,12 @@ def test_landed_files_keep_their_bytes(spark, scratch):
     assert sorted((r.service, r.file_month, r.lines) for r in counts.collect()) == [
         ("green", "2019-01", 501), ("green", "2019-02", 1001)]
     for m, path in zip((1, 2), src):
-        landed = glob.glob(f"{scratch}/lake/service=green/file_month=2019-0{m}/part-*")
+        landed = glob.glob(f"{scratch}/lake/service=green/file_month=2019-0{m}/*")
         assert len(landed) == 1
         assert open(landed[0], "rb").read() == open(path, "rb").read()
 
 
-def test_a_large_file_lands_in_ordered_parts(spark, scratch):
+def test_a_file_of_several_blocks_lands_as_one_object(spark, scratch):
     path = _write(f"{scratch}/src/green_tripdata_2019-03.csv", [f"{i},{'x' * (i % 7)}" for i in range(5000)], header="a,b")
     settings = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     before = {name: spark.conf.get(name) for name in settings}
@@ -118,9 +118,9 @@ def test_a_large_file_lands_in_ordered_parts(spark, scratch):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert [r.lines for r in counts] == [5001]
-    landed = sorted(glob.glob(f"{scratch}/lake_parts/service=green/file_month=2019-03/part-*"))
-    assert len(landed) > 1
-    assert b"".join(open(part, "rb").read() for part in landed) == open(path, "rb").read()
+    landed = glob.glob(f"{scratch}/lake_parts/service=green/file_month=2019-03/*")
+    assert len(landed) == 1
+    assert open(landed[0], "rb").read() == open(path, "rb").read()
 
 
 def test_partitioned_table_prunes_date_filters(spark, scratch):

@@ -156,18 +156,63 @@ def insert_new_rows(spark: SparkSession, path: str, batch: DataFrame, key: list[
     append_rows(merge_insert_new(stored, batch, match), path, [partition_col] if partition_col else None)
 
 
-def upsert_rows(spark: SparkSession, path: str, batch: DataFrame, key: list[str], partition_col: str) -> None:
-    """Upsert the batch into the stored table, rewriting only the touched partitions.
+def upsert_rows(spark: SparkSession, path: str, batch: DataFrame, key: list[str], partition_col: str) -> DataFrame:
+    """Upsert the batch into the stored table and return it as it was stored, one row per key.
 
-    ``partition_col`` must be a function of the key.  New batch columns widen the table:
-    rows stored before read NULL there (the table is read with ``mergeSchema``).
+    Only partitions that hold a key of the batch are rewritten; the batch's other rows are appended, so all
+    other partitions keep their files.  Stored rows are expected to have one row per key, as upserts leave
+    them, and are compared but not aggregated again.  ``partition_col`` must be a function of the key.  New
+    batch columns widen the table: rows stored before read NULL there (the table is read with ``mergeSchema``).
     """
+    match = key + [partition_col]
+    # The batch is needed several times below; stored first, it is computed once.
+    collapsed = collapse_keys(batch, match)
+    batch_path = run_dir(spark, "upsert_batch")
+    collapsed.write.parquet(batch_path)
+    batch = spark.read.schema(collapsed.schema).parquet(batch_path)
     if not table_exists(spark, path):
-        overwrite_partitions(collapse_keys(batch, key + [partition_col]), path, [partition_col])
-        return
+        overwrite_partitions(batch, path, [partition_col])
+        return batch
     stored, _ = _touched(spark, path, batch, partition_col, merge_schema=True)
-    merged = merge_upsert(stored, batch, key + [partition_col])
-    overwrite_partitions(merged, path, [partition_col])
+    keys = batch.select(*match)
+    changed = _partition_values(stored.join(keys, _null_safe_match(stored, keys, match), "left_semi"), partition_col)
+    inside = F.col(partition_col).isin([value for value in changed if value is not None])
+    inside = F.coalesce(inside, F.lit(None in changed))
+    if changed:
+        kept = merge_insert_new(batch, stored.where(inside), match)
+        overwrite_partitions(append_new_columns(kept, batch.where(inside)), path, [partition_col])
+    append_rows(batch.where(~inside), path, [partition_col])
+    return batch
+
+
+# A table's high-water marks lie in a folder that readers of the table pass over.
+_MARKS = "_high_water_marks"
+
+
+def stored_mark(spark: SparkSession, path: str, ts_col: str):
+    """The high-water mark kept with the stored table, or None for an empty table.
+
+    Only a table without marks, which other jobs wrote, is scanned for its largest ``ts_col``."""
+    if table_exists(spark, f"{path}/{_MARKS}"):
+        marks = spark.read.schema("load bigint, mark timestamp_ntz").parquet(f"{path}/{_MARKS}")
+        return marks.orderBy(F.col("load").desc()).first()["mark"]
+    return high_water_mark(spark.read.parquet(path), ts_col)
+
+
+def raise_mark(spark: SparkSession, path: str, loaded: DataFrame, ts_col: str, restart: bool = False) -> None:
+    """Keep the largest ``ts_col`` of the rows just loaded as the table's mark, if it is later than the last one.
+
+    One row is added for each load.  A load that stops before this is loaded again by the next run, which an
+    upsert makes harmless.  ``restart`` forgets earlier marks, after the whole table was built anew."""
+    new = loaded.agg(F.max(ts_col).alias("mark"))
+    folder = f"{path}/{_MARKS}"
+    load = 0
+    if table_exists(spark, folder):
+        last = spark.read.schema("load bigint, mark timestamp_ntz").parquet(folder).orderBy(F.col("load").desc()).first()
+        load = last["load"] + 1
+        if not restart:
+            new = new.select(F.greatest("mark", F.lit(last["mark"]).cast("timestamp_ntz")).alias("mark"))
+    new.select(F.lit(load).cast("bigint").alias("load"), "mark").write.mode("append").parquet(folder)
 
 
 def delete_insert_rows(spark: SparkSession, path: str, batch: DataFrame, incremental_key: str,

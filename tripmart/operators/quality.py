@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -169,12 +169,10 @@ class RelationshipCheck:
     parent_col: str = "id"
 
 
-def run_checks(df: DataFrame, checks: list) -> DataFrame:
-    """Evaluate ``checks`` on ``df`` into rows ``check, failures, passed``.
+def _with_violations(df: DataFrame, checks: list) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    """``df`` with what its row and relationship checks need, and each check's name and violation.
 
-    Row and relationship checks are counted together in one pass; relationship parents are
-    small lookups joined as flags.  Each uniqueness check is one grouped pass.
-    """
+    Relationship parents are small lookups joined as flags."""
     frame = df
     counts = []
     for i, chk in enumerate(checks):
@@ -185,6 +183,36 @@ def run_checks(df: DataFrame, checks: list) -> DataFrame:
             counts.append((chk.name, F.col(chk.col).isNotNull() & F.col(flag).isNull()))
         elif isinstance(chk, RowCheck):
             counts.append((chk.name, chk.violation))
+    return frame, counts
+
+
+def observed_checks(df: DataFrame, checks: list, rebalance: str | None = None) -> tuple[DataFrame, Observation]:
+    """``df`` unchanged, which counts the failures of its row and relationship checks as it is written.
+
+    The observation holds them by check name once the write is done; no second scan is needed.  ``rebalance``
+    groups the rows by a column first, so that they are counted in the tasks that write them: those count
+    once, however often a lost executor makes tasks run again.
+    """
+    frame, counts = _with_violations(df, checks)
+    observation = Observation()
+    frame = frame.hint("rebalance", rebalance) if rebalance else frame
+    failures = [F.count(F.when(violation, True)).alias(name) for name, violation in counts]
+    return frame.observe(observation, *failures).select(*df.columns), observation
+
+
+def key_failures(df: DataFrame, cols: list[str]) -> int:
+    """How many complete combinations of ``cols`` more than one row holds."""
+    complete = df.select(*cols).dropna()
+    return complete.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where("n > 1").count()
+
+
+def run_checks(df: DataFrame, checks: list) -> DataFrame:
+    """Evaluate ``checks`` on ``df`` into rows ``check, failures, passed``.
+
+    Row and relationship checks are counted together in one pass; relationship parents are
+    small lookups joined as flags.  Each uniqueness check is one grouped pass.
+    """
+    frame, counts = _with_violations(df, checks)
     parts = []
     if counts:
         agg = frame.agg(*[F.count_if(F.coalesce(v, F.lit(False))).alias(f"c{i}") for i, (_, v) in enumerate(counts)])

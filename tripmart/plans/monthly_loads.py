@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -32,6 +32,8 @@ from tripmart.operators.incremental import (
     delete_insert_rows,
     insert_new_rows,
     merge_insert_new,
+    raise_mark,
+    stored_mark,
     upsert_rows,
 )
 from tripmart.plans.star_schema import UNIONED_TRIPS_SQL, staged_trips, trip_facts_of
@@ -40,6 +42,7 @@ from tripmart.session import configure, run_dir
 from tripmart.sinks.tables import (
     append_rows,
     create_table_if_absent,
+    insert_widening,
     materialize_table,
     overwrite_partitions,
     reload_staging,
@@ -180,16 +183,21 @@ SELECT * FROM s WHERE pickup_datetime > (
 # Building blocks.
 
 
+def _keyed(rows: DataFrame, row_id: Column, known: list[str]) -> DataFrame:
+    new = [c for c in rows.columns if c not in known and c != "filename"]
+    return rows.select(row_id.alias("unique_row_id"), *known, "filename", *new)
+
+
 def keyed_yellow(rows: DataFrame, binary_id: bool = False) -> DataFrame:
-    """Yellow rows with the row id first, hex by default or 16 bytes, and the file name last."""
+    """Yellow rows with the row id first, hex by default or 16 bytes, and last the file name and columns that are new."""
     row_id = row_id_binary(rows, YELLOW_BINARY_ID_FIELDS) if binary_id else row_id_text(rows, YELLOW_ROW_ID_FIELDS)
-    return rows.select(row_id.alias("unique_row_id"), *YELLOW_COLUMNS, "filename")
+    return _keyed(rows, row_id, YELLOW_COLUMNS)
 
 
 def keyed_green(rows: DataFrame, binary_id: bool = True) -> DataFrame:
-    """Green rows with the row id first, 16 bytes by default or hex, and the file name last."""
+    """Green rows with the row id first, 16 bytes by default or hex, and last the file name and columns that are new."""
     row_id = row_id_binary(rows, GREEN_BINARY_ID_FIELDS) if binary_id else row_id_text(rows, GREEN_ROW_ID_FIELDS)
-    return rows.select(row_id.alias("unique_row_id"), *GREEN_COLUMNS, "filename")
+    return _keyed(rows, row_id, GREEN_COLUMNS)
 
 
 def keyed_trips(rows: DataFrame, service: str, binary_id: bool | None = None) -> DataFrame:
@@ -212,22 +220,24 @@ def load_month(spark: SparkSession, table: str, path: str, file_rows: DataFrame,
 
     The table is created when absent, with column descriptions and partitioned by pickup
     month.  The file's rows get their row id and are inserted when the id is not stored
-    yet; rows repeated inside the file are all inserted, and a re-run inserts nothing.
+    yet; rows repeated inside the file are all inserted, and a re-run inserts nothing.  A
+    column that earlier files lacked is added to the table.
     """
     configure(spark)
     keyed = keyed_trips(file_rows, kind)
     create_table_if_absent(spark, table, _target_schema(keyed, kind), path, ["pickup_month"])
-    _insert_new(spark, table, keyed)
+    _insert_new(spark, table, keyed, keyed)
 
 
-def _insert_new(spark: SparkSession, table: str, keyed: DataFrame) -> None:
-    """Insert the rows whose id isn't stored, comparing only with the pickup months they fall in."""
-    months = [r[0] for r in keyed.select("pickup_month").distinct().collect()]
+def _insert_new(spark: SparkSession, table: str, keyed: DataFrame, source: DataFrame) -> None:
+    """Insert the rows whose id isn't stored, comparing only with the pickup months of ``source``, which the
+    rows are taken from by a longer plan."""
+    months = [r[0] for r in source.select("pickup_month").distinct().collect()]
     month = F.col("pickup_month")
     touched = month.isin([m for m in months if m is not None])
     stored = spark.table(table).where(touched | month.isNull() if None in months else touched)
     new_rows = merge_insert_new(stored, keyed, ["unique_row_id", "pickup_month"])
-    new_rows.select(*spark.table(table).columns).write.insertInto(table)
+    insert_widening(new_rows, table)
 
 
 def backfill(spark: SparkSession, table: str, path: str, feed: DataFrame, service: str,
@@ -245,7 +255,7 @@ def backfill(spark: SparkSession, table: str, path: str, feed: DataFrame, servic
     first_file = keyed.groupBy("unique_row_id").agg(F.min("_file_month").alias("_file_month"))
     earliest = keyed.join(first_file, ["unique_row_id", "_file_month"], "left_semi").drop("_file_month")
     create_table_if_absent(spark, table, _target_schema(earliest, service), path, ["pickup_month"])
-    _insert_new(spark, table, earliest)
+    _insert_new(spark, table, earliest, keyed)
 
 
 def build_fact_incremental(spark: SparkSession, path: str, green: DataFrame, yellow: DataFrame,
@@ -261,26 +271,24 @@ def build_fact_incremental(spark: SparkSession, path: str, green: DataFrame, yel
     partitions (pickup month) outside the batch's months are not rewritten.
     """
     configure(spark)
+
+    def facts(some: list[str]) -> DataFrame:
+        rows = trip_facts_of(select_monthly_files(green, "green", some), select_monthly_files(yellow, "yellow", some), zones, payments)
+        return _with_month(rows, "pickup_datetime")
+
     if full_refresh or not table_exists(spark, path):
         first = months if full_refresh else months[:1]
-        batch = trip_facts_of(select_monthly_files(green, "green", first),
-                              select_monthly_files(yellow, "yellow", first), zones, payments)
-        batch = _with_month(batch, "pickup_datetime")
-        overwrite_partitions(collapse_keys(batch, ["trip_id", "pickup_month"]), path, ["pickup_month"])
+        overwrite_partitions(collapse_keys(facts(first), ["trip_id", "pickup_month"]), path, ["pickup_month"])
+        raise_mark(spark, path, spark.read.parquet(path), "pickup_datetime", restart=True)
         months = [] if full_refresh else months[1:]
     for month in months:
-        batch = trip_facts_of(select_monthly_files(green, "green", [month]),
-                              select_monthly_files(yellow, "yellow", [month]), zones, payments)
-        if lookback_months is None:
-            stored = spark.read.option("mergeSchema", "true").parquet(path)
-            fresh = after_high_water_mark(batch, stored, "pickup_datetime")
-        else:
+        fresh = facts([month])
+        if lookback_months is not None:
             first_day = F.add_months(F.lit(f"{month}-01").cast("date"), -lookback_months)
-            fresh = batch.where(F.col("pickup_datetime") >= first_day.cast("timestamp_ntz"))
-        fresh = _with_month(fresh, "pickup_datetime")
-        if fresh.isEmpty():
-            continue
-        upsert_rows(spark, path, fresh, ["trip_id"], "pickup_month")
+            fresh = fresh.where(F.col("pickup_datetime") >= first_day.cast("timestamp_ntz"))
+        elif mark := stored_mark(spark, path, "pickup_datetime"):
+            fresh = fresh.where(F.col("pickup_datetime") > F.lit(mark))
+        raise_mark(spark, path, upsert_rows(spark, path, fresh, ["trip_id"], "pickup_month"), "pickup_datetime")
     return spark.read.option("mergeSchema", "true").parquet(path).drop("pickup_month")
 
 

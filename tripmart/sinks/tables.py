@@ -97,6 +97,23 @@ def create_table_if_absent(spark: SparkSession, name: str, schema: StructType, p
         spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
+def insert_widening(df: DataFrame, name: str) -> None:
+    """Insert rows into the table ``name`` by column name.
+
+    Columns that the table lacks are added to it first, with their descriptions, and read NULL in its older
+    rows; columns that ``df`` lacks are NULL in the new ones."""
+    spark = df.sparkSession
+    known = {c.lower() for c in spark.table(name).columns}
+    new = [f for f in df.schema.fields if f.name.lower() not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(map(_ddl_column, new))})")
+    given = {c.lower() for c in df.columns}
+    rows = df.select(*[
+        F.col(f.name) if f.name.lower() in given else F.lit(None).cast(f.dataType).alias(f.name) for f in spark.table(name).schema.fields
+    ])
+    rows.write.insertInto(name)
+
+
 def reload_staging(spark: SparkSession, batch: DataFrame, staging: str, like: str) -> DataFrame:
     """Make ``staging`` a table shaped like ``like``, empty it and load ``batch`` into it.
 
