@@ -188,6 +188,19 @@ class RollingHash:
         return mixed((self.sums[end] - self.sums[first]) * self._powers[1, first] + length)
 
 
+def word_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray, slice_bytes: int = 1 << 22) -> np.ndarray:
+    """Hashes of words that follow each other in a text buffer, taken in slices, so that a very long text
+    needs no more working memory than a short one."""
+    found = np.empty(len(first), dtype=np.uint64)
+    at = 0
+    while at < len(first):
+        start = first[at]
+        stop = max(at + 1, int(np.searchsorted(end, start + slice_bytes, side="right")))
+        found[at:stop] = RollingHash(data[start : end[stop - 1]])(first[at:stop] - start, end[at:stop] - start)
+        at = stop
+    return found
+
+
 def unit_interval(*columns: Column | str) -> Column:
     """A draw in (0, 1) that depends only on the given columns."""
     return (F.expr("0D") + F.shiftrightunsigned(F.xxhash64(*columns), 11) + F.lit(0.5)) / F.lit(float(1 << 53))

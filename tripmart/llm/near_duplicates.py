@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import RollingHash, components, mixed, pieces, spanned, stored, table, text_buffer, word_bounds
+from tripmart.llm.common import components, mixed, pieces, spanned, stored, table, text_buffer, word_bounds, word_hashes
 
 _LOWER = np.array([byte + 32 if 65 <= byte <= 90 else byte for byte in range(256)], dtype=np.uint8)
 
@@ -25,7 +25,7 @@ def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = text_buffer(column)
     data = _LOWER[data]
     first, end = word_bounds(data, bounds)
-    words = np.append(RollingHash(data)(first, end), np.zeros(width, np.uint64))
+    words = np.append(word_hashes(data, first, end), np.zeros(width, np.uint64))
     joined = np.zeros(len(first), dtype=np.uint64)
     texts = np.searchsorted(first, bounds)
     left = np.repeat(texts[1:], np.diff(texts)) - np.arange(len(first))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import RollingHash, pieces, table, text_buffer, word_bounds
+from tripmart.llm.common import pieces, stored, table, text_buffer, word_bounds, word_hashes
 
 # Words are runs of ASCII letters and digits and of all bytes beyond ASCII.
 _BREAKS = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
@@ -223,7 +223,7 @@ class Words:
         data, self.bounds = text_buffer(column)
         self.data = _LOWER[data]
         first, end = word_bounds(self.data, self.bounds, _BREAKS)
-        _, seen, self.number = np.unique(RollingHash(self.data)(first, end), return_index=True, return_inverse=True)
+        _, seen, self.number = np.unique(word_hashes(self.data, first, end), return_index=True, return_inverse=True)
         self.first, self.end = first[seen], end[seen]
         self.ids = (_ >> np.uint64(3)).astype(np.int64)
         # One more, empty, word stands in where a text has none.
@@ -339,20 +339,24 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(True))
 
 
-def train(docs: DataFrame, labels: DataFrame, per_kind: int = 800, longest: int = 10_000) -> Network:
+def train(docs: DataFrame, labels: DataFrame, per_kind: int = 800, most_bytes: int = 2_500_000) -> Network:
     """Fit a network to at most ``per_kind`` toxic and as many clean labelled texts, chosen by a hash.
 
-    This bounds what reaches the driver: texts of over ``longest`` bytes, null texts, and labels that
-    are null or held out teach nothing.  Scoring has no such bounds.
+    This bounds what reaches the driver, as does ``most_bytes``, the size of all texts of a kind together: a text
+    that would exceed it is passed over.  Texts of any length can be chosen.  Null texts, and labels that are null
+    or held out, teach nothing.  Scoring has no such bounds.
     """
     known = labels.where("toxic in (0, 1)").where(~held_out()).select(F.col("doc_id").alias("_id"), "toxic").distinct()
-    ids = docs.where(F.octet_length("text") <= longest).select("doc_id").join(known, F.col("doc_id") == F.col("_id"))
-    rows = []
+    sizes = docs.where("text is not null").select("doc_id", F.octet_length("text").alias("size"))
+    labelled = stored(sizes.join(known, F.col("doc_id") == F.col("_id")).select("doc_id", "toxic", "size"), "labelled_texts")
+    chosen: dict[int, int] = {}
     for kind in (0, 1):
-        # The ids first: each task may offer as many rows as the limit, which would be too much text.
-        chosen = [row[0] for row in ids.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_kind).select("doc_id").collect()]
-        texts = docs.where(F.col("doc_id").isin(chosen)).where(F.octet_length("text") <= longest).select("doc_id", "text").distinct()
-        rows += [(row.text, kind) for row in texts.orderBy("doc_id", "text").collect()]
+        left = most_bytes
+        for doc_id, size in labelled.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id", "size").limit(per_kind).select("doc_id", "size").collect():
+            if size <= left and doc_id not in chosen:
+                chosen[doc_id], left = kind, left - size
+    texts = docs.where(F.col("doc_id").isin(list(chosen))).groupBy("doc_id").agg(F.min("text").alias("text"))
+    rows = [(row.text, chosen[row.doc_id]) for row in texts.orderBy("doc_id").collect()]
     np.random.default_rng(3).shuffle(rows)
     return trained([row[0] for row in rows], [row[1] for row in rows])
 
