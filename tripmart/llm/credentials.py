@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -170,7 +171,14 @@ def secret_spans(text: str, formats: list[Format]) -> list[tuple[int, str, int]]
     the length; of overlapping finds the first and longest counts."""
     found = [(start, KINDS.index(kind), end) for kind, start, end, _ in known_secrets(text)]
     if formats:
-        taken = sorted((start, end) for start, _, end in found)
+        # Known finds as stretches that don't touch, so that the next one is found by its end.
+        taken: list[list[int]] = []
+        for start, _, end in sorted(found):
+            if taken and start <= taken[-1][1]:
+                taken[-1][1] = max(taken[-1][1], end)
+            else:
+                taken.append([start, end])
+        stops = [end for _, end in taken]
         shortest, longest = min(format_.shortest for format_ in formats), max(format_.longest for format_ in formats)
         for match in re.finditer(rf"[{_VALUE}]{{{shortest},}}", text):
             value = match[0].rstrip(".=-")
@@ -181,7 +189,8 @@ def secret_spans(text: str, formats: list[Format]) -> list[tuple[int, str, int]]
             for start in (0, *(cut + 1 for cut in cuts)):
                 if start < done or len(value) - start < shortest:
                     continue
-                known = min((a for a, b in taken if b > match.start() + start), default=len(text)) - match.start()
+                following = bisect_right(stops, match.start() + start)
+                known = (taken[following][0] if following < len(taken) else len(text)) - match.start()
                 part = value[start : max(start, min(known, start + longest))]
                 end = max(format_.reach(part, start, ends) for format_ in formats)
                 if any(letter.isdigit() for letter in value[start:end]):
