@@ -339,7 +339,7 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(True))
 
 
-def train(docs: DataFrame, labels: DataFrame, per_kind: int = 800, most_bytes: int = 2_500_000) -> Network:
+def train(docs: DataFrame, labels: DataFrame, per_kind: int = 800, most_bytes: int = 1_800_000) -> Network:
     """Fit a network to at most ``per_kind`` toxic and as many clean labelled texts, chosen by a hash.
 
     This bounds what reaches the driver, as does ``most_bytes``, the size of all texts of a kind together: a text
