@@ -8,7 +8,7 @@ import pytest
 
 import oracle
 from tripmart import schemas
-from tripmart.operators.feed_quality import audit_monthly_files, quarantine_trips
+from tripmart.operators.feed_quality import audit_monthly_files, profile_monthly_files, quarantine_trips
 from tripmart.plans import feed_quality
 
 FHV = f"{schemas.FHV_RAW}, filename string"
@@ -57,3 +57,29 @@ def test_a_feed_without_rows(spark, scratch):
     nothing = spark.createDataFrame([], FHV)
     assert audit_monthly_files(nothing, "fhv").count() == 0
     assert [part.count() for part in quarantine_trips(spark, nothing, "fhv", spark.createDataFrame([], "LocationID int"), f"{scratch}/fhv")] == [0, 0]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_profiles_of_given_feeds(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    con = oracle.duck(root)
+    found = feed_quality.profiled_files(spark, root).cache()
+    ok, message = oracle.compare(found.drop("distinct_values"), con, feed_quality.PROFILED_FILES_SQL)
+    assert ok, message
+    exact = dict(con.execute("SELECT filename, count(DISTINCT total_amount) FROM yellow_tripdata GROUP BY filename").fetchall())
+    for row in found.where("column_name = 'total_amount' AND filename LIKE 'yellow%'").collect():
+        assert abs(row.distinct_values - exact[row.filename]) <= 0.05 * exact[row.filename]
+
+
+def test_profile_of_odd_values(spark):
+    """Missing, negative-zero and not-a-number values; text that only looks missing; files out of order."""
+    june, july = "green_tripdata_2019-06.csv", "green_tripdata_2019-07.csv"
+    nan = float("nan")
+    rows = [(july, None, None), (july, None, "NULL"), (june, 0.0, ""), (june, -0.0, "NULL"), (june, 7.5, None), (june, nan, "a"), (june, None, "A")]
+    found = {(row.filename, row.column_name): tuple(row)[2:] for row in profile_monthly_files(spark.createDataFrame(rows, "filename string, amount double, flag string")).collect()}
+    assert str(found.pop((june, "amount"))) == str((5, 1, 3, 0.0, 0.0, nan, 0.2, None))
+    assert found == {
+        (june, "flag"): (5, 1, 4, None, None, None, 0.2, None),
+        (july, "amount"): (2, 2, 0, None, None, None, 1.0, 0.2),
+        (july, "flag"): (2, 1, 1, None, None, None, 0.5, 0.2),
+    }

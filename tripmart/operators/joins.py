@@ -35,9 +35,9 @@ def enrich_payment(trips: DataFrame, lookup: DataFrame, keep: tuple[str, ...] =
     return out.select(*names(INT_TRIPS), *keep)
 
 
-def fact_trips(int_trips: DataFrame, locations: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The 27-column trip fact: keyed trips with pickup and dropoff borough and zone (NULL
-    when the id has no zone) and the trip duration in minutes."""
+def locate_trips(trips: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add borough and zone of pickup and dropoff (NULL when the id has no zone) and the trip
+    duration in minutes."""
     loc = locations.select("location_id", "borough", "zone")
     pu = loc.select(
         F.col("location_id").alias("_pu_id"),
@@ -49,12 +49,17 @@ def fact_trips(int_trips: DataFrame, locations: DataFrame, keep: tuple[str, ...]
         F.col("borough").alias("dropoff_borough"),
         F.col("zone").alias("dropoff_zone"),
     )
-    joined = (
-        int_trips.join(pu, int_trips["pickup_location_id"] == pu["_pu_id"], "left")
-        .join(do, int_trips["dropoff_location_id"] == do["_do_id"], "left")
+    return (
+        trips.join(pu, trips["pickup_location_id"] == pu["_pu_id"], "left")
+        .join(do, trips["dropoff_location_id"] == do["_do_id"], "left")
         .withColumn("trip_duration_minutes", trip_duration_minutes("pickup_datetime", "dropoff_datetime"))
+        .drop("_pu_id", "_do_id")
     )
-    return joined.select(*names(FACT_TRIPS), *keep)
+
+
+def fact_trips(int_trips: DataFrame, locations: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 27-column trip fact: keyed trips with their places and duration."""
+    return locate_trips(int_trips, locations).select(*names(FACT_TRIPS), *keep)
 
 
 def lookup_payment_name(trips: DataFrame, lookup: DataFrame) -> DataFrame:

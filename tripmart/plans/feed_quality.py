@@ -15,12 +15,12 @@ from tripmart.session import run_dir
 SERVICES = ("yellow", "green", "fhv")
 
 # An exact time as text, and the time it names, if any.
-_READABLE = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN TRY_CAST({c} AS TIMESTAMP) END"
+READABLE_TIME = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN TRY_CAST({c} AS TIMESTAMP) END"
 
 
 def _times(service: str) -> tuple[str, str]:
     names = schemas.PICKUP_COLUMN[service], schemas.DROPOFF_COLUMN[service]
-    return tuple(_READABLE.format(c=name) if service == "fhv" else name for name in names)
+    return tuple(READABLE_TIME.format(c=name) if service == "fhv" else name for name in names)
 
 
 def _audit_sql(service: str) -> str:
@@ -59,6 +59,34 @@ FROM {service}_tripdata"""
 REJECTED_TRIPS_SQL = "SELECT * FROM (" + " UNION ALL ".join(map(_rejected_sql, SERVICES)) + ") WHERE reasons <> ''"
 
 
+def _profiled_sql(service: str, columns: dict[str, bool]) -> str:
+    """Profile of the given columns; a column's value says whether it holds numbers."""
+    parts = []
+    for name, numeric in columns.items():
+        value = f"(CAST({name} AS DOUBLE) + 0)" if numeric else "CAST(NULL AS DOUBLE)"
+        parts.append(f"""
+SELECT filename, '{name}' AS column_name, count(*) AS total_rows, count(*) - count({name}) AS null_rows,
+       min({value}) AS lowest, quantile_disc({value}, 0.5) AS median, max({value}) AS highest,
+       (count(*) - count({name})) / count(*) AS null_share,
+       lag((count(*) - count({name})) / count(*)) OVER (ORDER BY filename) AS null_share_before
+FROM {service}_tripdata GROUP BY filename""")
+    return " UNION ALL ".join(f"({part})" for part in parts)
+
+
+# All but the number of distinct values, which is an estimate.
+PROFILED_FILES_SQL = " UNION ALL ".join(
+    _profiled_sql(service, {name: kind in ("int", "bigint", "double") for name, kind in schemas.columns(schemas.RAW_BY_SERVICE[service])})
+    for service in SERVICES
+)
+
+
+def profiled_files(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, distinct, lowest, middle and highest values of every column of every monthly file of all services."""
+    return reduce(DataFrame.unionByName, (
+        feed_quality.profile_monthly_files(raw_table(spark, root, f"{service}_tripdata")) for service in SERVICES
+    ))
+
+
 def audited_files(spark: SparkSession, root: str) -> DataFrame:
     """Repeated, re-sent, new, late and early trips of every monthly file of all services."""
     return reduce(DataFrame.unionByName, (
