@@ -145,7 +145,7 @@ class Network:
         }
         return out
 
-    def sliding_logits(self, gates: np.ndarray, number: np.ndarray, block: int = 1024) -> np.ndarray:
+    def sliding_logits(self, gates: np.ndarray, number: np.ndarray, block: int = 2048) -> np.ndarray:
         """The same scores as :meth:`logits` for the windows that start at every place of the sequence
         ``number`` of distinct words, as far as they fit.
 
