@@ -23,6 +23,27 @@ _LOWER = np.array([byte + 32 if 65 <= byte <= 90 else byte for byte in range(256
 _GROUPS = (3, 5)
 
 
+def _tanh(x: np.ndarray, square: np.ndarray, below: np.ndarray) -> None:
+    """Turn ``x`` into its hyperbolic tangent, to within 0.0001; the other arrays are scratch space of its shape.
+
+    Seven terms of the tangent's continued fraction take half the time of the exact function.  They reach 1 at 4.97."""
+    np.clip(x, -4.97, 4.97, out=x)
+    np.multiply(x, x, out=square)
+    np.multiply(square, 28, out=below)
+    below += 3150
+    below *= square
+    below += 62370
+    below *= square
+    below += 135135
+    x /= below
+    np.add(square, 378, out=below)
+    below *= square
+    below += 17325
+    below *= square
+    below += 135135
+    x *= below
+
+
 @dataclass
 class Network:
     """The network's size and its weights; all arrays are float32."""
@@ -146,7 +167,7 @@ class Network:
         return out
 
     def sliding_logits(self, gates: np.ndarray, number: np.ndarray, block: int = 2048) -> np.ndarray:
-        """The same scores as :meth:`logits` for the windows that start at every place of the sequence
+        """The same scores as :meth:`logits`, but for rounding, for the windows that start at every place of the sequence
         ``number`` of distinct words, as far as they fit.
 
         At each step the windows of a block read neighbouring words, so their inputs are slices of one array.
@@ -165,6 +186,7 @@ class Network:
             passed = np.empty((2, 3 * h + 2, n), dtype=gates.dtype)
             both, fresh, pooled = passed[:, : 2 * h], passed[:, 2 * h : 3 * h], passed[:, 3 * h :]
             pools = np.zeros((steps, 2, n), dtype=gates.dtype)
+            scratch = np.empty((2, *both.shape), dtype=gates.dtype)
             for t in range(steps + 1):
                 np.matmul(mix, state, out=passed)
                 if t:
@@ -174,12 +196,12 @@ class Network:
                     break
                 for direction, place in enumerate((t, steps - 1 - t)):
                     both[direction] += given[direction, : 2 * h, place : place + n]
-                np.tanh(both, out=both)
+                _tanh(both, *scratch)
                 both += 1
                 fresh *= both[:, :h]
                 for direction, place in enumerate((t, steps - 1 - t)):
                     fresh[direction] += given[direction, 2 * h :, place : place + n]
-                np.tanh(fresh, out=fresh)
+                _tanh(fresh, *scratch[:, :, :h])
                 state -= fresh
                 state *= both[:, h:]
                 state *= 0.5
