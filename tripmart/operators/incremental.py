@@ -233,6 +233,15 @@ def _partition_folder(path: str, col: str, value) -> str:
     return f"{path.rstrip('/')}/{col}={value}"
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_col: str, values: list) -> None:
+    """Make the partitions ``values`` of the stored table hold exactly ``rows``; one without rows is emptied.
+
+    ``rows`` must not read the table itself."""
+    overwrite_partitions(rows, path, [partition_col])
+    for value in set(values) - set(_partition_values(rows, partition_col)):
+        rows.drop(partition_col).limit(0).write.mode("overwrite").parquet(_partition_folder(path, partition_col, value))
+
+
 def replace_range_rows(spark: SparkSession, path: str, batch: DataFrame, key: str, start, end,
                        partition_col: str | None = None) -> None:
     """Replace the stored rows with ``start <= key < end`` by the batch's rows in that range.
