@@ -12,8 +12,11 @@ compares itself only with the others, so neither its rows nor their repeats get
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripmart import schemas
@@ -56,14 +59,10 @@ def merge_batch(batch: DataFrame, path: str, name: str, service: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("pickup_month").parquet(f"{path}/load_batch={name}")
 
 
-def ingest_new_files(spark: SparkSession, source_dir: str, path: str, schema: StructType | str,
-                     checkpoint: str, max_files_per_trigger: int | None = None, service: str = "yellow") -> None:
-    """Load every monthly CSV file of ``service`` under ``source_dir`` not loaded before into the
-    keyed table at ``path``, then stop.
+def arriving_files(spark: SparkSession, source_dir: str, schema: StructType | str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The monthly CSV files under ``source_dir`` as a stream of rows, in arrival order, with the ``filename`` of each.
 
-    Files are taken in arrival order; ``max_files_per_trigger`` bounds a micro-batch.
-    Within a batch, a row id present in several files keeps its earliest file's rows, as a
-    month-by-month load would.  A file whose header names other columns, or another order, fails.
+    ``max_files_per_trigger`` bounds a micro-batch.  A file whose header names other columns, or another order, fails.
     """
     target = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reader = (
@@ -78,17 +77,29 @@ def ingest_new_files(spark: SparkSession, source_dir: str, path: str, schema: St
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.csv(source_dir).withColumn("filename", F.col("_metadata.file_name"))
+    return reader.csv(source_dir).withColumn("filename", F.col("_metadata.file_name"))
+
+
+def start_load(stream: DataFrame, load: Callable[[DataFrame, str], None], checkpoint: str) -> StreamingQuery:
+    """Start to ``load`` every batch of ``stream`` that is present and not loaded before; the query then ends.
 
-    def merge(batch: DataFrame, number: int) -> None:
+    ``load`` also gets the batch's name, which stays the same when a stopped batch is repeated."""
+
+    def named(batch: DataFrame, number: int) -> None:
         # The id is kept in the checkpoint, so it stays the same when the stream is started again.
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        merge_batch(batch, path, f"{stream_id}-{number}", service)
+        load(batch, f"{stream_id}-{number}")
 
-    query = (
-        stream.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    return stream.writeStream.foreachBatch(named).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def ingest_new_files(spark: SparkSession, source_dir: str, path: str, schema: StructType | str,
+                     checkpoint: str, max_files_per_trigger: int | None = None, service: str = "yellow") -> None:
+    """Load every monthly CSV file of ``service`` under ``source_dir`` not loaded before into the
+    keyed table at ``path``, then stop.
+
+    Within a batch, a row id present in several files keeps its earliest file's rows, as a
+    month-by-month load would.
+    """
+    stream = arriving_files(spark, source_dir, schema, max_files_per_trigger)
+    start_load(stream, lambda batch, name: merge_batch(batch, path, name, service), checkpoint).awaitTermination()
