@@ -33,7 +33,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of the encoded documents."""
+    """Token ids of the documents, with their counts and digests."""
     return byte_pairs.encoded_documents(docs)
 
 

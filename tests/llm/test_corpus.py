@@ -192,6 +192,17 @@ def test_token_digests(docs, rows):
     assert collections.Counter((r.doc_id, r.decoded_sha256) for r in found) == expected
 
 
+def test_encoded_documents_hold_their_token_ids(spark):
+    encoder = byte_pairs.Encoder(byte_pairs.rank_file())
+    texts = ["", None, " leading  and   wide gaps ", "one two two\n three", "naïve 漢字 's", "  ", "a" * 300]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = {i: encoder.encode(text or "") for i, text in enumerate(texts)}
+    for row in byte_pairs.encoded_documents(docs).collect():
+        assert row.ids == expected[row.doc_id] and row.n_tokens == len(row.ids)
+        assert row.ids_sha256 == hashlib.sha256(" ".join(map(str, row.ids)).encode()).hexdigest()
+    assert {row.doc_id: row.ids for row in byte_pairs.encoded(docs, encoder).collect()} == expected
+
+
 def test_near_vectors(spark):
     chance = np.random.default_rng(1)
     base = chance.normal(size=(12, 16))

@@ -201,21 +201,6 @@ class Encoder:
         """The bytes that the ids stand for."""
         return b"".join(map(self.tokens.__getitem__, ids))
 
-    def written(self, ids: list[int]) -> bytes:
-        """The ids as decimals joined by one space."""
-        return b" ".join(map(self.decimals.__getitem__, ids))
-
-
-def _encode(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches):
-        flat: list[int] = []
-        ends = [0]
-        for text in piece.column("text").to_pylist():
-            flat += encoder.encode(text or "")
-            ends.append(len(flat))
-        ids = pa.ListArray.from_arrays(np.array(ends, np.int32), np.array(flat, np.int32))
-        yield pa.RecordBatch.from_arrays([piece.column("doc_id"), ids], ["doc_id", "ids"])
-
 
 def _stretches(texts: pa.Array) -> pa.Array:
     """The stretches of each text, as :meth:`Encoder.encode` cuts them, without the spaces between."""
@@ -226,28 +211,42 @@ def _stretches(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([plain, cut]).take(pa.array(place))
 
 
-def _digest(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
-    """Each different stretch of a piece is encoded, written and decoded once; texts are put together from the results."""
+def _ids(texts: pa.Array, encoder: Encoder) -> pa.ListArray:
+    """The token ids of each text.  Each different stretch is encoded once; texts are put together from the results."""
+    cut = _stretches(texts.cast(pa.large_string()).fill_null(""))
+    bounds = cut.offsets.to_numpy() - cut.offsets[0].as_py()
+    words = cut.flatten().dictionary_encode()
+    known, which = words.dictionary.to_pylist(), words.indices.to_numpy().astype(np.int64)
+    # A text's first stretch has no space before it.
+    opening, where = np.unique(which[bounds[:-1]], return_inverse=True)
+    which[bounds[:-1]] = len(known) + where
+    ids = [*map(encoder.spaced_stretch, known), *(encoder.stretch(known[i]) for i in opening)]
+    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+    starts = np.concatenate([[0], np.cumsum(lengths)])
+    parts = pa.LargeListArray.from_arrays(starts, np.fromiter(chain.from_iterable(ids), np.int32, starts[-1]))
+    ends = np.concatenate([[0], np.cumsum(lengths[which])])
+    return pa.ListArray.from_arrays(ends[bounds].astype(np.int32), parts.take(pa.array(which)).flatten())
+
+
+def _encode(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
-        cut = _stretches(piece.column("text").cast(pa.large_string()).fill_null(""))
-        starts = cut.offsets.to_numpy()[:-1] - cut.offsets[0].as_py()
-        words = cut.flatten().dictionary_encode()
-        known, which = words.dictionary.to_pylist(), words.indices.to_numpy().astype(np.int64)
-        # A text's first stretch has no space before it.
-        opening, where = np.unique(which[starts], return_inverse=True)
-        which[starts] = len(known) + where
-        ids = [*map(encoder.spaced_stretch, known), *(encoder.stretch(known[i]) for i in opening)]
-        written, decoded = (pa.array(map(turn, ids), pa.large_binary()).take(pa.array(which)) for turn in (encoder.written, encoder.decode))
-        written, decoded = (pc.binary_join(pa.LargeListArray.from_arrays(cut.offsets, part), pa.scalar(gap, part.type)) for part, gap in ((written, b" "), (decoded, b"")))
-        counts = np.add.reduceat(np.fromiter(map(len, ids), np.int64, len(ids))[which], starts)
-        columns = [
-            piece.column("doc_id"),
-            pa.array(counts, pa.int64()),
-            # An empty first stretch leaves a space in front.
-            pa.array([hashlib.sha256(text.as_buffer()[text.as_buffer()[:1] == b" " :]).hexdigest() for text in written], pa.string()),
-            pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in decoded], pa.string()),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        yield pa.RecordBatch.from_arrays([piece.column("doc_id"), _ids(piece.column("text"), encoder)], ["doc_id", "ids"])
+
+
+def _digest(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
+    """Add the number of ids, and the digests of the ids as written and of the bytes that they decode to."""
+    every = range(max(encoder.ids) + 1)
+    decimals, tokens = (pa.array(map(table.get, every), pa.large_binary()) for table in (encoder.decimals, encoder.tokens))
+    for batch in _encode(batches, encoder):
+        ids = batch.column("ids")
+        offsets = ids.offsets.cast(pa.int64())
+        written, decoded = (
+            pc.binary_join(pa.LargeListArray.from_arrays(offsets, table.take(ids.values)), pa.scalar(gap, pa.large_binary()))
+            for table, gap in ((decimals, b" "), (tokens, b""))
+        )
+        digests = [pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in texts], pa.string()) for texts in (written, decoded)]
+        columns = [batch.column("doc_id"), ids, pc.list_value_length(ids).cast(pa.int64()), *digests]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256"])
 
 
 def encoded(docs: DataFrame, encoder: Encoder) -> DataFrame:
@@ -264,17 +263,17 @@ def rank_file(folder: str | None = None) -> str:
 
 
 def encoded_documents(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Encode every row of ``docs`` and decode the ids again: the number of ids, the SHA-256 of the ids as
-    decimals joined by a space, and the SHA-256 of the bytes they decode to.
+    """Encode every row of ``docs`` and decode the ids again: the token ids, their number, the SHA-256 of the ids
+    as decimals joined by a space, and the SHA-256 of the bytes they decode to.
 
-    Both steps run in the same Python worker, so the ids needn't leave it and the vocabulary is held once."""
+    Both steps run in the same Python worker, so the vocabulary is held once."""
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(rank_file(tokenizer_folder)))
     return docs.select("doc_id", "text").mapInArrow(
         lambda batches: _digest(batches, shared.value),
-        "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string",
+        "doc_id long, ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string",
     )
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document of the ``documents`` table."""
-    return encoded_documents(table(spark, folder, "documents"))
+    return encoded_documents(table(spark, folder, "documents")).drop("ids")
