@@ -173,3 +173,22 @@ def test_view_shows_rows_added_to_its_source(spark, tmp_path):
     assert materialize_view(spark, f"SELECT id FROM parquet.`{path}` WHERE id > 0", "numbers_view").count() == 9
     spark.range(10, 20).write.mode("append").parquet(path)
     assert spark.table("numbers_view").count() == 19
+
+
+def test_open_partitions_are_written_without_a_sort(spark, scratch):
+    from tripmart.sinks.tables import open_partitions
+
+    spark.sql(f"CREATE TABLE unsorted (id long, part long) USING parquet PARTITIONED BY (part) LOCATION '{scratch}/unsorted'")
+    insert = "INSERT INTO unsorted SELECT id, id % 5 FROM range(100)"
+
+    def plan():
+        return spark.sql(f"EXPLAIN {insert}").first()[0]
+
+    assert "Sort" in plan()
+    with open_partitions(spark):
+        assert "Sort" not in plan()
+        spark.sql(insert)
+    assert "Sort" in plan()
+    with open_partitions(spark, most=2):
+        spark.sql(insert)
+    assert {(r.part, r["count"]) for r in spark.table("unsorted").groupBy("part").count().collect()} == {(i, 40) for i in range(5)}
