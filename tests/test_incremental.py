@@ -121,3 +121,14 @@ def test_the_mark_is_kept_with_the_table(spark, scratch):
     inc.raise_mark(spark, path, _frame(spark, [(1, T1, "a")]), "t", restart=True)
     assert inc.stored_mark(spark, path, "t") == T1
     assert spark.read.parquet(path).count() == 1
+
+
+def test_rows_with_a_key_of_their_own_are_set_apart(spark):
+    from tripmart.operators.incremental import set_apart
+
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "e"), (3, "f"), (4, "g")], "id long, name string")
+    stored = spark.createDataFrame([(3, "x"), (5, "y"), (5, "z")], "id long, name string")
+    single, repeated, rivals = set_apart(rows, ["id"], stored)
+    assert [sorted(row.name for row in part.collect()) for part in (single, repeated, rivals)] == [["c", "g"], ["a", "b", "d", "e", "f"], ["x"]]
+    single, repeated, rivals = set_apart(rows, ["id"])
+    assert sorted(row.name for row in single.collect()) == ["c", "f", "g"] and repeated.count() == 4 and rivals is None

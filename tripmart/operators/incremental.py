@@ -79,6 +79,29 @@ def merge_upsert(target: DataFrame, batch: DataFrame, key: list[str]) -> DataFra
     return _prefer([(target, 1), (batch, 0)], key)
 
 
+def set_apart(rows: DataFrame, key: list[str], stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """Split ``rows`` into those whose ``key`` no other row has, in ``stored`` neither, and the rest; also returns the
+    rows of ``stored`` that may share a key with the rest.
+
+    Only hashes of the keys are shuffled to tell them apart: different hashes mean different keys, and the few
+    rows whose keys have equal hashes are left for an exact comparison.  The hashes that repeat are stored first, so
+    the planner knows how few they are and needn't shuffle whole rows to find them.  All frames are read more than once.
+    """
+    spark, hashed = rows.sparkSession, F.xxhash64(*key).alias("_hash")
+    seen = rows.select(hashed, F.lit(1).alias("_new"))
+    if stored is not None:
+        seen = seen.unionAll(stored.select(hashed, F.lit(0).alias("_new")))
+    counts = seen.groupBy("_hash").agg(F.count("*").alias("_rows"), F.max("_new").alias("_new"))
+    path = run_dir(spark, "repeated_keys")
+    counts.where("_rows > 1 AND _new = 1").select("_hash").write.parquet(path)
+    repeated = spark.read.schema("_hash bigint").parquet(path)
+
+    def matching(frame: DataFrame, how: str) -> DataFrame:
+        return frame.withColumn("_hash", hashed).join(repeated, "_hash", how).select(*frame.columns)
+
+    return matching(rows, "left_anti"), matching(rows, "left_semi"), None if stored is None else matching(stored, "left_semi")
+
+
 def high_water_mark(target: DataFrame, ts_col: str):
     """Largest ``ts_col`` of the target, or None when it is empty (one scalar)."""
     return target.agg(F.max(ts_col).alias("m")).first()["m"]

@@ -22,8 +22,8 @@ from pyspark.sql.types import StructType
 from tripmart import schemas
 from tripmart.functions.dates import month_start
 from tripmart.functions.keys import GREEN_ROW_ID_FIELDS, YELLOW_ROW_ID_FIELDS, row_id_text
-from tripmart.operators.incremental import merge_insert_new
-from tripmart.sinks.tables import table_exists
+from tripmart.operators.incremental import merge_insert_new, set_apart
+from tripmart.sinks.tables import open_partitions, table_exists
 from tripmart.sources.csv import TIME_FORMAT
 from tripmart.sources.files import file_month
 
@@ -48,15 +48,19 @@ def merge_batch(batch: DataFrame, path: str, name: str, service: str) -> None:
     pickup = schemas.PICKUP_COLUMN[service]
     keyed = batch.select(row_id_text(batch, ROW_ID_FIELDS[service]).alias("unique_row_id"), *batch.columns)
     keyed = schemas.described(keyed, schemas.target_comments(service)).withColumn("pickup_month", month_start(F.col(pickup)))
-    rows = earliest_file_rows(keyed)
+    stored = None
     if table_exists(spark, path):
         months = [row[0] for row in batch.select(month_start(F.col(pickup))).distinct().collect()]
         touched = F.col("pickup_month").isin([m for m in months if m is not None])
-        layout = StructType(keyed.schema.fields).add("load_batch", "string")
+        layout = StructType([*keyed.schema]).add("load_batch", "string")
         stored = spark.read.schema(layout).parquet(path).where(F.col("load_batch") != name)
         stored = stored.where(touched | F.col("pickup_month").isNull() if None in months else touched)
-        rows = merge_insert_new(stored, rows, ["unique_row_id", "pickup_month"])
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("pickup_month").parquet(f"{path}/load_batch={name}")
+    rows, repeated, stored = set_apart(keyed, ["unique_row_id"], stored)
+    repeated = earliest_file_rows(repeated)
+    if stored is not None:
+        repeated = merge_insert_new(stored, repeated, ["unique_row_id", "pickup_month"])
+    with open_partitions(spark):
+        rows.unionByName(repeated).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("pickup_month").parquet(f"{path}/load_batch={name}")
 
 
 def arriving_files(spark: SparkSession, source_dir: str, schema: StructType | str, max_files_per_trigger: int | None = None) -> DataFrame:
