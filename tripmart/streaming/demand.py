@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from tripmart import schemas
 from tripmart.functions.dates import month_start
-from tripmart.operators.incremental import merge_insert_new
-from tripmart.sinks.tables import table_exists
+from tripmart.operators.incremental import merge_insert_new, set_apart
+from tripmart.sinks.tables import open_partitions, table_exists
 from tripmart.streaming.ingest import arriving_files, start_load
 
 _GROUP = ["pickup_location_id", "pickup_hour"]
@@ -31,14 +31,19 @@ def add_batch(batch: DataFrame, path: str, name: str, service: str) -> None:
     spark, pickup = batch.sparkSession, schemas.PICKUP_COLUMN[service]
     trips = batch.drop("filename").withColumn("pickup_month", month_start(F.col(pickup)))
     seen, part = f"{path}/trips/service_type={service}", f"load_batch={name}"
-    new = trips.dropDuplicates()
+    stored = None
     if table_exists(spark, seen):
         months = [row[0] for row in trips.select("pickup_month").distinct().collect()]
         month = F.col("pickup_month")
         touched = month.isin([m for m in months if m is not None]) | (month.isNull() & F.lit(None in months))
         stored = spark.read.schema(StructType([*trips.schema]).add("load_batch", "string")).parquet(seen)
-        new = merge_insert_new(stored.where(touched & (F.col("load_batch") != name)), new, trips.columns)
-    new.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("pickup_month").parquet(f"{seen}/{part}")
+        stored = stored.where(touched & (F.col("load_batch") != name))
+    new, repeated, stored = set_apart(trips, trips.columns, stored)
+    repeated = repeated.dropDuplicates()
+    if stored is not None:
+        repeated = merge_insert_new(stored, repeated, trips.columns)
+    with open_partitions(spark):
+        new.unionByName(repeated).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("pickup_month").parquet(f"{seen}/{part}")
     added = spark.read.schema(trips.schema).parquet(f"{seen}/{part}").groupBy(
         F.col("PULocationID").cast("bigint").alias("pickup_location_id"), F.date_trunc("hour", pickup).cast("timestamp_ntz").alias("pickup_hour")
     ).agg(F.count("*").alias("trips"), F.sum(F.col("total_amount").cast("decimal(18,2)")).cast("decimal(28,2)").alias("revenue"))
