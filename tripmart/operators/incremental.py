@@ -189,7 +189,8 @@ def upsert_rows(spark: SparkSession, path: str, batch: DataFrame, key: list[str]
     """
     match = key + [partition_col]
     # The batch is needed several times below; stored first, it is computed once.
-    collapsed = collapse_keys(batch, match)
+    single, repeated, _ = set_apart(batch, match)
+    collapsed = single.unionByName(collapse_keys(repeated, match))
     batch_path = run_dir(spark, "upsert_batch")
     collapsed.write.parquet(batch_path)
     batch = spark.read.schema(collapsed.schema).parquet(batch_path)
@@ -197,14 +198,18 @@ def upsert_rows(spark: SparkSession, path: str, batch: DataFrame, key: list[str]
         overwrite_partitions(batch, path, [partition_col])
         return batch
     stored, _ = _touched(spark, path, batch, partition_col, merge_schema=True)
-    keys = batch.select(*match)
-    changed = _partition_values(stored.join(keys, _null_safe_match(stored, keys, match), "left_semi"), partition_col)
+    _, known, rivals = set_apart(batch, match, stored)
+    keys = rivals.select(*match)
+    replaced_path = run_dir(spark, "replaced_keys")
+    known.select(*match).join(keys, _null_safe_match(known, keys, match), "left_semi").write.parquet(replaced_path)
+    replaced = spark.read.schema(keys.schema).parquet(replaced_path)
+    changed = _partition_values(replaced, partition_col)
     inside = F.col(partition_col).isin([value for value in changed if value is not None])
     inside = F.coalesce(inside, F.lit(None in changed))
     if changed:
-        kept = merge_insert_new(batch, stored.where(inside), match)
-        overwrite_partitions(append_new_columns(kept, batch.where(inside)), path, [partition_col])
-    append_rows(batch.where(~inside), path, [partition_col])
+        kept = merge_insert_new(replaced, stored.where(inside), match)
+        overwrite_partitions(append_new_columns(kept, batch.where(inside)), path, [partition_col], gather=False)
+    append_rows(batch.where(~inside), path, [partition_col], gather=False)
     return batch
 
 
