@@ -35,6 +35,17 @@ def test_files_are_split_into_repeated_resent_and_new_trips(spark):
     assert found == {"2019-06": (3, 2, 0, 1, 0, 0, 0), "2019-07": (5, 1, 1, 3, 2, 0, 2), "2019-08": (3, 0, 2, 1, 2, 1, 0)}
 
 
+def test_audits_tell_rows_apart_by_hashes(spark):
+    base = ("2019-06-01 10:00:00", "2019-06-01 11:00:00")
+    rows = [("B1", *base, *rest, "fhv_tripdata_2019-06.csv") for rest in ((4, None, None, None), (None, 4, None, None), (None, None, 4, None), (None, None, None, "4"), (None, None, None, ""))]
+    audit = audit_monthly_files(spark.createDataFrame(rows + rows[:1], FHV), "fhv")
+    assert [(row.total_rows, row.repeated_rows, row.new_trips) for row in audit.collect()] == [(6, 1, 5)]
+    # Tasks hold hashes, not whole rows.
+    plan = audit._jdf.queryExecution().optimizedPlan().toString()
+    groups = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert groups and not any("dispatching_base_num" in line.split("]")[0] for line in groups)
+
+
 def test_every_row_is_stored_once_clean_or_rejected(spark, scratch):
     good = _dispatch("2019-06-01 10:00:00", "2019-06")
     rows = [good, good, _dispatch("2019-06-01 10:00:00", "2019-06", dropoff="soon", place=None)]
