@@ -132,3 +132,22 @@ def test_rows_with_a_key_of_their_own_are_set_apart(spark):
     assert [sorted(row.name for row in part.collect()) for part in (single, repeated, rivals)] == [["c", "g"], ["a", "b", "d", "e", "f"], ["x"]]
     single, repeated, rivals = set_apart(rows, ["id"])
     assert sorted(row.name for row in single.collect()) == ["c", "f", "g"] and repeated.count() == 4 and rivals is None
+
+
+def test_gathered_keys_are_collapsed_without_sorting_before_the_shuffle(spark):
+    rows = spark.range(1000).selectExpr("nullif(id % 400, 0) AS key", "id AS value")
+    spread = inc.gathered(rows, ["key"], most=50)
+    places = spread.withColumn("part", F.spark_partition_id()).select("key", "part").distinct()
+    assert places.count() == 400 and spread.rdd.getNumPartitions() == 20
+    collapsed = inc.collapse_keys(spread, ["key"])
+    assert sorted(tuple(row) for row in collapsed.collect() if row.key) == [(key, key) for key in range(1, 400)]
+    assert [row.value for row in collapsed.where("key IS NULL").collect()] == [0]
+    above, *below = collapsed._jdf.queryExecution().sparkPlan().toString().split("Exchange")
+    assert "Aggregate" in above and len(below) == 1 and "Aggregate" not in below[0]
+
+
+def test_keyed_trips_are_shuffled_before_they_are_collapsed(spark, tables):
+    from tripmart.plans.trip_reports import distinct_keyed_trips
+
+    plan = distinct_keyed_trips(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan.split("RepartitionByExpression")[0] and "RepartitionByExpression" in plan

@@ -73,6 +73,17 @@ def collapse_keys(df: DataFrame, key: list[str]) -> DataFrame:
     return _prefer([(df, 0)], key)
 
 
+def gathered(df: DataFrame, key: list[str], most: int = 1_500_000) -> DataFrame:
+    """``df`` with the rows of each key in one partition, and about ``most`` rows at most in each partition.
+
+    A following aggregate by ``key`` then works partition by partition, so its memory doesn't grow with ``df``.
+    It suits keys that few rows share: combining these before the shuffle saves nothing, but sorts all rows
+    that a task reads.  ``df`` is read twice, the first time to count its rows.
+    """
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, -(-df.count() // most)), *key)
+
+
 def merge_upsert(target: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
     """One row per key of target or batch: a batch row where the batch has the key,
     otherwise a target row.  Repeated keys within either side collapse to one row."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import month_start, trip_duration_minutes
-from tripmart.operators.incremental import collapse_keys
+from tripmart.operators.incremental import collapse_keys, gathered
 from tripmart.plans.daily_report import conformed_services
 from tripmart.plans.inputs import raw_table
 from tripmart.plans.star_schema import TRIP_FACTS_SQL, keyed_trips, trip_facts
@@ -108,4 +108,4 @@ def route_travel_times(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_keyed_trips(spark: SparkSession, root: str) -> DataFrame:
     """The keyed trips with one whole row per trip id, the smallest by value."""
-    return collapse_keys(keyed_trips(spark, root), ["trip_id"])
+    return collapse_keys(gathered(keyed_trips(spark, root), ["trip_id"]), ["trip_id"])
