@@ -90,6 +90,13 @@ def test_near_duplicates(docs, rows, empty, width, percent):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicate_rounds_look_at_candidate_texts_only(docs, monkeypatch):
+    seen, full_sets = [], near_duplicates.full_sets
+    monkeypatch.setattr(near_duplicates, "full_sets", lambda texts, *rest: seen.append(texts.count()) or full_sets(texts, *rest))
+    near_duplicates.near_duplicates(docs)
+    assert seen and max(seen) < docs.count()
+
+
 def test_near_duplicates_in_blocks(docs):
     """Comparing candidates in small blocks only gives the same groups as comparing them with central members first."""
     def groups(**options):

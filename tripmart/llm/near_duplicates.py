@@ -257,6 +257,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     central = stored(filed.groupBy("node").agg(F.sum("n").alias("weight")), "candidate_weights")
     filed = stored(filed.drop("n").join(central, "node"), "weighted_candidates")
     signed = stored(leads.join(filed.select("node").distinct(), "node", "left_semi").select("node", "doc_id", *name, "keys", "signature"), "signatures")
+    # Only these texts are looked at again, so the rest is passed by once, not in every round.
+    docs = stored(texts_of(docs, signed), "candidate_texts")
     groups = None
     for turn in range(hubs + 1):
         known = filed.withColumn("group", F.col("node")) if groups is None else (
@@ -294,6 +296,15 @@ def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
 
 
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs(doc_id, text)`` with a ``doc_id`` of ``wanted``.
+
+    The ids are stored first: the planner then knows their size, and sends few ids to the texts instead of
+    shuffling all texts."""
+    ids = stored(wanted.select(F.col("doc_id").alias("_id")).distinct(), "wanted_ids")
+    return docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+
+
 def full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """``(node, shingles)``: the whole set of each wanted row, made again from the texts.
 
@@ -306,10 +317,7 @@ def full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             names = map(pa.array, set_names(values, starts))
             yield pa.RecordBatch.from_arrays([*names, pa.array(np.diff(starts)), found], ["name1", "name2", "n_shingles", "shingles"])
 
-    texts = docs.select("doc_id", "text").join(
-        wanted.select(F.col("doc_id").alias("_id")).distinct(), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi"
-    )
-    sets = texts.mapInArrow(gather, "name1 long, name2 long, n_shingles long, shingles binary")
+    sets = texts_of(docs, wanted).mapInArrow(gather, "name1 long, name2 long, n_shingles long, shingles binary")
     named = wanted.select("node", "name1", "name2", "n_shingles")
     return stored(sets.join(named, ["name1", "name2", "n_shingles"]).dropDuplicates(["node"]).select("node", "shingles"), "full_sets")
 
