@@ -11,9 +11,10 @@ import zlib
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tripmart.llm import mixing, sharding
+from tripmart.llm import common, exact_duplicates, mixing, near_duplicates, sharding
 
 WORDS = "river stone cloud market garden window letter season harbour engine violin copper meadow lantern bridge forest".split()
 INSULTS = "worthless idiot disgusting moron pathetic scum".split()
@@ -137,3 +138,24 @@ def test_mix_and_encode_stages(spark, scratch, documents):
     assert collections.Counter((row.doc_id, row.decoded_sha256) for row in encoded) == collections.Counter(
         (row.doc_id, hashlib.sha256((row.text or "").encode()).hexdigest()) for row in rows
     )
+
+
+def test_stages_store_no_copy_of_all_texts(spark, scratch, documents, monkeypatch):
+    # Rows that repeat an id, or another row, are told apart by their place in the files.
+    rows = documents + [documents[5], (None, documents[5][1], None, None), (7, "another text", "en", "web")]
+    docs = spark.read.parquet(f"{_written(spark, scratch, documents=(rows, DOCUMENTS))}/documents.parquet")
+    names, store = [], common.stored
+    for module in (common, exact_duplicates, mixing, near_duplicates):
+        monkeypatch.setattr(module, "stored", lambda df, name: (names.append(name) if "text" in df.columns else None) or store(df, name))
+    numbers = [row._row for row in common.with_rows(docs).select("_row").collect()]
+    assert len(set(numbers)) == len(rows)
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    texts = [re.sub(r"[ \t\n]+", " ", row.text or "") for row in kept.collect()]
+    assert sorted(texts) == sorted({re.sub(r"[ \t\n]+", " ", row[1] or "") for row in rows})
+    corpus_pipeline.mix_sources(spark, docs, scratch).collect()
+    corpus_pipeline.drop_near_copies(spark, docs, scratch).collect()
+    assert names == ["candidate_texts"]
+    # A repeated row has the same place as its copy, so such rows are stored with numbers of their own.
+    twice = common.with_rows(docs.select("*", F.explode(F.array(F.lit(1), F.lit(2))).alias("copy")))
+    assert twice.select("_row").distinct().count() == 2 * len(rows)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import GAP_PATTERN, shuffle_width, stored, table
+from tripmart.llm.common import GAP_PATTERN, shuffle_width, stored, table, with_rows
 
 _RUN = "holder int, digest binary, length long, doc_id long, row long, copies long"
 
@@ -102,7 +102,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay by :func:`exact_duplicates`, with all their columns."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    rows = with_rows(docs)
     digests = stored(digested(rows.select("doc_id", "text", F.col("_row").alias("row"))), "text_digests")
     return rows.join(decided(digests).where("kept").select(F.col("row").alias("_row")), "_row", "left_semi").drop("_row")
 

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import WORD_PATTERN, numbered, stored, table
+from tripmart.llm.common import WORD_PATTERN, numbered, stored, table, with_rows
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -121,7 +121,7 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: each row as often as its copies say, with all its columns."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    rows = with_rows(docs)
     sized = stored(rows.select(F.col("_row").alias("doc_id"), "source", word_count().alias("size")), "document_sizes")
     copies = mixed_sizes(sized).where("copies > 0").select(F.col("doc_id").alias("_row"), "copies")
     return (

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import components, mixed, pieces, spanned, stored, table, text_buffer, word_bounds, word_hashes
+from tripmart.llm.common import components, mixed, pieces, spanned, stored, table, text_buffer, with_rows, word_bounds, word_hashes
 
 _LOWER = np.array([byte + 32 if 65 <= byte <= 90 else byte for byte in range(256)], dtype=np.uint8)
 
@@ -335,7 +335,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one row of every group of near-duplicates, the one with the smallest ``doc_id``, and with
     all its columns.  See :func:`near_duplicates` for the options."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    rows = with_rows(docs)
     groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), **options).withColumnRenamed("doc_id", "_row")
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
     stays = rows.select("_row", "doc_id").join(groups, "_row").groupBy("group").agg(F.min(order).alias("first"))
