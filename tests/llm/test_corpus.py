@@ -300,6 +300,15 @@ def test_toxicity_scores_a_window_from_every_word():
         assert len(each) == len(alone) and np.isclose(logit, each.max(), atol=1e-4)
 
 
+def test_scores_of_neighbouring_windows_are_exact_for_strong_weights():
+    network = toxicity.Network(window=6, word_rows=64, group_rows=64, width=4, hidden=3, seed=8)
+    chance = np.random.default_rng(2)
+    gates, number = chance.normal(scale=3, size=(3, 2, 50, 3)), chance.integers(0, 50, 3000)
+    network.weights = {name: weight.astype(float) for name, weight in network.weights.items()}
+    windows = np.lib.stride_tricks.sliding_window_view(number, network.window)
+    assert np.allclose(network.sliding_logits(gates, number), network.logits(gates, windows), atol=1e-9)
+
+
 def test_toxicity_on_held_out_documents():
     import pyarrow.parquet as pq
 
