@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import WORD_PATTERN, numbered, stored, table, with_rows
+from tripmart.llm.common import WORD_PATTERN, numbered, rows_by_place, stored, table, with_rows
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -121,9 +121,12 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: each row as often as its copies say, with all its columns."""
-    rows = with_rows(docs)
-    sized = stored(rows.select(F.col("_row").alias("doc_id"), "source", word_count().alias("size")), "document_sizes")
-    copies = mixed_sizes(sized).where("copies > 0").select(F.col("doc_id").alias("_row"), "copies")
+    # Draws go by the order in which the rows are first read.
+    rows, order = rows_by_place(docs), F.monotonically_increasing_id()
+    if rows is None:
+        rows, order = with_rows(docs), F.col("_row")
+    sized = stored(rows.select("_row", order.alias("doc_id"), "source", word_count().alias("size")), "document_sizes")
+    copies = mixed_sizes(sized).where("copies > 0").select("_row", "copies")
     return (
         rows.join(copies, "_row")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
