@@ -309,6 +309,28 @@ def test_scores_of_neighbouring_windows_are_exact_for_strong_weights():
     assert np.allclose(network.sliding_logits(gates, number), network.logits(gates, windows), atol=1e-9)
 
 
+@pytest.mark.parametrize("takes", [1, -2])
+def test_neighbouring_windows_without_tangents_where_these_are_slow(monkeypatch, takes):
+    network = toxicity.Network(window=6, word_rows=64, group_rows=64, width=4, hidden=3, seed=8)
+    chance = np.random.default_rng(3)
+    gates, number = chance.normal(scale=100, size=(3, 2, 50, 3)).astype(np.float32), chance.integers(0, 50, 4000)
+    alone = network.logits(gates, np.lib.stride_tricks.sliding_window_view(number, network.window))
+    calls, tangent = [], np.tanh
+    monkeypatch.setattr(np, "tanh", lambda *args, **more: calls.append(1) or tangent(*args, **more))
+    monkeypatch.setattr(toxicity, "_TANGENT_TAKES", takes)
+    with np.errstate(all="raise", under="ignore"):
+        found = network.sliding_logits(gates, number)
+    assert bool(calls) == (takes == 1)
+    assert np.isfinite(found).all() and np.allclose(found, alone, atol=1e-4)
+
+
+def test_letter_groups_of_short_and_very_long_words_are_summed():
+    chance = np.random.default_rng(6)
+    table, counts = chance.normal(size=(50, 4)), np.array([3, 300, 1, 256, 257, 2, 40])
+    first, members = np.cumsum(counts) - counts, chance.integers(0, 50, counts.sum())
+    assert np.allclose(toxicity._summed(table, members, first, counts), np.add.reduceat(table[members], first))
+
+
 def test_toxicity_on_held_out_documents():
     import pyarrow.parquet as pq
 

@@ -22,6 +22,43 @@ _BREAKS = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256
 _LOWER = np.array([byte + 32 if 65 <= byte <= 90 else byte for byte in range(256)], dtype=np.uint8)
 _GROUPS = (3, 5)
 
+# NumPy's tangents are fast with AVX-512 only; elsewhere they take twice as long as exponentials.
+_TANGENT_TAKES = 1 if "'current': 'AVX512" in str(np.lib.introspect.opt_func_info("^tanh$", "float32")) else -2
+
+
+def _tangent(x: np.ndarray, plus: int = 0) -> np.ndarray:
+    """Turn ``x``, which comes multiplied by ``_TANGENT_TAKES``, into its hyperbolic tangent plus 0 or 1."""
+    if _TANGENT_TAKES == 1:
+        np.tanh(x, out=x)
+        if plus:
+            x += 1
+        return x
+    # tanh(x) is 2 / (1 + exp(-2x)) - 1, also where the exponential is beyond the largest number.
+    with np.errstate(over="ignore"):
+        np.exp(x, out=x)
+    x += 1
+    np.divide(2, x, out=x)
+    if not plus:
+        x -= 1
+    return x
+
+
+def _summed(table: np.ndarray, members: np.ndarray, first: np.ndarray, counts: np.ndarray, most: int = 256) -> np.ndarray:
+    """For each word, the sum of the ``counts`` rows of ``table`` that ``members`` names from ``first`` on.
+
+    Adds the first rows of all words, then the second ones, and so on; what a word has beyond ``most`` is added at once."""
+    order = np.argsort(-counts, kind="stable")
+    start, falling = first[order], -counts[order]
+    total = table.take(members[start], axis=0)
+    for place in range(1, min(most, counts.max(initial=0))):
+        some = np.searchsorted(falling, -place)
+        total[:some] += table.take(members[start[:some] + place], axis=0)
+    for word in range(np.searchsorted(falling, -most)):
+        total[word] += table.take(members[start[word] + most : start[word] - falling[word]], axis=0).sum(axis=0)
+    sums = np.empty_like(total)
+    sums[order] = total
+    return sums
+
 
 @dataclass
 class Network:
@@ -55,7 +92,7 @@ class Network:
         w = self.weights
         vectors = w["words"].take(words.ids[rows] % self.word_rows, axis=0)
         members, first, counts = words.groups_of(rows, self.group_rows)
-        vectors += np.add.reduceat(w["groups"].take(members, axis=0), first, axis=0) / counts[:, None]
+        vectors += _summed(w["groups"], members, first, counts) / counts[:, None]
         return vectors, vectors @ w["inputs"] + w["bias"]
 
     def logits(self, gates: np.ndarray, index: np.ndarray, keep: list | None = None) -> np.ndarray:
@@ -149,42 +186,44 @@ class Network:
         """The same scores as :meth:`logits`, but for rounding, for the windows that start at every place of the sequence
         ``number`` of distinct words, as far as they fit.
 
-        At each step the windows of a block read neighbouring words, so their inputs are slices of one array.
+        At each step the windows of a block read neighbouring words, so their inputs are slices of one array.  Backward,
+        the block runs from its last window to its first, so both directions read the same slice.
         Of the states only what the pooling takes from them is kept: their heed and their worth."""
         w, h, steps = self.weights, self.hidden, self.window
-        table = gates.transpose(2, 1, 0, 3).reshape(-1, 2 * 3 * h)
-        # With halved inputs tanh gives the reset and update gates, as twice the gate less one.
-        halves = np.repeat(np.array([0.5, 0.5, 1], dtype=gates.dtype), h)
-        table = table * np.tile(halves, 2)
-        mix = np.concatenate([w["state"].transpose(1, 0, 3, 2).reshape(2, 3 * h, h) * gates.dtype.type(0.5), w["attend"][:, None], w["out"][:, None]], axis=1)
+        # With halved inputs the tangent gives the reset and update gates, as twice the gate less one.
+        inputs = gates * np.array([0.5, 0.5, 1], dtype=gates.dtype)[:, None, None, None] * gates.dtype.type(_TANGENT_TAKES)
+        halves = w["state"].transpose(1, 0, 3, 2).reshape(2, 3 * h, h) * gates.dtype.type(0.5 * _TANGENT_TAKES)
+        mix = np.concatenate([halves, w["attend"][:, None], w["out"][:, None]], axis=1)
+        # The state after a window's first word depends on that word alone.
+        begun = _tangent(inputs[2].copy())
+        begun *= 1 - _tangent(inputs[1].copy(), 1) * gates.dtype.type(0.5)
+        table = inputs.transpose(1, 2, 0, 3).reshape(2, -1, 3 * h)
         found = np.empty(max(0, len(number) - steps + 1), dtype=gates.dtype)
         for at in range(0, len(found), block):
             n = min(block, len(found) - at)
-            given = table[number[at : at + n + steps - 1]].T.reshape(2, 3 * h, -1).copy()
-            state = np.zeros((2, h, n), dtype=gates.dtype)
+            here = number[at : at + n + steps - 1]
+            given = np.empty((2, 3 * h, len(here)), dtype=gates.dtype)
+            state = np.empty((2, h, n), dtype=gates.dtype)
+            for direction, places in enumerate((here, here[::-1])):
+                given[direction] = table[direction].take(places, axis=0).T
+                state[direction] = begun[direction].take(places[:n], axis=0).T
             passed = np.empty((2, 3 * h + 2, n), dtype=gates.dtype)
             both, fresh, pooled = passed[:, : 2 * h], passed[:, 2 * h : 3 * h], passed[:, 3 * h :]
-            pools = np.zeros((steps, 2, n), dtype=gates.dtype)
-            for t in range(steps + 1):
+            pools = np.empty((steps, 2, 2, n), dtype=gates.dtype)
+            for t in range(1, steps):
                 np.matmul(mix, state, out=passed)
-                if t:
-                    pools[t - 1] += pooled[0]
-                    pools[steps - t] += pooled[1]
-                if t == steps:
-                    break
-                for direction, place in enumerate((t, steps - 1 - t)):
-                    both[direction] += given[direction, : 2 * h, place : place + n]
-                np.tanh(both, out=both)
-                both += 1
+                pools[t - 1] = pooled
+                both += given[:, : 2 * h, t : t + n]
+                _tangent(both, 1)
                 fresh *= both[:, :h]
-                for direction, place in enumerate((t, steps - 1 - t)):
-                    fresh[direction] += given[direction, 2 * h :, place : place + n]
-                np.tanh(fresh, out=fresh)
+                fresh += given[:, 2 * h :, t : t + n]
+                _tangent(fresh)
                 state -= fresh
                 state *= both[:, h:]
                 state *= 0.5
                 state += fresh
-            heed, worth = pools[:, 0], pools[:, 1]
+            np.matmul(mix[:, 3 * h :], state, out=pools[-1])
+            heed, worth = (pools[:, 0] + pools[::-1, 1, :, ::-1]).swapaxes(0, 1)
             heed = np.exp(heed - heed.max(axis=0))
             found[at : at + n] = (heed * worth).sum(axis=0) / heed.sum(axis=0)
         return found + w["offset"][0]
@@ -240,13 +279,15 @@ class Words:
         at = np.repeat(self.first[rows], length) + place - 1
         end = np.repeat(self.end[rows], length)
         begins = place == 0
+        letters = []
+        for step in range(max(_GROUPS)):
+            here = at + step
+            letters.append(np.where(here < end, self.data.take(np.minimum(here, len(self.data) - 1), mode="clip") if len(self.data) else 0, 1))
         found = []
         for n in _GROUPS:
             code = np.full(len(at), n, dtype=np.int64)
             for step in range(n):
-                here = at + step
-                letter = np.where(here < end, self.data.take(np.minimum(here, len(self.data) - 1), mode="clip") if len(self.data) else 0, 1)
-                code = (code * 1000003 + (np.where(begins, 2, letter) if step == 0 else letter)) & 0xFFFFFFFFFFFF
+                code = (code * 1000003 + (np.where(begins, 2, letters[0]) if step == 0 else letters[step])) & 0xFFFFFFFFFFFF
             found.append((code ^ (code >> 17)) * 40503 % 2305843009213693951 % size)
         return np.stack(found, axis=1).ravel(), start * len(_GROUPS), length * len(_GROUPS)
 
